@@ -14,17 +14,25 @@ from salesmart.operators import audit, cleanse, profile
 from salesmart.operators.model import date_bounds as _date_bounds
 from salesmart.plans import advanced, insights, reports, view
 from salesmart.plans.warehouse import warehouse_for
-from salesmart.sources.deliveries import read_order_lines
+from salesmart.session import scratch_path
+from salesmart.sources import csv_export, csv_lines, workbook
+from salesmart.sources.deliveries import current_staging as _current_staging
+from salesmart.sources.deliveries import read_order_lines, table_path
 
 
 def _wh(spark: SparkSession, data_dir: str):
     return warehouse_for(spark, data_dir)
 
 
+def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current staging computed directly from the deliveries, without building the warehouse."""
+    return _current_staging(read_order_lines(spark, data_dir))
+
+
 # Staging and cleansing -------------------------------------------------------------
 
 def current_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).staging
+    return _staging(spark, data_dir)
 
 
 def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,11 +40,11 @@ def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleanse.rejected_rows(_wh(spark, data_dir).staging)
+    return cleanse.rejected_rows(_staging(spark, data_dir))
 
 
 def staging_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleanse.staging_gate(_wh(spark, data_dir).staging)
+    return cleanse.staging_gate(_staging(spark, data_dir))
 
 
 def rule_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,11 +133,11 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.profile_keys(_wh(spark, data_dir).staging)
+    return profile.profile_keys(_staging(spark, data_dir))
 
 
 def profile_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.profile_dependencies(_wh(spark, data_dir).staging)
+    return profile.profile_dependencies(_staging(spark, data_dir))
 
 
 def profile_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +145,7 @@ def profile_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.profile_frequencies(_wh(spark, data_dir).staging)
+    return profile.profile_frequencies(_staging(spark, data_dir))
 
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,3 +212,26 @@ period_growth = _report(insights.period_growth)
 seasonality = _report(insights.seasonality)
 loss_exposure = _report(insights.loss_exposure)
 approx_kpi_counts = _report(insights.approx_kpi_counts)
+
+
+# Sources ---------------------------------------------------------------------------
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def csv_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_lines.csv_staging_load(_table(spark, data_dir, "csv_exports"))
+
+
+def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbook.conform_columns(_table(spark, data_dir, "sheet_cells"))
+
+
+def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbook.workbook_ingest(_table(spark, data_dir, "sheet_cells"))
+
+
+def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    staging = _staging(spark, data_dir)
+    return csv_export.csv_roundtrip(staging, scratch_path(spark, "csv_export"))
