@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import audit, cleanse, profile
 from salesmart.operators.model import date_bounds as _date_bounds
-from salesmart.plans import advanced, insights, reports, view
+from salesmart.plans import advanced, insights, publish, reports, view
 from salesmart.plans.warehouse import warehouse_for
 from salesmart.session import scratch_path
 from salesmart.sources import csv_export, csv_lines, workbook
@@ -235,3 +235,13 @@ def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = _staging(spark, data_dir)
     return csv_export.csv_roundtrip(staging, scratch_path(spark, "csv_export"))
+
+
+# Publishing ------------------------------------------------------------------------
+
+def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.full_refresh_load(read_order_lines(spark, data_dir), scratch_path(spark, "warehouse"))
+
+
+def fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.fact_layout(_wh(spark, data_dir), scratch_path(spark, "fact_layout"))

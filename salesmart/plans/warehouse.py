@@ -17,6 +17,7 @@ from __future__ import annotations
 import logging
 import os
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,10 +111,10 @@ def build_warehouse(order_lines: DataFrame) -> Warehouse:
     clean = clean_rows(staging)
     ranked = rank_rows(clean, ["RowID"], "clean_rows")
     clean_t = ranked.table.select(*CLEAN_COLUMNS)
-    customer = dim_customer(clean_t)
-    product = dim_product(clean_t)
-    location = dim_location(clean_t)
-    ship_mode = dim_ship_mode(clean_t)
+    # The four dimensions are independent jobs over the clean table; submit them together.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = [pool.submit(f, clean_t) for f in (dim_customer, dim_product, dim_location, dim_ship_mode)]
+        customer, product, location, ship_mode = [f.result() for f in futures]
     calendar = materialize(dim_date(date_bounds(clean_t)).coalesce(1), "DimDate")
     dims = [customer, product, location, ship_mode]
     fact = materialize(lay_out_fact(fact_rows(ranked, dims)), "FactSales", partition_by=["OrderYear"])
