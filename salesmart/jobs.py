@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import audit, cleanse, profile
 from salesmart.operators.model import date_bounds as _date_bounds
-from salesmart.plans import advanced, insights, publish, reports, view
+from salesmart.plans import advanced, incremental, insights, publish, reports, view
 from salesmart.plans.warehouse import warehouse_for
 from salesmart.session import scratch_path
 from salesmart.sources import csv_export, csv_lines, workbook
@@ -245,3 +245,20 @@ def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.fact_layout(_wh(spark, data_dir), scratch_path(spark, "fact_layout"))
+
+
+# Incremental loads -----------------------------------------------------------------
+
+def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "incremental")
+    state = incremental.apply_deliveries(read_order_lines(spark, data_dir), root, batches=4)
+    return incremental.incremental_result(spark, state)
+
+
+def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply part of the deliveries, stop, then resume to completion from the commit log."""
+    root = scratch_path(spark, "restart")
+    lines = read_order_lines(spark, data_dir)
+    incremental.apply_deliveries(lines, root, batches=4, max_batches=2)
+    state = incremental.apply_deliveries(lines, root, batches=4)
+    return incremental.incremental_result(spark, state)
