@@ -19,11 +19,13 @@ from salesmart.functions.shape import stack_rows
 
 log = logging.getLogger(__name__)
 
-FACT_CHECKS = [
-    ("CHECK Quantity > 0", F.col("Quantity") <= 0),
-    ("CHECK Discount BETWEEN 0 AND 1", (F.col("Discount") < 0) | (F.col("Discount") > 1)),
-    ("CHECK Sales >= 0", F.col("Sales") < 0),
-]
+def fact_checks() -> list[tuple[str, Column]]:
+    """The fact's declared checks, as (name, failing condition)."""
+    return [
+        ("CHECK Quantity > 0", F.col("Quantity") <= 0),
+        ("CHECK Discount BETWEEN 0 AND 1", (F.col("Discount") < 0) | (F.col("Discount") > 1)),
+        ("CHECK Sales >= 0", F.col("Sales") < 0),
+    ]
 
 
 def duplicate_keys(table: DataFrame, cols: list[str]) -> DataFrame:
@@ -46,7 +48,7 @@ def table_constraints(name: str, table: DataFrame) -> DataFrame:
             n = TEXT_LIMITS[f.name]
             counts.append((f"MAX LENGTH {f.name} {n}", F.count_if(F.char_length(F.col(f.name)) > n)))
     if name == "FactSales":
-        counts.extend((label, F.count_if(bad)) for label, bad in FACT_CHECKS)
+        counts.extend((label, F.count_if(bad)) for label, bad in fact_checks())
     row = table.agg(*[c.alias(f"c{i}") for i, (_, c) in enumerate(counts)])
     scans = stack_rows(row, [(label, f"c{i}") for i, (label, _) in enumerate(counts)], "ConstraintName", "Violations")
     pk = _duplicate_rows(table, [key]).select(F.lit(f"PRIMARY KEY {key}").alias("ConstraintName"), "Violations")
@@ -90,18 +92,21 @@ def orphan_keys(fact: DataFrame, dims: dict[str, DataFrame], calendar: DataFrame
     return out
 
 
-BUSINESS_RULES = [
-    ("Negative or zero Sales", F.col("Sales") <= 0),
-    ("Non-positive Quantity", F.col("Quantity") <= 0),
-    ("Discount out of [0,1] range", (F.col("Discount") < 0) | (F.col("Discount") > 1)),
-    ("Ship Date before Order Date", F.col("ShipDateKey") < F.col("OrderDateKey")),
-]
+def business_rule_checks() -> list[tuple[str, Column]]:
+    """The four business rules, as (name, breaking condition) over the fact."""
+    return [
+        ("Negative or zero Sales", F.col("Sales") <= 0),
+        ("Non-positive Quantity", F.col("Quantity") <= 0),
+        ("Discount out of [0,1] range", (F.col("Discount") < 0) | (F.col("Discount") > 1)),
+        ("Ship Date before Order Date", F.col("ShipDateKey") < F.col("OrderDateKey")),
+    ]
 
 
 def business_rules(fact: DataFrame) -> DataFrame:
     """Fact rows breaking each business rule; reported, never blocking."""
-    row = fact.agg(*[F.count_if(c).alias(f"r{i}") for i, (_, c) in enumerate(BUSINESS_RULES)])
-    out = stack_rows(row, [(label, f"r{i}") for i, (label, _) in enumerate(BUSINESS_RULES)], "Check_", "Violations")
+    rules = business_rule_checks()
+    row = fact.agg(*[F.count_if(c).alias(f"r{i}") for i, (_, c) in enumerate(rules)])
+    out = stack_rows(row, [(label, f"r{i}") for i, (label, _) in enumerate(rules)], "Check_", "Violations")
     return out.select("Check_", F.col("Violations").cast("bigint"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.parse import TYPED_COLUMNS, stripped
@@ -67,17 +67,20 @@ def staging_gate(staging: DataFrame) -> DataFrame:
                                  "TotalStaged bigint, BadRows bigint, Status string")
 
 
-RULES = [
-    ("Non-positive Quantity", F.col("Quantity") <= 0),
-    ("Discount outside [0,1]", (F.col("Discount") < 0) | (F.col("Discount") > 1)),
-]
+def _rules() -> list[tuple[str, Column]]:
+    """The quantity and discount rules checked before loading, as (name, breaking condition)."""
+    return [
+        ("Non-positive Quantity", F.col("Quantity") <= 0),
+        ("Discount outside [0,1]", (F.col("Discount") < 0) | (F.col("Discount") > 1)),
+    ]
 
 
 def rule_warnings(clean: DataFrame) -> DataFrame:
     """Counts of valid rows breaking the quantity and discount rules; the rows are kept."""
-    counts = clean.agg(*[F.count_if(cond).alias(f"r{i}") for i, (_, cond) in enumerate(RULES)])
-    stack = ", ".join(f"'{name}', r{i}" for i, (name, _) in enumerate(RULES))
-    out = counts.selectExpr(f"stack({len(RULES)}, {stack}) as (Rule, Rows)")
+    rules = _rules()
+    counts = clean.agg(*[F.count_if(cond).alias(f"r{i}") for i, (_, cond) in enumerate(rules)])
+    stack = ", ".join(f"'{name}', r{i}" for i, (name, _) in enumerate(rules))
+    out = counts.selectExpr(f"stack({len(rules)}, {stack}) as (Rule, Rows)")
     return out.select("Rule", F.col("Rows").cast("bigint"))
 
 
