@@ -11,7 +11,6 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from salesmart.functions.measures import mean_rounded, pct, round_div
 from salesmart.functions.shape import stack_rows
@@ -129,7 +128,7 @@ def _moments(clean: DataFrame) -> DataFrame:
     aggs = []
     for m in MEASURES:
         aggs += [F.min(m).cast("double").alias(f"{m}_min"), F.max(m).cast("double").alias(f"{m}_max"),
-                 F.avg(F.col(m).cast(DecimalType(38, 4) if m != "Quantity" else "bigint")).cast("double").alias(f"{m}_mean"),
+                 (F.sum(m).cast("double") / F.count(m)).alias(f"{m}_mean"),
                  F.stddev_samp(F.col(m).cast("double")).alias(f"{m}_sd")]
     row = clean.agg(*aggs)
     parts = []
