@@ -28,21 +28,16 @@ def stripped(c: Column | str) -> Column:
     return F.btrim(col, F.lit(WHITESPACE))
 
 
-def _ymd(y: Column, m: Column, d: Column) -> Column:
-    # Year 0 is not a calendar year; the strict parser rejects impossible days such as Feb 30.
-    text = F.concat_ws("-", F.lpad(y, 4, "0"), F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(y.cast("int") >= 1, F.try_to_date(text, "yyyy-MM-dd"))
-
-
 def parse_date(c: Column | str) -> Column:
-    """A real calendar date written yyyy-MM-dd or M/d/yyyy, else null."""
+    """A real calendar date written yyyy-MM-dd or M/d/yyyy, else null.
+
+    The pattern fixes the shape; the strict parser then rejects impossible days (Feb 30).
+    Year 0 is not a calendar year.
+    """
     s = stripped(c)
-    iso = _ymd(F.regexp_extract(s, _ISO_DATE, 1), F.regexp_extract(s, _ISO_DATE, 2),
-               F.regexp_extract(s, _ISO_DATE, 3))
-    us = _ymd(F.regexp_extract(s, _US_DATE, 3), F.regexp_extract(s, _US_DATE, 1),
-              F.regexp_extract(s, _US_DATE, 2))
-    return (F.when(s.rlike(_ISO_DATE), iso)
-             .when(s.rlike(_US_DATE), us))
+    d = (F.when(s.rlike(_ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
+          .when(s.rlike(_US_DATE), F.try_to_date(s, "M/d/yyyy")))
+    return F.when(F.year(d) >= 1, d)
 
 
 def parse_row_id(c: Column | str) -> Column:

@@ -16,7 +16,6 @@ from salesmart.plans import advanced, incremental, insights, publish, reports, v
 from salesmart.plans.warehouse import warehouse_for
 from salesmart.session import scratch_path
 from salesmart.sources import csv_export, csv_lines, workbook
-from salesmart.sources.deliveries import current_staging as _current_staging
 from salesmart.sources.deliveries import read_order_lines, table_path
 
 
@@ -25,8 +24,8 @@ def _wh(spark: SparkSession, data_dir: str):
 
 
 def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current staging computed directly from the deliveries, without building the warehouse."""
-    return _current_staging(read_order_lines(spark, data_dir))
+    """Current staging as written by the session's warehouse build."""
+    return _wh(spark, data_dir).staging
 
 
 # Staging and cleansing -------------------------------------------------------------

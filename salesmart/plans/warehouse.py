@@ -2,7 +2,7 @@
 
 Plan of the build (each arrow that says "write" cuts the lineage in the shared folder):
 
-    order_lines --shuffle on RowID--> current staging --typed--> clean rows
+    order_lines --shuffle on RowID, write--> current staging --typed--> clean rows
     clean rows --range on RowID, write--> clean table with SalesKey positions
     clean table --distinct, range, write--> DimCustomer, DimProduct, DimLocation, DimShipMode
     clean table --min/max--> bounds --sequence--> DimDate (bounded by the time span)
@@ -107,7 +107,7 @@ def lay_out_fact(fact: DataFrame, partitions: int | None = None) -> DataFrame:
 
 def build_warehouse(order_lines: DataFrame) -> Warehouse:
     """Run the transform of the load over landed deliveries and return the built tables."""
-    staging = current_staging(order_lines)
+    staging = materialize(current_staging(order_lines), "current_staging")
     clean = clean_rows(staging)
     ranked = rank_rows(clean, ["RowID"], "clean_rows")
     clean_t = ranked.table.select(*CLEAN_COLUMNS)
