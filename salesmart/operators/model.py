@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import date_key, day_name, month_name
 from salesmart.operators.keys import Ranked, rank_rows
+from salesmart.session import materialize
 from salesmart.schemas import (
     CUSTOMER_ATTRS,
     LOCATION_ATTRS,
@@ -16,9 +17,10 @@ from salesmart.schemas import (
     SHIP_MODE_ATTRS,
 )
 
-# Largest dimension, in members, that is shipped to every task for a map-side join.
-# Dimensions that grow with the data (customers, products) fall back to a shuffle join.
-BROADCAST_MAX_MEMBERS = 2_000_000
+# Largest dimension, in members, that is shipped to every task for a map-side join (at a few
+# hundred bytes per member, about 100 MB). Dimensions that grow with the data (customers,
+# products) fall back to joining per-member aggregates with a shuffle.
+BROADCAST_MAX_MEMBERS = 500_000
 
 
 @dataclass
@@ -31,17 +33,19 @@ class Dimension:
     table: DataFrame
     members: int
 
+    @property
+    def broadcastable(self) -> bool:
+        return self.members <= BROADCAST_MAX_MEMBERS
+
     def for_join(self) -> DataFrame:
         """The table, hinted for a broadcast join only when its member count allows it."""
-        if self.members <= BROADCAST_MAX_MEMBERS:
-            return F.broadcast(self.table)
-        return self.table
+        return F.broadcast(self.table) if self.broadcastable else self.table
 
 
 def _dimension(clean: DataFrame, name: str, key: str, attrs: list[str], partitions: int | None) -> Dimension:
     members = clean.select(*attrs).distinct()
     ranked: Ranked = rank_rows(members, attrs, name, partitions)
-    table = ranked.table.select(ranked.key().cast("int").alias(key), *attrs)
+    table = materialize(ranked.table.select(ranked.key().cast("int").alias(key), *attrs), f"{name}_keyed")
     return Dimension(name, key, attrs, table, ranked.rows)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from salesmart.functions.measures import mean_rounded, round_div
-from salesmart.plans.star import N, P, S, money, per_member
+from salesmart.plans.star import N, P, S, money, per_member, sales_profit
 from salesmart.plans.warehouse import Warehouse
 from salesmart.schemas import CUSTOMER_ATTRS, PCT, PRODUCT_ATTRS
 
@@ -40,7 +40,8 @@ def _with_threshold(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 def high_value_customers(wh: Warehouse) -> DataFrame:
     """Customer members whose total sales exceed the mean total of all members with sales."""
-    members = per_member(wh.fact, wh.customer, [S(), P()]).select(*CUSTOMER_ATTRS, "S", "P")
+    members = per_member(wh.fact, wh.customer, sales_profit()).groupBy(*CUSTOMER_ATTRS).agg(
+        F.sum("S").alias("S"), F.sum("P").alias("P"))
     t = _with_threshold(members, members)
     return (
         t.filter(_times(F.col("S"), F.col("_M")) > F.col("_T").cast(DecimalType(38, 4)))
@@ -62,7 +63,8 @@ def product_profit_ranking(wh: Warehouse, top: int = 3) -> DataFrame:
     The filter on rank lets Spark keep only the leading ranks of each category in every
     task before the shuffle, so no category's whole member list meets in one task.
     """
-    members = per_member(wh.fact, wh.product, [S(), P()]).select(*PRODUCT_ATTRS, "S", "P")
+    members = per_member(wh.fact, wh.product, sales_profit()).groupBy(*PRODUCT_ATTRS).agg(
+        F.sum("S").alias("S"), F.sum("P").alias("P"))
     w = Window.partitionBy("Category").orderBy(F.col("P").desc())
     ranked = members.withColumn("Profit_Rank_In_Category", F.rank().over(w)).filter(
         F.col("Profit_Rank_In_Category") <= top)
@@ -75,8 +77,9 @@ def product_profit_ranking(wh: Warehouse, top: int = 3) -> DataFrame:
 
 
 def _groups_above_member_mean(wh: Warehouse, dim, group_cols: list[str]) -> DataFrame:
-    members = per_member(wh.fact, dim, [S()])
-    groups = members.groupBy(*group_cols).agg(F.sum("S").alias("S"))
+    rows = per_member(wh.fact, dim, {"S": F.col("Sales")})
+    members = rows.groupBy(dim.key).agg(F.sum("S").alias("S"))
+    groups = rows.groupBy(*group_cols).agg(F.sum("S").alias("S"))
     t = _with_threshold(groups, members)
     return (
         t.filter(_times(F.col("S"), F.col("_M")) > F.col("_T").cast(DecimalType(38, 4)))
@@ -99,7 +102,7 @@ def products_below_avg_profit(wh: Warehouse) -> DataFrame:
     """Product groups whose total profit is below the mean profit of one order line."""
     group = ["ProductName", "Category", "SubCategory"]
     line_stats = wh.fact.agg(F.sum("Profit").alias("_T"), F.count(F.lit(1)).alias("_M"))
-    groups = per_member(wh.fact, wh.product, [P()]).groupBy(*group).agg(F.sum("P").alias("P"))
+    groups = per_member(wh.fact, wh.product, {"P": F.col("Profit")}).groupBy(*group).agg(F.sum("P").alias("P"))
     t = groups.crossJoin(F.broadcast(line_stats))
     return (
         t.filter(_times(F.col("P"), F.col("_M")) < F.col("_T").cast(DecimalType(38, 4)))
@@ -126,13 +129,16 @@ def discount_bands(wh: Warehouse) -> DataFrame:
 
 def category_profit_mix(wh: Warehouse) -> DataFrame:
     p = F.col("Profit")
-    aggs = [
-        F.count_if(p < 0).alias("loss"),
-        F.count_if((p >= 0) & (p < F.lit(LINE_HIGH_PROFIT_FROM))).alias("low"),
-        F.count_if(p >= F.lit(LINE_HIGH_PROFIT_FROM)).alias("high"),
-        N(),
-    ]
-    g = per_member(wh.fact, wh.product, aggs).groupBy("Category").agg(
+    def flag(cond: Column) -> Column:
+        return F.when(cond, 1).otherwise(0)
+
+    measures = {
+        "loss": flag(p < 0),
+        "low": flag((p >= 0) & (p < F.lit(LINE_HIGH_PROFIT_FROM))),
+        "high": flag(p >= F.lit(LINE_HIGH_PROFIT_FROM)),
+        "N": F.lit(1),
+    }
+    g = per_member(wh.fact, wh.product, measures).groupBy("Category").agg(
         F.sum("loss").cast("bigint").alias("Loss_Making_Lines"),
         F.sum("low").cast("bigint").alias("Low_Profit_Lines"),
         F.sum("high").cast("bigint").alias("High_Profit_Lines"),

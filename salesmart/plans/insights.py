@@ -42,9 +42,9 @@ def _grand_total(wh: Warehouse) -> DataFrame:
 
 def sales_share(wh: Warehouse) -> DataFrame:
     """Each segment's and each state's share of all sales."""
-    seg = per_member(wh.fact, wh.customer, [S()]).groupBy(F.col("Segment").alias("Member")).agg(
+    seg = per_member(wh.fact, wh.customer, {"S": F.col("Sales")}).groupBy(F.col("Segment").alias("Member")).agg(
         F.sum("S").alias("S")).withColumn("Dimension", F.lit("Segment"))
-    state = per_member(wh.fact, wh.location, [S()]).groupBy(F.col("State").alias("Member")).agg(
+    state = per_member(wh.fact, wh.location, {"S": F.col("Sales")}).groupBy(F.col("State").alias("Member")).agg(
         F.sum("S").alias("S")).withColumn("Dimension", F.lit("State"))
     both = seg.unionByName(state).crossJoin(F.broadcast(_grand_total(wh)))
     return both.select(
@@ -113,8 +113,8 @@ def loss_exposure(wh: Warehouse) -> DataFrame:
             F.coalesce(F.sum(F.when(p < 0, p)), F.lit(0)).cast("decimal(22,4)").alias("Total_Loss"),
         )
     products = wh.fact.groupBy(wh.product.key).agg(P())
-    subcats = per_member(wh.fact, wh.product, [P()]).groupBy("Category", "SubCategory").agg(F.sum("P").alias("P"))
-    states = per_member(wh.fact, wh.location, [P()]).groupBy("State").agg(F.sum("P").alias("P"))
+    subcats = per_member(wh.fact, wh.product, {"P": F.col("Profit")}).groupBy("Category", "SubCategory").agg(F.sum("P").alias("P"))
+    states = per_member(wh.fact, wh.location, {"P": F.col("Profit")}).groupBy("State").agg(F.sum("P").alias("P"))
     return level("Product", products).unionByName(level("SubCategory", subcats)).unionByName(level("State", states))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 
 from salesmart.functions.calendar import key_date, key_month, key_quarter, month_name
 from salesmart.functions.measures import mean_rounded, money_sum, pct, round_div
-from salesmart.plans.star import N, P, Q, S, money, per_member, resum, top_k
+from salesmart.plans.star import P, Q, S, money, per_member, resum, sales_profit, top_k
 from salesmart.plans.warehouse import Warehouse
 from salesmart.schemas import PCT
 
@@ -111,7 +111,7 @@ CUSTOMER_GROUP = ["CustomerName", "Segment"]
 
 
 def _product_groups(wh: Warehouse) -> DataFrame:
-    return per_member(wh.fact, wh.product, [S(), P()]).groupBy(*PRODUCT_GROUP).agg(
+    return per_member(wh.fact, wh.product, sales_profit()).groupBy(*PRODUCT_GROUP).agg(
         resum("S", "Total_Sales"), resum("P", "Total_Profit"))
 
 
@@ -131,20 +131,20 @@ def loss_making_products(wh: Warehouse, n: int = 10) -> DataFrame:
 
 
 def category_performance(wh: Warehouse) -> DataFrame:
-    g = per_member(wh.fact, wh.product, [S(), P()]).groupBy("Category").agg(
+    g = per_member(wh.fact, wh.product, sales_profit()).groupBy("Category").agg(
         resum("S", "Total_Sales"), resum("P", "Total_Profit"))
     return g.withColumn("Profit_Margin_Pct", pct(F.col("Total_Profit"), F.col("Total_Sales"))).orderBy(
         F.col("Total_Sales").desc(), F.col("Category").asc_nulls_first())
 
 
 def subcategory_profit(wh: Warehouse) -> DataFrame:
-    g = per_member(wh.fact, wh.product, [S(), P()]).groupBy("Category", "SubCategory").agg(
+    g = per_member(wh.fact, wh.product, sales_profit()).groupBy("Category", "SubCategory").agg(
         resum("S", "Total_Sales"), resum("P", "Total_Profit"))
     return g.orderBy(F.col("Total_Profit").asc(), "Category", "SubCategory")
 
 
 def _customer_groups(wh: Warehouse) -> DataFrame:
-    return per_member(wh.fact, wh.customer, [S(), P()]).groupBy(*CUSTOMER_GROUP).agg(
+    return per_member(wh.fact, wh.customer, sales_profit()).groupBy(*CUSTOMER_GROUP).agg(
         resum("S", "Total_Sales"), resum("P", "Total_Profit"))
 
 
@@ -158,7 +158,7 @@ def top_customers_by_profit(wh: Warehouse, n: int = 10) -> DataFrame:
 
 def _orders_by(wh: Warehouse, dim, attr: str) -> DataFrame:
     """Distinct orders, sales and profit per attribute, combined per (member, order) first."""
-    g = per_member(wh.fact, dim, [S(), P()], extra_keys=["OrderID"]).groupBy(attr).agg(
+    g = per_member(wh.fact, dim, sales_profit(), extra_keys=["OrderID"]).groupBy(attr).agg(
         F.count_distinct("OrderID").cast("bigint").alias("Orders"),
         resum("S", "Total_Sales"), resum("P", "Total_Profit"))
     return g.orderBy(F.col("Total_Sales").desc(), F.col(attr).asc_nulls_first())
@@ -173,20 +173,20 @@ def ship_mode_performance(wh: Warehouse) -> DataFrame:
 
 
 def state_performance(wh: Warehouse) -> DataFrame:
-    g = per_member(wh.fact, wh.location, [S(), P()]).groupBy("State").agg(
+    g = per_member(wh.fact, wh.location, sales_profit()).groupBy("State").agg(
         resum("S", "Total_Sales"), resum("P", "Total_Profit"))
     return g.orderBy(F.col("Total_Sales").desc(), F.col("State").asc_nulls_first())
 
 
 def top_cities(wh: Warehouse, n: int = 10) -> DataFrame:
-    g = per_member(wh.fact, wh.location, [S()]).groupBy("City", "State").agg(resum("S", "Total_Sales"))
+    g = per_member(wh.fact, wh.location, {"S": F.col("Sales")}).groupBy("City", "State").agg(resum("S", "Total_Sales"))
     return top_k(g, "Total_Sales", ["City", "State"], n)
 
 
 def shipping_duration(wh: Warehouse) -> DataFrame:
     """Mean of ship date minus order date over lines, per ship mode, exact to 6 places."""
     days = F.datediff(key_date(F.col("ShipDateKey")), key_date(F.col("OrderDateKey")))
-    g = per_member(wh.fact, wh.ship_mode, [F.sum(days).alias("days"), N()]).groupBy("ShipMode").agg(
+    g = per_member(wh.fact, wh.ship_mode, {"days": days, "N": F.lit(1)}).groupBy("ShipMode").agg(
         F.sum("days").alias("days"), F.sum("N").alias("n"))
     return g.select("ShipMode", mean_rounded(F.col("days"), F.col("n")).alias("Avg_Shipping_Days")).orderBy(
         "Avg_Shipping_Days", F.col("ShipMode").asc_nulls_first())

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.calendar import key_month, key_quarter, month_name
+from salesmart.functions.calendar import key_month, month_name
 from salesmart.functions.measures import mean_rounded, money_sum, pct
-from salesmart.plans.star import P, Q, S, per_member, resum, top_k
+from salesmart.plans.star import P, Q, S, per_member, resum, sales_profit, top_k
 from salesmart.plans.warehouse import Warehouse
 
 VIEW_NAME = "sales_performance"
@@ -26,8 +26,10 @@ def sales_performance(wh: Warehouse, year: int | None = None) -> DataFrame:
     """Month by (Category, SubCategory) figures with distinct orders, weighted discount and margin."""
     fact = _fact_for_year(wh, year)
     k = F.col("OrderDateKey")
-    aggs = [S(), P(), Q(), F.sum(F.col("Discount") * F.col("Sales")).alias("DS")]
-    keyed = per_member(fact, wh.product, aggs, extra_keys=["OrderYear", key_month(k).alias("SalesMonth"), "OrderID"])
+    measures = {"S": F.col("Sales"), "P": F.col("Profit"), "Q": F.col("Quantity"),
+                "DS": F.col("Discount") * F.col("Sales")}
+    keyed = per_member(fact, wh.product, measures,
+                       extra_keys=["OrderYear", key_month(k).alias("SalesMonth"), "OrderID"])
     g = keyed.groupBy("OrderYear", "SalesMonth", "Category", "SubCategory").agg(
         F.count_distinct("OrderID").cast("bigint").alias("Orders"),
         F.sum("Q").cast("bigint").alias("TotalQuantity"),
@@ -113,7 +115,7 @@ def customer_summary(wh: Warehouse, customer_id: str = "KA-00001") -> DataFrame:
 
 def category_year_sales(wh: Warehouse) -> DataFrame:
     """Sales and profit per category and order year: the star query used for timing."""
-    keyed = per_member(wh.fact, wh.product, [S(), P()], extra_keys=["OrderYear"])
+    keyed = per_member(wh.fact, wh.product, sales_profit(), extra_keys=["OrderYear"])
     return keyed.groupBy("Category", F.col("OrderYear").cast("smallint").alias("YearNumber")).agg(
         resum("S", "Total_Sales"), resum("P", "Total_Profit")).orderBy(
         "YearNumber", F.col("Category").asc_nulls_first())

@@ -33,3 +33,23 @@ def test_query_matches_reference(spark, folder, name):
     got = rows_of(getattr(jobs, name)(spark, data_dir).collect())
     want = rows_of(con.execute(QUERIES[name]).fetchall())
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+REPORTS_BY_MEMBER = [
+    "category_performance", "top_products_by_sales", "top_customers_by_profit", "segment_performance",
+    "ship_mode_performance", "top_cities", "shipping_duration", "high_value_customers", "product_profit_ranking",
+    "products_above_avg_sales", "customers_above_avg_sales", "category_profit_mix", "sales_performance",
+    "category_year_sales", "sales_share", "loss_exposure", "kpi_dashboard",
+]
+
+
+@pytest.mark.parametrize("name", REPORTS_BY_MEMBER)
+def test_reports_without_broadcast_match_reference(spark, data_root, monkeypatch, name):
+    """Dimensions too large to broadcast take the aggregate-per-key path; results must not change."""
+    import salesmart.operators.model as model
+
+    monkeypatch.setattr(model, "BROADCAST_MAX_MEMBERS", 0)
+    data_dir = os.path.join(data_root, "sf0.001")
+    got = rows_of(getattr(jobs, name)(spark, data_dir).collect())
+    want = rows_of(_duck(data_dir).execute(QUERIES[name]).fetchall())
+    assert sorted(got, key=repr) == sorted(want, key=repr)
