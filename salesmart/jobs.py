@@ -91,6 +91,11 @@ def constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.constraint_checks(_wh(spark, data_dir).tables())
 
 
+def constraint_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The natural keys behind unique-key violations, as listed when a publish is blocked."""
+    return audit.constraint_offenders(_wh(spark, data_dir).tables())
+
+
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
     return audit.row_reconciliation(wh.clean, wh.fact)
@@ -223,6 +228,11 @@ def csv_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.csv_staging_load(_table(spark, data_dir, "csv_exports"))
 
 
+def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exported CSV file: data lines staged and data lines that could not be read."""
+    return csv_lines.csv_load_report(_table(spark, data_dir, "csv_exports"))
+
+
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbook.conform_columns(_table(spark, data_dir, "sheet_cells"))
 

@@ -67,9 +67,20 @@ def constraint_checks(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def constraint_offenders(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """For each table, the natural-key values that break its unique key."""
-    return {name: duplicate_keys(t, TABLE_KEYS[name][1]) for name, t in tables.items()}
+def constraint_offenders(tables: dict[str, DataFrame]) -> DataFrame:
+    """Natural-key values that break a table's unique key: (TableName, NaturalKey, KeyValue, Rows).
+
+    KeyValue joins the key's values with ' | ', a null value shown as an empty field.
+    """
+    out = None
+    for name, t in tables.items():
+        natural = TABLE_KEYS[name][1]
+        dup = duplicate_keys(t, natural)
+        value = F.concat_ws(" | ", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in natural])
+        part = dup.select(F.lit(name).alias("TableName"), F.lit(",".join(natural)).alias("NaturalKey"),
+                          value.alias("KeyValue"), F.col("Rows").cast("bigint"))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def orphan_keys(fact: DataFrame, dims: dict[str, DataFrame], calendar: DataFrame) -> DataFrame:

@@ -386,6 +386,27 @@ PROFILE_NUMERIC_SQL = q(" UNION ALL ".join(
     f"CAST(avg({m}) AS DOUBLE) AS Mean, stddev_samp(CAST({m} AS DOUBLE)) AS StdDev FROM clean"
     for m in ["Sales", "Quantity", "Discount", "Profit"]))
 
+CONSTRAINT_OFFENDERS_SQL = q(" UNION ALL ".join(
+    f"SELECT '{t}' AS TableName, '{','.join(k)}' AS NaturalKey, "
+    f"concat_ws(' | ', {', '.join(f'coalesce(CAST({c} AS VARCHAR), {chr(39)}{chr(39)})' for c in k)}) AS KeyValue, "
+    f"CAST(count(*) AS BIGINT) AS Rows FROM {src} GROUP BY {', '.join(k)} HAVING count(*) > 1"
+    for t, src, k in [
+        ("DimCustomer", "dim_customer", ["CustomerID"]),
+        ("DimProduct", "dim_product", ["ProductID", "ProductName", "Category", "SubCategory"]),
+        ("DimLocation", "dim_location", ["City", "State", "PostalCode", "Region"]),
+        ("DimShipMode", "dim_ship_mode", ["ShipMode"]),
+        ("DimDate", "calendar", ["FullDate"]),
+        ("FactSales", "(SELECT RowID AS SourceRowID FROM lines)", ["SourceRowID"]),
+    ]))
+
+# A data line is readable when its quotes pair up and it has 20 commas outside quoted segments.
+_UNQUOTED = """regexp_replace(line, '"[^"]*"', '', 'g')"""
+_READABLE = (f"""((length(line) - length(replace(line, '"', ''))) % 2 = 0 """
+             f"AND length({_UNQUOTED}) - length(replace({_UNQUOTED}, ',', '')) = 20)")
+CSV_LOAD_REPORT_SQL = f"""SELECT file_name, CAST(count(*) FILTER (WHERE {_READABLE}) AS BIGINT) AS Staged,
+  CAST(count(*) FILTER (WHERE NOT {_READABLE}) AS BIGINT) AS Unreadable
+FROM csv_exports WHERE line_no > 1 AND line <> '' GROUP BY file_name ORDER BY file_name"""
+
 QUERIES: dict[str, str] = {
     name[:-4].lower(): value for name, value in dict(globals()).items()
     if name.endswith("_SQL") and isinstance(value, str)
