@@ -6,7 +6,7 @@ so lines for long-closed months are never dropped as late. In update mode each m
 emits the rows whose newest version may have changed, and a `foreachBatch` sink applies them:
 
 * the current fact: one row per RowID whose newest version is valid, in clean-rows form;
-  invalid newest versions are removed and written to a quarantine log with their reasons;
+  invalid newest versions are removed and quarantined with their reasons;
 * optionally monthly sales: the old version's contribution is withdrawn and the new one's
   added, so corrections and very late lines update their month.
 
@@ -60,21 +60,31 @@ class CurrentFactSink:
         except AnalysisException:
             return None
 
-    def latest(self, spark: SparkSession) -> str | None:
+    def last_commit(self, spark: SparkSession) -> tuple[int | None, str | None]:
+        """(epoch, version folder) of the newest commit, or (None, None) before the first."""
         c = self._commits(spark)
         if c is None:
-            return None
-        return c.agg(F.max_by("path", "epoch")).first()[0]
+            return None, None
+        row = c.agg(F.max("epoch").alias("e"), F.max_by("path", "epoch").alias("p")).first()
+        return row["e"], row["p"]
 
-    def current(self, spark: SparkSession) -> DataFrame:
+    def current(self, spark: SparkSession, path: str | None = None) -> DataFrame:
         """The current fact rows in clean-rows form (empty before the first commit)."""
-        p = self.latest(spark)
+        p = path or self.last_commit(spark)[1]
         if p is None:
             return spark.createDataFrame([], CLEAN)
         return spark.read.parquet(os.path.join(p, "current"))
 
-    def monthly_sums(self, spark: SparkSession) -> DataFrame:
-        p = self.latest(spark)
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        """Invalid versions with their reasons, from committed epochs only."""
+        c = self._commits(spark)
+        paths = [] if c is None else [r["path"] for r in c.select("path").collect()]
+        if not paths:
+            return spark.createDataFrame([], "RowID string, OrderID string, Reasons string, epoch int")
+        return spark.read.parquet(*[os.path.join(p, "quarantine") for p in paths])
+
+    def monthly_sums(self, spark: SparkSession, path: str | None = None) -> DataFrame:
+        p = path or self.last_commit(spark)[1]
         if p is None:
             return spark.createDataFrame([], MONTHLY_SCHEMA)
         return spark.read.parquet(os.path.join(p, "monthly"))
@@ -83,22 +93,25 @@ class CurrentFactSink:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        commits = self._commits(spark)
-        if commits is not None and not commits.filter(F.col("epoch") == epoch).isEmpty():
+        last_epoch, last_path = self.last_commit(spark)
+        if last_epoch is not None and epoch <= last_epoch:
             log.info("epoch %d already applied", epoch)
             return
         path = os.path.join(self.root, "versions", f"{epoch:09d}-{uuid.uuid4().hex[:8]}")
+        # The batch feeds several writes: write it once so the stateful step runs once per epoch.
+        batch.write.mode("errorifexists").parquet(os.path.join(path, "batch"))
+        batch = spark.read.parquet(os.path.join(path, "batch"))
         changed = batch.select("RowID").distinct()
-        before = self.current(spark)
+        before = self.current(spark, last_path)
         fresh = clean_rows(batch)
         after = before.join(changed, "RowID", "left_anti").unionByName(fresh)
         after.write.mode("errorifexists").parquet(os.path.join(path, "current"))
-        rejected_rows(batch).withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(
-            os.path.join(self.root, "quarantine"))
+        rejected_rows(batch).withColumn("epoch", F.lit(epoch)).write.mode("errorifexists").parquet(
+            os.path.join(path, "quarantine"))
         if self.monthly:
             old = before.join(changed, "RowID", "left_semi")
             deltas = _contributions(fresh, 1).unionByName(_contributions(old, -1))
-            merged = self.monthly_sums(spark).unionByName(deltas).groupBy("OrderYear", "MonthNumber").agg(
+            merged = self.monthly_sums(spark, last_path).unionByName(deltas).groupBy("OrderYear", "MonthNumber").agg(
                 F.sum("S").cast("decimal(38,4)").alias("S"), F.sum("P").cast("decimal(38,4)").alias("P"),
                 F.sum("N").cast("bigint").alias("N"))
             merged.filter(F.col("N") > 0).write.mode("errorifexists").parquet(os.path.join(path, "monthly"))

@@ -113,7 +113,7 @@ def test_streaming_current_fact_and_monthly_sales(spark, scratch):
     want = _expected(lines).groupBy(F.year("OrderDate").alias("OrderYear"), F.month("OrderDate").alias("MonthNumber")).agg(
         F.sum("Sales").alias("S"), F.sum("Profit").alias("P"))
     assert same_rows(streaming_monthly_result(sink, spark).collect(), monthly_rows(want).collect())
-    quarantined = spark.read.parquet(os.path.join(scratch, "sink", "quarantine")).collect()
+    quarantined = sink.quarantine(spark).collect()
     assert [(r["RowID"], r["Reasons"]) for r in quarantined] == [("2", "Sales")]
     # A restart over the same checkpoint finds nothing new and changes nothing.
     again = run_to_end(read_landing(spark, os.path.join(landing, "*"), files_per_trigger=1),
