@@ -19,8 +19,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from salesmart.operators import audit, cleanse
+from salesmart.operators.keys import Ranked
+from salesmart.operators.model import Dimension
+from salesmart.plans.view import register_view
 from salesmart.plans.warehouse import Warehouse, build_warehouse, lay_out_fact
-from salesmart.schemas import FACT_COLUMNS, TABLE_ORDER
+from salesmart.schemas import (
+    CURRENT_STAGING,
+    CUSTOMER_ATTRS,
+    FACT_COLUMNS,
+    LOCATION_ATTRS,
+    PRODUCT_ATTRS,
+    SHIP_MODE_ATTRS,
+    TABLE_ORDER,
+    WAREHOUSE_SCHEMAS,
+)
 from salesmart.sources.deliveries import current_staging
 
 log = logging.getLogger(__name__)
@@ -47,7 +59,8 @@ def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     v = current_version(spark, root)
     if v is None:
         raise FileNotFoundError(f"nothing has been published under {root}")
-    return {t: spark.read.parquet(os.path.join(root, "versions", v, t)) for t in TABLE_ORDER}
+    return {t: spark.read.schema(WAREHOUSE_SCHEMAS[t]).parquet(os.path.join(root, "versions", v, t))
+            for t in TABLE_ORDER}
 
 
 def publish_version(wh: Warehouse, root: str) -> str:
@@ -67,6 +80,57 @@ def publish_version(wh: Warehouse, root: str) -> str:
     return version
 
 
+def _published_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The current version as a Warehouse, for reports over published tables."""
+    t = read_published(spark, root)
+    dims = []
+    for name, key, attrs in [("DimCustomer", "CustomerKey", CUSTOMER_ATTRS), ("DimProduct", "ProductKey", PRODUCT_ATTRS),
+                             ("DimLocation", "LocationKey", LOCATION_ATTRS), ("DimShipMode", "ShipModeKey", SHIP_MODE_ATTRS)]:
+        dims.append(Dimension(name, key, attrs, t[name], t[name].count()))
+    empty = spark.createDataFrame([], CURRENT_STAGING)
+    fact = t["FactSales"]
+    keys = Ranked(fact.select(F.col("SourceRowID").alias("RowID"), F.col("SalesKey").alias("_pos")), [], 0)
+    return Warehouse(empty, empty, keys, *dims, t["DimDate"], fact)
+
+
+def register_catalog(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """Point the dw.<Table> catalog tables at the current version and register the reporting view."""
+    version = current_version(spark, root)
+    out = []
+    for name in TABLE_ORDER:
+        location = os.path.join(root, "versions", version, name)
+        if spark.catalog.tableExists(f"dw.{name}"):
+            spark.sql(f"ALTER TABLE dw.{name} SET LOCATION '{location}'")
+        else:
+            parts = " PARTITIONED BY (OrderYear)" if name == "FactSales" else ""
+            spark.sql(f"CREATE TABLE dw.{name} ({WAREHOUSE_SCHEMAS[name]}) USING parquet{parts} LOCATION '{location}'")
+        if name == "FactSales":
+            spark.sql(f"ALTER TABLE dw.{name} RECOVER PARTITIONS")
+        spark.catalog.refreshTable(f"dw.{name}")
+        out.append((f"dw.{name}", location))
+    register_view(_published_warehouse(spark, root))
+    return out
+
+
+def warehouse_bootstrap(spark: SparkSession, root: str) -> DataFrame:
+    """Create the staging and warehouse namespaces and tables; safe to run again.
+
+    Nothing is dropped: a root that already has a published version keeps it. A new root
+    gets an empty version, so every report works before the first load.
+    Returns (TableName, Location).
+    """
+    spark.sql("CREATE DATABASE IF NOT EXISTS stg")
+    spark.sql("CREATE DATABASE IF NOT EXISTS dw")
+    if current_version(spark, root) is None:
+        publish_version(build_warehouse(spark.createDataFrame([], CURRENT_STAGING)), root)
+    staging_location = os.path.join(root, "staging", "bootstrap")
+    if not spark.catalog.tableExists("stg.staging"):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CURRENT_STAGING.fields)
+        spark.sql(f"CREATE TABLE stg.staging ({columns}) USING parquet LOCATION '{staging_location}'")
+    rows = [("stg.staging", staging_location)] + register_catalog(spark, root)
+    return spark.createDataFrame(rows, "TableName string, Location string")
+
+
 def _violations(df: DataFrame) -> int:
     return int(df.agg(F.coalesce(F.sum("Violations"), F.lit(0))).first()[0])
 

@@ -125,3 +125,17 @@ TEXT_LIMITS = {
 }
 
 TABLE_ORDER = ["DimCustomer", "DimProduct", "DimLocation", "DimShipMode", "DimDate", "FactSales"]
+
+
+# Declared schemas of the published tables (the fact with its storage column last).
+WAREHOUSE_SCHEMAS = {
+    "DimCustomer": "CustomerKey int, CustomerID string, CustomerName string, Segment string",
+    "DimProduct": "ProductKey int, ProductID string, ProductName string, Category string, SubCategory string",
+    "DimLocation": "LocationKey int, Country string, City string, State string, PostalCode string, Region string",
+    "DimShipMode": "ShipModeKey int, ShipMode string",
+    "DimDate": "DateKey int, FullDate date, DayNumber tinyint, DayName string, MonthNumber tinyint, MonthName string, "
+               "QuarterNumber tinyint, YearNumber smallint, WeekNumber tinyint, IsWeekend boolean",
+    "FactSales": "SalesKey bigint, SourceRowID bigint, OrderID string, OrderDateKey int, ShipDateKey int, CustomerKey int, "
+                 "ProductKey int, LocationKey int, ShipModeKey int, Quantity int, Sales decimal(12,4), "
+                 "Discount decimal(5,4), Profit decimal(12,4), OrderYear int",
+}

@@ -76,4 +76,5 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return spark.read.parquet(path)
+    # Read with the written schema: an empty result has no files to infer it from.
+    return spark.read.schema(df.schema).parquet(path)
