@@ -49,6 +49,17 @@ def _dimension(clean: DataFrame, name: str, key: str, attrs: list[str], partitio
     return Dimension(name, key, attrs, table, ranked.rows)
 
 
+# Valid rows per range partition of a dimension build. A dimension has at most as many
+# members as there are valid rows, so this bounds the members per partition too.
+ROWS_PER_DIM_PARTITION = 2_000_000
+
+
+def dim_partitions(spark, valid_rows: int) -> int:
+    """Range partitions for a dimension built from `valid_rows` rows: one per 2M, at most the shuffle width."""
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(n, -(-valid_rows // ROWS_PER_DIM_PARTITION)))
+
+
 def _dim_partitions(clean: DataFrame) -> int:
     n = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(1, min(n, 64))

@@ -32,6 +32,7 @@ from salesmart.operators.model import (
     dim_customer,
     dim_date,
     dim_location,
+    dim_partitions,
     dim_product,
     dim_ship_mode,
     resolve_keys,
@@ -112,8 +113,9 @@ def build_warehouse(order_lines: DataFrame) -> Warehouse:
     ranked = rank_rows(clean, ["RowID"], "clean_rows")
     clean_t = ranked.table.select(*CLEAN_COLUMNS)
     # The four dimensions are independent jobs over the clean table; submit them together.
+    parts = dim_partitions(clean_t.sparkSession, ranked.rows)
     with ThreadPoolExecutor(max_workers=4) as pool:
-        futures = [pool.submit(f, clean_t) for f in (dim_customer, dim_product, dim_location, dim_ship_mode)]
+        futures = [pool.submit(f, clean_t, parts) for f in (dim_customer, dim_product, dim_location, dim_ship_mode)]
         customer, product, location, ship_mode = [f.result() for f in futures]
     calendar = materialize(dim_date(date_bounds(clean_t)).coalesce(1), "DimDate")
     dims = [customer, product, location, ship_mode]
