@@ -77,14 +77,19 @@ def last_commit(spark: SparkSession, root: str) -> LoadState:
     return LoadState(int(row["s"]), row["p"])
 
 
-def merge_newest(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Per RowID, the newest version among the state and the batch (current-staging form)."""
-    both = batch if state is None else state.unionByName(batch)
-    return current_staging(both)
+def merge_newest(state: DataFrame | None, batch: DataFrame, seq: int) -> DataFrame:
+    """Per RowID, the newest version among the state and the batch's deliveries.
+
+    Rows carry `applied_in`, the commit whose deliveries supplied their version, so the rows
+    a batch changed are found without comparing the new state with the old one.
+    """
+    tagged = batch.withColumn("applied_in", F.lit(seq))
+    both = tagged if state is None else state.unionByName(tagged)
+    return current_staging(both, carry=["applied_in"])
 
 
 def _grow_dimension(existing: DataFrame | None, clean: DataFrame, key: str, attrs: list[str], name: str) -> DataFrame:
-    """Existing members keep their keys; new members get the next keys in attribute order."""
+    """Existing members keep their keys; members new in `clean` get the next keys in attribute order."""
     members = clean.select(*attrs).distinct()
     if existing is None:
         new, base = members, 0
@@ -131,12 +136,13 @@ def apply_deliveries(order_lines: DataFrame, root: str, per_batch: int | None =
             break
         files = numbered.filter(F.col("batch") == b).select("source_file")
         delivered = order_lines.join(F.broadcast(files), "source_file", "left_semi")
-        rows = merge_newest(state.rows(spark), current_staging(delivered))
         seq = state.seq + 1
+        rows = merge_newest(state.rows(spark), delivered, seq)
         path = os.path.join(root, "state", f"{seq:06d}-{uuid.uuid4().hex[:8]}")
         rows.write.mode("errorifexists").parquet(os.path.join(path, "rows"))
         written = spark.read.parquet(os.path.join(path, "rows"))
-        clean = clean_rows(written)
+        # Only versions this batch supplied can bring new members or unmatched attributes.
+        clean = clean_rows(written.filter(F.col("applied_in") == seq))
 
         def grow(spec, prior=state, clean=clean, path=path):
             name, key, attrs = spec
@@ -155,7 +161,11 @@ def apply_deliveries(order_lines: DataFrame, root: str, per_batch: int | None =
 
 
 def _audit(spark: SparkSession, path: str, clean: DataFrame) -> None:
-    """Key and orphan audits of every dimension after a batch, as one job, logged."""
+    """Key and orphan audits of every dimension after a batch, as one job, logged.
+
+    Earlier rows were audited when they arrived and dimensions only grow, so checking the
+    rows this batch supplied covers the whole state.
+    """
     parts = []
     for name, key, attrs in DIMENSIONS:
         dim = spark.read.parquet(os.path.join(path, name))
