@@ -31,63 +31,77 @@ def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
 # Staging and cleansing -------------------------------------------------------------
 
 def current_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest delivered version of every source row (the staging extract)."""
     return _staging(spark, data_dir)
 
 
 def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current staging rows whose typed columns all parse, typed; the input of everything downstream."""
     return _wh(spark, data_dir).clean
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current staging rows that fail type validation, with the failing columns."""
     return cleanse.rejected_rows(_staging(spark, data_dir))
 
 
 def staging_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged and unparseable row counts with a PASS/WARNING status; empty staging is an error."""
     return cleanse.staging_gate(_staging(spark, data_dir))
 
 
 def rule_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rows breaking the quantity and discount rules (kept, only warned about)."""
     return cleanse.rule_warnings(_wh(spark, data_dir).clean)
 
 
 # Star schema -----------------------------------------------------------------------
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid row's fact surrogate key: its position in RowID order, from 1, gap-free."""
     r = _wh(spark, data_dir).sales_keys
     return r.table.select(F.col("RowID").alias("SourceRowID"), r.key().alias("SalesKey"))
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension with reproducible keys."""
     return _wh(spark, data_dir).customer.table
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension with reproducible keys."""
     return _wh(spark, data_dir).product.table
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location dimension with reproducible keys."""
     return _wh(spark, data_dir).location.table
 
 
 def dim_ship_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ship-mode dimension, keyed in name order."""
     return _wh(spark, data_dir).ship_mode.table
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest order or ship date of the valid rows."""
     return _date_bounds(_wh(spark, data_dir).clean)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap-free calendar over the date bounds."""
     return _wh(spark, data_dir).calendar
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact: one row per valid line with member keys and date keys."""
     return _wh(spark, data_dir).fact_table()
 
 
 # Audits ----------------------------------------------------------------------------
 
 def constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of every declared constraint of the six tables (zeros included)."""
     return audit.constraint_checks(_wh(spark, data_dir).tables())
 
 
@@ -97,15 +111,18 @@ def constraint_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rows against loaded fact rows, with a status."""
     wh = _wh(spark, data_dir)
     return audit.row_reconciliation(wh.clean, wh.fact)
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals logged after a load: sales, profit, units, mean discount, orders."""
     return audit.control_totals(_wh(spark, data_dir).fact)
 
 
 def metric_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight warehouse metrics against the same metrics of the source rows, with statuses."""
     wh = _wh(spark, data_dir)
     expected = profile.profile_baseline(wh.clean)
     actual = audit.warehouse_metrics(wh.fact, wh.customer.table, wh.product.table)
@@ -113,50 +130,61 @@ def metric_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose member or date keys find no member, per foreign key."""
     wh = _wh(spark, data_dir)
     dims = {d.key: d.table for d in wh.dimensions}
     return audit.orphan_keys(wh.fact, dims, wh.calendar)
 
 
 def business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows breaking the four business rules (reported, never blocking)."""
     return audit.business_rules(_wh(spark, data_dir).fact)
 
 
 # Profiles --------------------------------------------------------------------------
 
 def profile_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight control metrics recomputed from the valid source rows."""
     return profile.profile_baseline(_wh(spark, data_dir).clean)
 
 
 def profile_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns, repeated rows, repeated ids and missing cells of the deliveries."""
     return profile.profile_structure(read_order_lines(spark, data_dir))
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, null cells and distinct values of every delivered column."""
     return profile.profile_columns(read_order_lines(spark, data_dir))
 
 
 def profile_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate keys of current staging: distinct values, duplicates, rows per key."""
     return profile.profile_keys(_staging(spark, data_dir))
 
 
 def profile_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identifiers carrying more than one description."""
     return profile.profile_dependencies(_staging(spark, data_dir))
 
 
 def profile_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date ranges, span, early shipments and shipping days of the valid rows."""
     return profile.profile_dates(_wh(spark, data_dir).clean)
 
 
 def profile_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value counts and row shares of the low-cardinality staging columns."""
     return profile.profile_frequencies(_staging(spark, data_dir))
 
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Min, exact quartiles, max, mean and sample deviation of the four measures."""
     return profile.profile_numeric(_wh(spark, data_dir).clean)
 
 
 def profile_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measure profile with sketched quartiles, for very large loads."""
     return profile.profile_numeric_approx(_wh(spark, data_dir).clean)
 
 
@@ -225,6 +253,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def csv_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows parsed from exported CSV lines by column position."""
     return csv_lines.csv_staging_load(_table(spark, data_dir, "csv_exports"))
 
 
@@ -234,14 +263,17 @@ def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per workbook: OK, MISSING or NO SHEET, with missing and extra headers."""
     return workbook.conform_columns(_table(spark, data_dir, "sheet_cells"))
 
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows read from the order sheet of every conforming workbook."""
     return workbook.workbook_ingest(_table(spark, data_dir, "sheet_cells"))
 
 
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current staging written as CSV and read back by the CSV loader."""
     staging = _staging(spark, data_dir)
     return csv_export.csv_roundtrip(staging, scratch_path(spark, "csv_export"))
 
@@ -249,16 +281,19 @@ def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 # Publishing ------------------------------------------------------------------------
 
 def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole load, published as one version when the audits pass; rows per table."""
     return publish.full_refresh_load(read_order_lines(spark, data_dir), scratch_path(spark, "warehouse"))
 
 
 def fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact stored by order year, sorted by order date, with statistics; rows per year."""
     return publish.fact_layout(_wh(spark, data_dir), scratch_path(spark, "fact_layout"))
 
 
 # Incremental loads -----------------------------------------------------------------
 
 def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All deliveries applied as upserts in batches; the valid current rows."""
     root = scratch_path(spark, "incremental")
     state = incremental.apply_deliveries(read_order_lines(spark, data_dir), root, batches=4)
     return incremental.incremental_result(spark, state)

@@ -112,6 +112,7 @@ def products_below_avg_profit(wh: Warehouse) -> DataFrame:
 
 
 def discount_band(d: Column) -> Column:
+    """The band of a discount: none, low (to 20 %), medium (to 40 %) or high."""
     return (F.when(d == 0, "No Discount")
              .when((d > 0) & (d <= F.lit(LOW_DISCOUNT_UPTO)), "Low Discount (0-20%)")
              .when((d > F.lit(LOW_DISCOUNT_UPTO)) & (d <= F.lit(MEDIUM_DISCOUNT_UPTO)), "Medium Discount (20-40%)")
@@ -119,6 +120,7 @@ def discount_band(d: Column) -> Column:
 
 
 def discount_bands(wh: Warehouse) -> DataFrame:
+    """Lines, sales, profit and mean line profit per discount band."""
     g = wh.fact.groupBy(discount_band(F.col("Discount")).alias("Discount_Band")).agg(N(), S(), P())
     return g.select(
         "Discount_Band", F.col("N").cast("bigint").alias("Line_Items"),
@@ -128,6 +130,7 @@ def discount_bands(wh: Warehouse) -> DataFrame:
 
 
 def category_profit_mix(wh: Warehouse) -> DataFrame:
+    """Per category, lines that lose money, earn under 20 and earn 20 or more."""
     p = F.col("Profit")
     def flag(cond: Column) -> Column:
         return F.when(cond, 1).otherwise(0)

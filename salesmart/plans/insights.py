@@ -20,6 +20,7 @@ def _distinct_attr(wh: Warehouse, dim, attr: str, alias: str, approx_rsd: float
 
 
 def kpi_dashboard(wh: Warehouse) -> DataFrame:
+    """The dashboard row: sales, profit, margin, units, orders, customers, products, mean discount."""
     base = wh.fact.agg(S(), P(), Q(), F.sum("Discount").alias("D"), F.count(F.lit(1)).alias("N"),
                        F.count_distinct("OrderID").alias("Total_Orders"))
     customers = _distinct_attr(wh, wh.customer, "CustomerID", "Customers")

@@ -24,14 +24,17 @@ def _year():
 
 
 def total_sales(wh: Warehouse) -> DataFrame:
+    """Sum of sales over the fact."""
     return wh.fact.agg(money_sum("Sales").alias("Total_Sales"))
 
 
 def total_profit(wh: Warehouse) -> DataFrame:
+    """Sum of profit over the fact, losses included."""
     return wh.fact.agg(money_sum("Profit").alias("Total_Profit"))
 
 
 def total_quantity(wh: Warehouse) -> DataFrame:
+    """Sum of units over the fact."""
     return wh.fact.agg(F.sum("Quantity").cast("bigint").alias("Total_Quantity"))
 
 
@@ -42,6 +45,7 @@ def average_discount(wh: Warehouse) -> DataFrame:
 
 
 def headline_kpis(wh: Warehouse) -> DataFrame:
+    """Distinct orders, sales, profit and the blended margin (a ratio of sums)."""
     agg = wh.fact.agg(F.count_distinct("OrderID").alias("Total_Orders"), S(), P())
     return agg.select(
         F.col("Total_Orders").cast("bigint"),
@@ -56,6 +60,7 @@ def _yearly(wh: Warehouse) -> DataFrame:
 
 
 def sales_by_year(wh: Warehouse) -> DataFrame:
+    """Sales, profit and units per order year."""
     return _yearly(wh).select(
         _year(), money("S", "Total_Sales"), money("P", "Total_Profit"),
         F.col("Q").cast("bigint").alias("Total_Quantity"),
@@ -63,11 +68,13 @@ def sales_by_year(wh: Warehouse) -> DataFrame:
 
 
 def monthly_sums(fact: DataFrame) -> DataFrame:
+    """Sales and profit sums per (OrderYear, MonthNumber) of the order date."""
     k = F.col("OrderDateKey")
     return fact.groupBy("OrderYear", key_month(k).alias("MonthNumber")).agg(S(), P())
 
 
 def monthly_trend(wh: Warehouse) -> DataFrame:
+    """Sales and profit per calendar month, in chronological order."""
     return monthly_rows(monthly_sums(wh.fact))
 
 
@@ -80,6 +87,7 @@ def monthly_rows(monthly: DataFrame) -> DataFrame:
 
 
 def sales_by_quarter(wh: Warehouse) -> DataFrame:
+    """Sales and profit per order year and quarter."""
     k = F.col("OrderDateKey")
     return (
         wh.fact.groupBy("OrderYear", key_quarter(k).alias("QuarterNumber")).agg(S(), P())
@@ -102,6 +110,7 @@ def yoy_growth(wh: Warehouse) -> DataFrame:
 
 
 def avg_order_value(wh: Warehouse) -> DataFrame:
+    """Sales per distinct order, per order year."""
     agg = wh.fact.groupBy("OrderYear").agg(S(), F.count_distinct("OrderID").alias("orders"))
     return agg.select(_year(), round_div(F.col("S"), F.col("orders"), 2, PCT).alias("Avg_Order_Value")).orderBy("YearNumber")
 
@@ -116,21 +125,25 @@ def _product_groups(wh: Warehouse) -> DataFrame:
 
 
 def top_products_by_sales(wh: Warehouse, n: int = 10) -> DataFrame:
+    """The n (name, category, sub-category) groups with the most sales."""
     g = _product_groups(wh).select(*PRODUCT_GROUP, "Total_Sales")
     return top_k(g, "Total_Sales", PRODUCT_GROUP, n)
 
 
 def top_products_by_profit(wh: Warehouse, n: int = 10) -> DataFrame:
+    """The n (name, category, sub-category) groups with the most profit."""
     g = _product_groups(wh).select(*PRODUCT_GROUP, "Total_Profit")
     return top_k(g, "Total_Profit", PRODUCT_GROUP, n)
 
 
 def loss_making_products(wh: Warehouse, n: int = 10) -> DataFrame:
+    """The n product groups losing the most money."""
     g = _product_groups(wh).filter(F.col("Total_Profit") < 0)
     return top_k(g, "Total_Profit", PRODUCT_GROUP, n, descending=False)
 
 
 def category_performance(wh: Warehouse) -> DataFrame:
+    """Sales, profit and margin per product category."""
     g = per_member(wh.fact, wh.product, sales_profit()).groupBy("Category").agg(
         resum("S", "Total_Sales"), resum("P", "Total_Profit"))
     return g.withColumn("Profit_Margin_Pct", pct(F.col("Total_Profit"), F.col("Total_Sales"))).orderBy(
@@ -138,6 +151,7 @@ def category_performance(wh: Warehouse) -> DataFrame:
 
 
 def subcategory_profit(wh: Warehouse) -> DataFrame:
+    """Sales and profit per sub-category, weakest profit first."""
     g = per_member(wh.fact, wh.product, sales_profit()).groupBy("Category", "SubCategory").agg(
         resum("S", "Total_Sales"), resum("P", "Total_Profit"))
     return g.orderBy(F.col("Total_Profit").asc(), "Category", "SubCategory")
@@ -149,10 +163,12 @@ def _customer_groups(wh: Warehouse) -> DataFrame:
 
 
 def top_customers_by_sales(wh: Warehouse, n: int = 10) -> DataFrame:
+    """The n (name, segment) customer groups with the most sales; namesakes merge."""
     return top_k(_customer_groups(wh).select(*CUSTOMER_GROUP, "Total_Sales"), "Total_Sales", CUSTOMER_GROUP, n)
 
 
 def top_customers_by_profit(wh: Warehouse, n: int = 10) -> DataFrame:
+    """The n (name, segment) customer groups with the most profit; namesakes merge."""
     return top_k(_customer_groups(wh).select(*CUSTOMER_GROUP, "Total_Profit"), "Total_Profit", CUSTOMER_GROUP, n)
 
 
@@ -165,20 +181,24 @@ def _orders_by(wh: Warehouse, dim, attr: str) -> DataFrame:
 
 
 def segment_performance(wh: Warehouse) -> DataFrame:
+    """Distinct orders, sales and profit per customer segment."""
     return _orders_by(wh, wh.customer, "Segment")
 
 
 def ship_mode_performance(wh: Warehouse) -> DataFrame:
+    """Distinct orders, sales and profit per ship mode."""
     return _orders_by(wh, wh.ship_mode, "ShipMode")
 
 
 def state_performance(wh: Warehouse) -> DataFrame:
+    """Sales and profit per ship-to state."""
     g = per_member(wh.fact, wh.location, sales_profit()).groupBy("State").agg(
         resum("S", "Total_Sales"), resum("P", "Total_Profit"))
     return g.orderBy(F.col("Total_Sales").desc(), F.col("State").asc_nulls_first())
 
 
 def top_cities(wh: Warehouse, n: int = 10) -> DataFrame:
+    """The n (city, state) pairs with the most sales."""
     g = per_member(wh.fact, wh.location, {"S": F.col("Sales")}).groupBy("City", "State").agg(resum("S", "Total_Sales"))
     return top_k(g, "Total_Sales", ["City", "State"], n)
 
