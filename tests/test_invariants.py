@@ -49,3 +49,10 @@ def test_line_counts_add_up(spark, data_dir):
     mix = jobs.category_profit_mix(spark, data_dir).agg(
         F.sum("Total_Lines"), F.sum(F.col("Loss_Making_Lines") + F.col("Low_Profit_Lines") + F.col("High_Profit_Lines"))).first()
     assert mix[0] == mix[1] == n
+
+
+def test_fact_layout_keeps_every_row_by_year(spark, data_dir):
+    layout = jobs.fact_layout(spark, data_dir).collect()
+    assert sum(r["Rows"] for r in layout) == jobs.fact_sales(spark, data_dir).count()
+    for r in layout:
+        assert r["MinOrderDateKey"] // 10000 == r["OrderYear"] == r["MaxOrderDateKey"] // 10000
