@@ -156,13 +156,25 @@ def full_refresh_load(order_lines: DataFrame, root: str) -> DataFrame:
     orphans = audit.orphan_keys(wh.fact, {d.key: d.table for d in wh.dimensions}, wh.calendar)
     bad_constraints, bad_orphans = _violations(checks), _violations(orphans)
     published = bad_constraints == 0 and bad_orphans == 0
+    reconciliation = audit.row_reconciliation(wh.clean, wh.fact).first()
+    if reconciliation["Status"] != "PASS":
+        log.warning("%d valid rows gave %d fact rows", reconciliation["Expected"], reconciliation["Loaded"])
+    totals = audit.control_totals(wh.fact).first()
+    log.info("control totals: sales %s, profit %s, quantity %s, mean discount %s, orders %s",
+             totals["Total_Sales"], totals["Total_Profit"], totals["Total_Quantity"], totals["Avg_Discount"],
+             totals["Distinct_Orders"])
     if published:
         version = publish_version(wh, root)
         log.info("published version %s", version)
     else:
-        offenders = checks.filter(F.col("Violations") > 0).collect()
+        failing = checks.filter(F.col("Violations") > 0).collect()
         log.warning("publish blocked: %d constraint and %d orphan violations: %s", bad_constraints, bad_orphans,
-                    ", ".join(f"{r['TableName']} {r['ConstraintName']}={r['Violations']}" for r in offenders))
+                    ", ".join(f"{r['TableName']} {r['ConstraintName']}={r['Violations']}" for r in failing))
+        offenders_path = os.path.join(root, "offenders", os.path.basename(staged_path))
+        audit.constraint_offenders(tables).write.mode("errorifexists").parquet(offenders_path)
+        for r in spark.read.parquet(offenders_path).limit(20).collect():
+            log.warning("%s key (%s) = %s occurs %d times", r["TableName"], r["NaturalKey"], r["KeyValue"], r["Rows"])
+        log.warning("all offending keys are in %s", offenders_path)
     rows = []
     sizes = {"DimCustomer": wh.customer.members, "DimProduct": wh.product.members,
              "DimLocation": wh.location.members, "DimShipMode": wh.ship_mode.members,

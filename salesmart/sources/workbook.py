@@ -8,11 +8,15 @@ their rows spread over all tasks.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.schemas import EXTRACT_COLUMNS, HEADER_TO_COLUMN, SOURCE_HEADERS
 
+log = logging.getLogger(__name__)
+
 ORDER_SHEET = "Region_Orders"
 # Day serials count from this date (the spreadsheet epoch).
 SERIAL_EPOCH = "1899-12-30"
@@ -74,6 +78,9 @@ def cell_text(kind: Column, text: Column, number: Column) -> Column:
 def workbook_ingest(cells: DataFrame, status: DataFrame | None = None, sheet: str = ORDER_SHEET) -> DataFrame:
     """Staging rows of every conforming workbook's order sheet, columns found by header name."""
     status = status if status is not None else conform_columns(cells, sheet)
+    for r in status.filter(F.col("Status") != "OK").collect():
+        log.error("workbook %s not ingested (%s)%s", r["file_name"], r["Status"],
+                  f": missing {', '.join(r['Missing'])}" if r["Missing"] else "")
     ok = status.filter(F.col("Status") == "OK").select("file_name")
     sheet_cells = cells.filter(F.col("sheet_name") == sheet).join(F.broadcast(ok), "file_name", "left_semi")
     header = (sheet_cells.filter((F.col("row_no") == 1) & (F.col("kind") == "text")
