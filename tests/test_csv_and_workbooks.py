@@ -6,6 +6,7 @@ import datetime
 import os
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.schemas import EXTRACT_COLUMNS, HEADER_TO_COLUMN, SOURCE_HEADERS
@@ -65,13 +66,16 @@ def test_csv_lines_made_up(spark):
     assert (report["Staged"], report["Unreadable"]) == (2, 2)
 
 
-def test_csv_exports_table_matches_brute_force(spark, small_dir):
-    lines = spark.read.parquet(os.path.join(small_dir, "csv_exports.parquet"))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_csv_exports_table_matches_brute_force(spark, data_root, folder):
+    lines = spark.read.parquet(os.path.join(data_root, folder, "csv_exports.parquet"))
     got = sorted([tuple(r) for r in csv_staging_load(lines).collect()], key=repr)
     assert got == brute_force_csv([r.asDict() for r in lines.collect()])
 
 
-def _number_text(x: float) -> str:
+def _number_text(x: float | None) -> str | None:
+    if x is None:
+        return None
     d = Decimal(repr(x)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
     s = format(d, "f")
     if "." in s:
@@ -79,8 +83,9 @@ def _number_text(x: float) -> str:
     return "0" if s in ("-0", "") else s
 
 
-def test_workbook_ingest_matches_brute_force(spark, small_dir):
-    cells = spark.read.parquet(os.path.join(small_dir, "sheet_cells.parquet"))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_workbook_ingest_matches_brute_force(spark, data_root, folder):
+    cells = spark.read.parquet(os.path.join(data_root, folder, "sheet_cells.parquet"))
     all_cells = [r.asDict() for r in cells.collect()]
     status = {r["file_name"]: r for r in conform_columns(cells).collect()}
     expected = []
@@ -100,10 +105,12 @@ def test_workbook_ingest_matches_brute_force(spark, small_dir):
             if c["row_no"] > 1 and c["col_no"] in header:
                 if c["kind"] == "text":
                     v = c["text"]
-                elif c["kind"] == "date":
+                elif c["kind"] == "date" and c["number"] is not None:
                     v = (datetime.date(1899, 12, 30) + datetime.timedelta(days=int(c["number"] // 1))).isoformat()
-                else:
+                elif c["kind"] == "number":
                     v = _number_text(c["number"])
+                else:
+                    v = None
                 rows.setdefault(c["row_no"], {})[HEADER_TO_COLUMN[header[c["col_no"]]]] = v
         for rn, vals in rows.items():
             expected.append((f, rn, *[vals.get(col) for col in EXTRACT_COLUMNS]))
