@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import audit, cleanse, profile
+from salesmart.operators.keys import KEY
 from salesmart.operators.model import date_bounds as _date_bounds
 from salesmart.plans import advanced, incremental, insights, publish, reports, view
 from salesmart.plans.warehouse import warehouse_for
@@ -60,7 +61,7 @@ def rule_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid row's fact surrogate key: its position in RowID order, from 1, gap-free."""
     r = _wh(spark, data_dir).sales_keys
-    return r.table.select(F.col("RowID").alias("SourceRowID"), r.key().alias("SalesKey"))
+    return r.keyed().select(F.col("RowID").alias("SourceRowID"), F.col(KEY).alias("SalesKey"))
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:

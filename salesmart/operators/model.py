@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import date_key, day_name, month_name
-from salesmart.operators.keys import Ranked, rank_rows
+from salesmart.operators.keys import KEY, Ranked, rank_rows
 from salesmart.session import materialize
 from salesmart.schemas import (
     CUSTOMER_ATTRS,
@@ -45,7 +45,7 @@ class Dimension:
 def _dimension(clean: DataFrame, name: str, key: str, attrs: list[str], partitions: int | None) -> Dimension:
     members = clean.select(*attrs).distinct()
     ranked: Ranked = rank_rows(members, attrs, name, partitions)
-    table = materialize(ranked.table.select(ranked.key().cast("int").alias(key), *attrs), f"{name}_keyed")
+    table = materialize(ranked.keyed().select(F.col(KEY).cast("int").alias(key), *attrs), f"{name}_keyed")
     return Dimension(name, key, attrs, table, ranked.rows)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.measures import mean_rounded, pct, round_div
 from salesmart.functions.shape import stack_rows
-from salesmart.operators.keys import rank_rows
+from salesmart.operators.keys import KEY, rank_rows
 from salesmart.operators.audit import METRICS
 from salesmart.schemas import METRIC, PCT
 
@@ -169,7 +169,7 @@ def exact_quartiles(clean: DataFrame) -> DataFrame:
             lo, hi = int(k), min(int(k) + (0 if k == int(k) else 1), n - 1)
             plan.append((f, q, start[f] + lo + 1, start[f] + hi + 1, k - int(k)))
     positions = sorted({p for _, _, a, b, _ in plan for p in (a, b) if p is not None})
-    picked = ranked.table.select(ranked.key().alias("pos"), "Value").filter(F.col("pos").isin(positions)).collect()
+    picked = ranked.keyed().select(F.col(KEY).alias("pos"), "Value").filter(F.col("pos").isin(positions)).collect()
     value_at = {int(r["pos"]): r["Value"] for r in picked}
     rows: dict[str, dict[float, float | None]] = {f: {} for f in MEASURES}
     for f, q, a, b, frac in plan:

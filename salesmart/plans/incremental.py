@@ -33,7 +33,7 @@ from pyspark.sql.utils import AnalysisException
 
 from salesmart.operators.audit import duplicate_keys
 from salesmart.operators.cleanse import clean_rows
-from salesmart.operators.keys import rank_rows
+from salesmart.operators.keys import KEY, rank_rows
 from salesmart.schemas import CUSTOMER_ATTRS, LOCATION_ATTRS, PRODUCT_ATTRS, SHIP_MODE_ATTRS
 from salesmart.sources.deliveries import current_staging
 
@@ -101,7 +101,7 @@ def _grow_dimension(existing: DataFrame | None, clean: DataFrame, key: str, attr
         new = members.join(existing, cond, "left_anti")
         base = existing.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
     ranked = rank_rows(new, attrs, f"new_{name}")
-    added = ranked.table.select((ranked.key() + F.lit(int(base))).cast("int").alias(key), *attrs)
+    added = ranked.keyed().select((F.col(KEY) + F.lit(int(base))).cast("int").alias(key), *attrs)
     return added if existing is None else existing.unionByName(added)
 
 
@@ -116,8 +116,8 @@ def pending_batches(order_lines: DataFrame, applied: DataFrame | None, per_batch
     if total == 0:
         return ranked.table.select("source_file", F.lit(0).alias("batch")), 0
     size = per_batch or max(1, math.ceil(total / max(1, batches)))
-    numbered = ranked.table.select(
-        "source_file", F.call_function("div", ranked.key() - 1, F.lit(size)).cast("int").alias("batch"))
+    numbered = ranked.keyed().select(
+        "source_file", F.call_function("div", F.col(KEY) - 1, F.lit(size)).cast("int").alias("batch"))
     return numbered, math.ceil(total / size)
 
 

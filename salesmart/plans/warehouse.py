@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import date_key
 from salesmart.operators.cleanse import clean_rows
-from salesmart.operators.keys import Ranked, rank_rows
+from salesmart.operators.keys import KEY, Ranked, range_partitions, rank_rows
 from salesmart.operators.model import (
     Dimension,
     date_bounds,
@@ -79,8 +79,8 @@ class Warehouse:
 
 def fact_rows(clean_ranked: Ranked, dims: list[Dimension]) -> DataFrame:
     """One fact row per valid row, its four member keys resolved and its date keys computed."""
-    rows = clean_ranked.table.select(
-        clean_ranked.key().alias("SalesKey"),
+    rows = clean_ranked.keyed().select(
+        F.col(KEY).alias("SalesKey"),
         F.col("RowID").alias("SourceRowID"),
         "OrderID",
         date_key(F.col("OrderDate")).alias("OrderDateKey"),
@@ -109,8 +109,9 @@ def lay_out_fact(fact: DataFrame, partitions: int | None = None) -> DataFrame:
 def build_warehouse(order_lines: DataFrame) -> Warehouse:
     """Run the transform of the load over landed deliveries and return the built tables."""
     staging = materialize(current_staging(order_lines), "current_staging")
+    spark = staging.sparkSession
     clean = clean_rows(staging)
-    ranked = rank_rows(clean, ["RowID"], "clean_rows")
+    ranked = rank_rows(clean, ["RowID"], "clean_rows", range_partitions(spark, staging.count()))
     clean_t = ranked.table.select(*CLEAN_COLUMNS)
     # The four dimensions are independent jobs over the clean table; submit them together.
     parts = dim_partitions(clean_t.sparkSession, ranked.rows)
@@ -119,7 +120,8 @@ def build_warehouse(order_lines: DataFrame) -> Warehouse:
         customer, product, location, ship_mode = [f.result() for f in futures]
     calendar = materialize(dim_date(date_bounds(clean_t)).coalesce(1), "DimDate")
     dims = [customer, product, location, ship_mode]
-    fact = materialize(lay_out_fact(fact_rows(ranked, dims)), "FactSales", partition_by=["OrderYear"])
+    laid = lay_out_fact(fact_rows(ranked, dims), range_partitions(spark, ranked.rows))
+    fact = materialize(laid, "FactSales", partition_by=["OrderYear"])
     return Warehouse(staging, clean_t, ranked, customer, product, location, ship_mode, calendar, fact)
 
 

@@ -17,7 +17,7 @@ def test_keys_do_not_depend_on_partitioning(spark, partitions):
     values = [("b",), ("a",), (None,), ("B",), ("é",), ("aa",), ("Z",)]
     df = spark.createDataFrame(values, "name string").repartition(partitions)
     ranked = rank_rows(df, ["name"], "keys_test", partitions)
-    got = {r["name"]: r["k"] for r in ranked.table.select("name", ranked.key().alias("k")).collect()}
+    got = {r["name"]: r["_key"] for r in ranked.keyed().select("name", "_key").collect()}
     expected_order = [None, "B", "Z", "a", "aa", "b", "é"]
     assert [got[v] for v in expected_order] == list(range(1, 8))
     assert ranked.rows == 7
@@ -25,7 +25,17 @@ def test_keys_do_not_depend_on_partitioning(spark, partitions):
 
 def test_keys_on_empty_input(spark):
     ranked = rank_rows(spark.createDataFrame([], "name string"), ["name"], "empty_keys", 4)
-    assert ranked.rows == 0 and ranked.table.select(ranked.key()).count() == 0
+    assert ranked.rows == 0 and ranked.keyed().count() == 0
+
+
+def test_many_partitions_take_offsets_from_a_broadcast_table(spark, monkeypatch):
+    import salesmart.operators.keys as keys
+
+    monkeypatch.setattr(keys, "LITERAL_OFFSETS_MAX", 2)
+    df = spark.range(100).select((F.col("id") * 7 % 100).alias("v"))
+    ranked = rank_rows(df, ["v"], "many_parts", 6)
+    got = {r["v"]: r["_key"] for r in ranked.keyed().collect()}
+    assert got == {v: v + 1 for v in range(100)}
 
 
 @pytest.mark.parametrize("num,den,scale,expected", [
