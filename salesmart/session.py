@@ -20,7 +20,12 @@ _session_roots: dict[int, str] = {}
 
 
 def build_session(app: str = "salesmart", master: str | None = None) -> SparkSession:
-    """A session configured for the warehouse jobs (adaptive execution, UTC, no UI)."""
+    """A session configured for the warehouse jobs.
+
+    Adaptive execution with skew-join splitting, UTC, and the RocksDB state store for the
+    streaming loads: their per-row state grows with every source row ever seen, so it lives on
+    local disk with changelog checkpoints instead of in executor memory.
+    """
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
@@ -29,6 +34,9 @@ def build_session(app: str = "salesmart", master: str | None = None) -> SparkSes
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .getOrCreate()
     )
     return spark
