@@ -407,6 +407,42 @@ CSV_LOAD_REPORT_SQL = f"""SELECT file_name, CAST(count(*) FILTER (WHERE {_READAB
   CAST(count(*) FILTER (WHERE NOT {_READABLE}) AS BIGINT) AS Unreadable
 FROM csv_exports WHERE line_no > 1 AND line <> '' GROUP BY file_name ORDER BY file_name"""
 
+_HEADERS = ["Row ID", "Order ID", "Order Date", "Ship Date", "Ship Mode", "Customer ID", "Customer Name", "Segment",
+            "Country", "City", "State", "Postal Code", "Region", "Product ID", "Category", "Sub-Category",
+            "Product Name", "Sales", "Quantity", "Discount", "Profit"]
+_REQUIRED = "[" + ", ".join(f"'{h}'" for h in _HEADERS) + "]"
+_STATUS = f"""status AS (
+  SELECT f.file_name,
+    CASE WHEN h.file_name IS NULL THEN 'NO SHEET'
+         WHEN len(list_filter({_REQUIRED}, lambda x: NOT list_contains(coalesce(t.texts, []), x))) > 0 THEN 'MISSING'
+         ELSE 'OK' END AS Status,
+    CASE WHEN h.file_name IS NULL THEN CAST([] AS VARCHAR[])
+         ELSE list_filter({_REQUIRED}, lambda x: NOT list_contains(coalesce(t.texts, []), x)) END AS Missing,
+    CASE WHEN h.file_name IS NULL THEN CAST([] AS VARCHAR[])
+         ELSE list_filter(coalesce(t.texts, []), lambda x: NOT list_contains({_REQUIRED}, x)) END AS Extra
+  FROM (SELECT DISTINCT file_name FROM sheet_cells) f
+  LEFT JOIN (SELECT DISTINCT file_name FROM sheet_cells WHERE sheet_name = 'Region_Orders') h USING (file_name)
+  LEFT JOIN (SELECT file_name, list(text ORDER BY col_no) AS texts FROM sheet_cells
+             WHERE sheet_name = 'Region_Orders' AND row_no = 1 AND kind = 'text' AND text IS NOT NULL
+             GROUP BY file_name) t USING (file_name))"""
+CONFORM_COLUMNS_SQL = f"WITH {_STATUS} SELECT * FROM status ORDER BY file_name"
+_NUMBER_TEXT = ("regexp_replace(regexp_replace(CAST(CAST(number AS DECIMAL(38,4)) AS VARCHAR), "
+                "'(\\.[0-9]*?)0+$', '\\1'), '\\.$', '')")
+_VALUE = (f"CASE kind WHEN 'text' THEN text "
+          f"WHEN 'date' THEN strftime(DATE '1899-12-30' + CAST(floor(number) AS INTEGER), '%Y-%m-%d') "
+          f"WHEN 'number' THEN {_NUMBER_TEXT} END")
+_COLUMN_OF = dict(zip(_HEADERS, ["RowID", "OrderID", "OrderDate", "ShipDate", "ShipMode", "CustomerID", "CustomerName",
+                                 "Segment", "Country", "City", "State", "PostalCode", "Region", "ProductID", "Category",
+                                 "SubCategory", "ProductName", "Sales", "Quantity", "Discount", "Profit"]))
+WORKBOOK_INGEST_SQL = f"""WITH {_STATUS},
+cells AS (SELECT c.* FROM sheet_cells c JOIN status s USING (file_name) WHERE s.Status = 'OK' AND c.sheet_name = 'Region_Orders'),
+hdr AS (SELECT file_name, text AS header, min(col_no) AS col_no FROM cells
+        WHERE row_no = 1 AND kind = 'text' AND list_contains({_REQUIRED}, text) GROUP BY file_name, text),
+body AS (SELECT c.file_name, c.row_no, h.header, {_VALUE} AS value FROM cells c JOIN hdr h USING (file_name, col_no) WHERE c.row_no > 1)
+SELECT file_name, CAST(row_no AS INTEGER) AS row_no, """ + ", ".join(
+    f"max(CASE WHEN header = '{h}' THEN value END) AS {c}" for h, c in _COLUMN_OF.items()) + """
+FROM body GROUP BY file_name, row_no"""
+
 QUERIES: dict[str, str] = {
     name[:-4].lower(): value for name, value in dict(globals()).items()
     if name.endswith("_SQL") and isinstance(value, str)
