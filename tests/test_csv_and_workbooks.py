@@ -138,3 +138,23 @@ def test_csv_roundtrip_keeps_every_text(spark, small_dir, scratch):
     back = csv_roundtrip(staging, os.path.join(scratch, "csv"))
     want = staging.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in EXTRACT_COLUMNS])
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_csv_files_read_like_their_lines(spark, scratch):
+    from salesmart.sources.csv_lines import read_csv_files
+
+    # Made-up export files: a byte-order mark, CRLF endings, a short line and a final empty line.
+    header = ",".join(SOURCE_HEADERS)
+    row = '7,SO-7,2015-01-02,2015-01-03,Ground,C-7,"Lee, Kim",Household,X,Y,Z,00501,East,P-7,Devices,Cables,"A ""B"" C",1.5,1,0,0.2'
+    files = {"a.csv": "﻿" + header + "\r\n" + row + "\r\n1,2,3\r\n", "b.csv": header + "\n" + row + "\n\n"}
+    folder = os.path.join(scratch, "exports")
+    os.makedirs(folder)
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    got = read_csv_files(spark, folder).collect()
+    assert len(got) == 2
+    by_file = {os.path.basename(r["file_name"]): r for r in got}
+    assert by_file["a.csv"]["Profit"] == "0.2\r" and by_file["b.csv"]["Profit"] == "0.2"
+    assert by_file["a.csv"]["CustomerName"] == "Lee, Kim" and by_file["b.csv"]["ProductName"] == 'A "B" C'
+    assert {r["line_no"] for r in got} == {2}
