@@ -51,13 +51,13 @@ def high_value_customers(wh: Warehouse) -> DataFrame:
     )
 
 
-def _profit_class(p: Column) -> Column:
+def _profit_class(p: Column, low_profit_below: Decimal = LOW_PROFIT_BELOW) -> Column:
     return (F.when(p < F.lit(LOSS_BELOW), "Loss")
-             .when(p < F.lit(LOW_PROFIT_BELOW), "Low Profit")
+             .when(p < F.lit(Decimal(low_profit_below)), "Low Profit")
              .otherwise("High Profit"))
 
 
-def product_profit_ranking(wh: Warehouse, top: int = 3) -> DataFrame:
+def product_profit_ranking(wh: Warehouse, top: int = 3, low_profit_below: Decimal = LOW_PROFIT_BELOW) -> DataFrame:
     """Top product members by profit in each category, ties at the cut kept.
 
     The filter on rank lets Spark keep only the leading ranks of each category in every
@@ -71,7 +71,7 @@ def product_profit_ranking(wh: Warehouse, top: int = 3) -> DataFrame:
     return ranked.select(
         "Category", "SubCategory", "ProductName", "ProductID",
         money("S", "Total_Sales"), money("P", "Total_Profit"),
-        _profit_class(F.col("P")).alias("Profit_Classification"),
+        _profit_class(F.col("P"), low_profit_below).alias("Profit_Classification"),
         F.col("Profit_Rank_In_Category").cast("int"),
     ).orderBy(F.col("Category").asc_nulls_first(), "Profit_Rank_In_Category", "ProductID", "ProductName", "SubCategory")
 
@@ -111,17 +111,20 @@ def products_below_avg_profit(wh: Warehouse) -> DataFrame:
     )
 
 
-def discount_band(d: Column) -> Column:
+def discount_band(d: Column, low_upto: Decimal = LOW_DISCOUNT_UPTO, medium_upto: Decimal = MEDIUM_DISCOUNT_UPTO) -> Column:
     """The band of a discount: none, low (to 20 %), medium (to 40 %) or high."""
+    lo, mid = F.lit(Decimal(low_upto)), F.lit(Decimal(medium_upto))
     return (F.when(d == 0, "No Discount")
-             .when((d > 0) & (d <= F.lit(LOW_DISCOUNT_UPTO)), "Low Discount (0-20%)")
-             .when((d > F.lit(LOW_DISCOUNT_UPTO)) & (d <= F.lit(MEDIUM_DISCOUNT_UPTO)), "Medium Discount (20-40%)")
+             .when((d > 0) & (d <= lo), "Low Discount (0-20%)")
+             .when((d > lo) & (d <= mid), "Medium Discount (20-40%)")
              .otherwise("High Discount (>40%)"))
 
 
-def discount_bands(wh: Warehouse) -> DataFrame:
+def discount_bands(wh: Warehouse, low_upto: Decimal = LOW_DISCOUNT_UPTO,
+                   medium_upto: Decimal = MEDIUM_DISCOUNT_UPTO) -> DataFrame:
     """Lines, sales, profit and mean line profit per discount band."""
-    g = wh.fact.groupBy(discount_band(F.col("Discount")).alias("Discount_Band")).agg(N(), S(), P())
+    band = discount_band(F.col("Discount"), low_upto, medium_upto)
+    g = wh.fact.groupBy(band.alias("Discount_Band")).agg(N(), S(), P())
     return g.select(
         "Discount_Band", F.col("N").cast("bigint").alias("Line_Items"),
         money("S", "Total_Sales"), money("P", "Total_Profit"),
@@ -129,16 +132,17 @@ def discount_bands(wh: Warehouse) -> DataFrame:
     ).orderBy(F.col("Total_Profit").desc(), "Discount_Band")
 
 
-def category_profit_mix(wh: Warehouse) -> DataFrame:
+def category_profit_mix(wh: Warehouse, high_profit_from: Decimal = LINE_HIGH_PROFIT_FROM) -> DataFrame:
     """Per category, lines that lose money, earn under 20 and earn 20 or more."""
     p = F.col("Profit")
+    cut = F.lit(Decimal(high_profit_from))
     def flag(cond: Column) -> Column:
         return F.when(cond, 1).otherwise(0)
 
     measures = {
         "loss": flag(p < 0),
-        "low": flag((p >= 0) & (p < F.lit(LINE_HIGH_PROFIT_FROM))),
-        "high": flag(p >= F.lit(LINE_HIGH_PROFIT_FROM)),
+        "low": flag((p >= 0) & (p < cut)),
+        "high": flag(p >= cut),
         "N": F.lit(1),
     }
     g = per_member(wh.fact, wh.product, measures).groupBy("Category").agg(
