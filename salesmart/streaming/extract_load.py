@@ -115,6 +115,13 @@ class CurrentFactSink:
                 F.sum("S").cast("decimal(38,4)").alias("S"), F.sum("P").cast("decimal(38,4)").alias("P"),
                 F.sum("N").cast("bigint").alias("N"))
             merged.filter(F.col("N") > 0).write.mode("errorifexists").parquet(os.path.join(path, "monthly"))
+            # The months this epoch changed, with their new totals (a month emptied shows N = 0).
+            touched = deltas.select("OrderYear", "MonthNumber").distinct()
+            monthly_now = spark.read.parquet(os.path.join(path, "monthly"))
+            updated = touched.join(monthly_now, ["OrderYear", "MonthNumber"], "left").select(
+                "OrderYear", "MonthNumber", F.coalesce("S", F.lit(0)).cast("decimal(38,4)").alias("S"),
+                F.coalesce("P", F.lit(0)).cast("decimal(38,4)").alias("P"), F.coalesce("N", F.lit(0)).alias("N"))
+            updated.write.mode("errorifexists").parquet(os.path.join(path, "updated_months"))
         spark.range(1).select(F.lit(epoch).cast("long").alias("epoch"), F.lit(path).alias("path")).coalesce(1) \
             .write.mode("append").parquet(os.path.join(self.root, "commits"))
 
@@ -150,6 +157,14 @@ def run_to_end(lines: DataFrame, root: str, checkpoint: str, monthly: bool = Fal
     return sink
 
 
+def updated_months(sink: CurrentFactSink, spark: SparkSession) -> DataFrame:
+    """Months changed by the latest committed epoch, with their totals after it."""
+    p = sink.last_commit(spark)[1]
+    if p is None:
+        return spark.createDataFrame([], MONTHLY_SCHEMA)
+    return spark.read.schema(MONTHLY_SCHEMA).parquet(os.path.join(p, "updated_months"))
+
+
 def streaming_monthly_result(sink: CurrentFactSink, spark: SparkSession) -> DataFrame:
     """Monthly sales and profit over the current versions, shaped as the monthly trend."""
     return monthly_rows(sink.monthly_sums(spark))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.cleanse import clean_rows
 from salesmart.plans import incremental, publish
 from salesmart.sources.deliveries import current_staging
-from salesmart.streaming.extract_load import read_landing, run_to_end, streaming_monthly_result
+from salesmart.streaming.extract_load import read_landing, run_to_end, streaming_monthly_result, updated_months
 from salesmart.plans.reports import monthly_rows
 from tests.helpers import order_line, order_lines_df, same_rows
 
@@ -113,6 +113,8 @@ def test_streaming_current_fact_and_monthly_sales(spark, scratch):
     want = _expected(lines).groupBy(F.year("OrderDate").alias("OrderYear"), F.month("OrderDate").alias("MonthNumber")).agg(
         F.sum("Sales").alias("S"), F.sum("Profit").alias("P"))
     assert same_rows(streaming_monthly_result(sink, spark).collect(), monthly_rows(want).collect())
+    last = {(r["OrderYear"], r["MonthNumber"]): r["N"] for r in updated_months(sink, spark).collect()}
+    assert last == {(2015, 3): 2, (2013, 12): 1}
     quarantined = sink.quarantine(spark).collect()
     assert [(r["RowID"], r["Reasons"]) for r in quarantined] == [("2", "Sales")]
     # A restart over the same checkpoint finds nothing new and changes nothing.
