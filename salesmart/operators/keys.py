@@ -29,9 +29,13 @@ ROWS_PER_RANGE_PARTITION = 2_000_000
 
 
 def range_partitions(spark, rows: int) -> int:
-    """Range partitions for `rows` rows: one per 2M rows, never fewer than the shuffle width."""
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, n, -(-rows // ROWS_PER_RANGE_PARTITION))
+    """Range partitions for `rows` rows: one per 2M rows, and at least one per core.
+
+    Adaptive execution never resizes an explicit range repartition, so the count follows the
+    data rather than the shuffle width.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, cores, -(-rows // ROWS_PER_RANGE_PARTITION))
 
 
 @dataclass
@@ -60,7 +64,7 @@ class Ranked:
 def rank_rows(df: DataFrame, order_cols: list[str], name: str, partitions: int | None = None) -> Ranked:
     """Range-partition `df` on `order_cols`, number rows within partitions and write it."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or spark.sparkContext.defaultParallelism
     ordered = [F.col(c).asc_nulls_first() for c in order_cols]
     ranged = (
         df.repartitionByRange(max(1, n), *ordered)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from salesmart.operators import audit, cleanse
-from salesmart.operators.keys import Ranked
+from salesmart.operators.keys import Ranked, range_partitions
 from salesmart.operators.model import Dimension
 from salesmart.plans.view import register_view
 from salesmart.plans.warehouse import Warehouse, build_warehouse, lay_out_fact
@@ -192,7 +192,7 @@ def fact_layout(wh: Warehouse, path: str, table_name: str | None = None) -> Data
     written table.
     """
     spark = wh.fact.sparkSession
-    laid = lay_out_fact(wh.fact_table())
+    laid = lay_out_fact(wh.fact_table(), range_partitions(spark, wh.sales_keys.rows))
     laid.write.mode("errorifexists").partitionBy("OrderYear").parquet(path)
     name = table_name or f"fact_sales_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{path}'")

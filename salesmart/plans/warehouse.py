@@ -97,7 +97,7 @@ def lay_out_fact(fact: DataFrame, partitions: int | None = None) -> DataFrame:
     The tie-breaker keeps one very busy day from landing in a single task.
     """
     spark = fact.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or spark.sparkContext.defaultParallelism
     order = [F.col("OrderDateKey"), F.col("SalesKey")]
     return (
         fact.withColumn("OrderYear", F.call_function("div", F.col("OrderDateKey"), F.lit(10000)).cast("int"))
