@@ -20,10 +20,10 @@ REPORTS = [
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF"]
 
 
-def plan_of(df) -> str:
+def plan_of(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -44,3 +44,23 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<Sales:decimal(12,4)>" in plan
     plan = plan_of(jobs.category_performance(spark, small_dir))
     assert "ReadSchema: struct<ProductKey:int,Sales:decimal(12,4),Profit:decimal(12,4)>" in plan
+
+
+def test_small_dimensions_join_map_side(spark, small_dir):
+    plan = plan_of(jobs.category_performance(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_large_dimensions_meet_per_member_aggregates(spark, small_dir, monkeypatch):
+    import salesmart.operators.model as model
+
+    monkeypatch.setattr(model, "BROADCAST_MAX_MEMBERS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(jobs.category_performance(spark, small_dir), "simple")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The fact is summed per ProductKey before the join, so the join sees per-member rows.
+    join_at = plan.index("SortMergeJoin")
+    assert "BroadcastHashJoin" not in plan
+    assert "HashAggregate" in plan[join_at:] and "keys=[ProductKey" in plan[join_at:]
