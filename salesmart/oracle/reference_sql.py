@@ -443,6 +443,9 @@ SELECT file_name, CAST(row_no AS INTEGER) AS row_no, """ + ", ".join(
     f"max(CASE WHEN header = '{h}' THEN value END) AS {c}" for h, c in _COLUMN_OF.items()) + """
 FROM body GROUP BY file_name, row_no"""
 
+# A CSV round trip gives back current staging, with empty text read back as null.
+CSV_EXPORT_ROUNDTRIP_SQL = q("SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in _COLUMN_OF.values()) + " FROM staging")
+
 QUERIES: dict[str, str] = {
     name[:-4].lower(): value for name, value in dict(globals()).items()
     if name.endswith("_SQL") and isinstance(value, str)
