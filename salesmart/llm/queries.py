@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import language_model
 from salesmart.llm.near_duplicates import near_duplicates
+from salesmart.llm.repeated_passages import remove_repeated_passages
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +31,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near-duplicates by word pairs, and whether it stays."""
     return near_duplicates(documents(spark, data_dir), shingle_words=2)
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 13 and more words that an earlier document has."""
+    return remove_repeated_passages(documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "factors")
