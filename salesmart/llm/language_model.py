@@ -22,6 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.blocks import text_bytes
 from salesmart.llm.words import hash_words, text_slices
 from salesmart.session import materialize, scratch_path
 
@@ -58,7 +59,7 @@ def train(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Model:
     Each text counts as its words and one end, a null text as the end alone. A table without rows
     gives a model that knows no word.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = text_bytes(docs)
     bits = max(1, math.ceil(math.log2(max(2, size / shard_bytes))))
     folder = scratch_path(docs.sparkSession, "language-model")
     merged = materialize(

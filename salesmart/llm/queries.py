@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import language_model
+from salesmart.llm.fingerprints import edited_by_next, fingerprint, likeness, text_of
+from salesmart.llm.host_rules import host_verdicts
+from salesmart.llm.mixing import mix_sources
 from salesmart.llm.near_duplicates import near_duplicates
+from salesmart.llm.packing import pack
 from salesmart.llm.repeated_passages import remove_repeated_passages
 
 
@@ -37,3 +43,31 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 13 and more words that an earlier document has."""
     return remove_repeated_passages(documents(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "factors")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces in sequences of 4096 tokens, with a checksum of their token ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack(documents(spark, data_dir), tokenizer, end_id=2).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the mix of sources takes."""
+    return mix_sources(documents(spark, data_dir)).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size") + F.col("part")).alias("taken"), "source")
+
+
+def host_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word and line figures of every document, and whether it and its source are good enough."""
+    return host_verdicts(documents(spark, data_dir), host="source").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rate")
+
+
+def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document, of its text with the second half replaced, and how alike they are."""
+    found = edited_by_next(documents(spark, data_dir)).withColumn("edited_print", fingerprint("edited"))
+    return found.select(
+        "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        text_of("text_print").alias("fingerprint"), text_of("edited_print").alias("edited_fingerprint"),
+        likeness("text_print", "edited_print").alias("near_edited"), likeness("text_print", "next_print").alias("near_next"))

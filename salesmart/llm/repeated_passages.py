@@ -21,9 +21,10 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.blocks import block_of, text_bytes
 from salesmart.llm.words import hash_phrases, hash_words
 
 PHRASE_WORDS = 13
@@ -41,8 +42,8 @@ def remove_repeated_passages(docs: DataFrame, phrase_words: int = PHRASE_WORDS,
     as one last document; rows that share a doc_id are not compared with each other.
     """
     key = docs.schema["doc_id"].dataType.simpleString()
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocked = docs.select(block_of(docs, max(1, size // block_bytes)).alias("block"), "doc_id", "text")
+    size = text_bytes(docs)
+    blocked = docs.select(block_of(docs, size // block_bytes).alias("block"), "doc_id", "text")
     bits = max(0, math.ceil(math.log2(max(1, size / MEETING_BYTES))))
     shared = (blocked.groupBy("block")
               .applyInArrow(lambda table: index_block(table, phrase_words, bits), "part int, block int, phrases binary")
@@ -53,18 +54,6 @@ def remove_repeated_passages(docs: DataFrame, phrase_words: int = PHRASE_WORDS,
         "factors array<struct<start:bigint,words:bigint,reference:int>>, text string")
 
 
-def block_of(docs: DataFrame, blocks: int) -> Column:
-    """The number of the id range that a document is in; the ranges have about as many documents each."""
-    shares = [i / blocks for i in range(1, blocks)]
-    bounds = docs.select(F.percentile_approx("doc_id", shares, 100 * blocks)).first()[0] if shares else None
-    if not bounds:
-        return F.lit(0)
-    bounds = sorted(set(bounds))
-    # A binary search, written as nested conditions, would be evaluated for each bound as well.
-    above = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound < F.col("doc_id")))
-    return F.when(F.col("doc_id").isNull(), len(bounds)).otherwise(above)
-
-
 def index_block(table: pa.Table, length: int, bits: int) -> pa.Table:
     """The phrases of one block, without repeats, dealt by their first bits."""
     phrases = np.unique(hash_phrases(*hash_words(table["text"]), length)[0])
