@@ -7,13 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import language_model
+from salesmart.llm import language_model, languages, quality_model
 from salesmart.llm.fingerprints import edited_by_next, fingerprint, likeness, text_of
 from salesmart.llm.host_rules import host_verdicts
 from salesmart.llm.mixing import mix_sources
 from salesmart.llm.near_duplicates import near_duplicates
 from salesmart.llm.packing import pack
 from salesmart.llm.repeated_passages import remove_repeated_passages
+from salesmart.llm.secret_scan import BASE_KINDS, scan_secrets
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +72,27 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         text_of("text_print").alias("fingerprint"), text_of("edited_print").alias("edited_fingerprint"),
         likeness("text_print", "edited_print").alias("near_edited"), likeness("text_print", "next_print").alias("near_next"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from those that aren't held out."""
+    docs = documents(spark, data_dir)
+    model = languages.train(docs.where(~held_out(4)))
+    return languages.predict(docs, model).select("doc_id", held_out(4).alias("held_out"), "lang_pred", "score")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: how many of each kind, and where."""
+    found = scan_secrets(documents(spark, data_dir).select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labels of those that aren't held out."""
+    docs = documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out(4))
+    return quality_model.score(docs.select("doc_id", "text"), quality_model.train(docs, labels)).select(
+        "doc_id", held_out(4).alias("held_out"), "score", "predicted")
