@@ -59,7 +59,8 @@ def train(docs: DataFrame, sample: int = 20_000, vocabulary: int = 50_000) -> La
             parts[gram] += weight
     tables = [counts]
     for size in range(1, LONGEST + 1):
-        tables.append(np.array([v for k, v in parts.items() if len(k) == size]).reshape(-1, len(languages)))
+        rows_of_size = [v for k, v in parts.items() if len(k) == size]
+        tables.append(np.array(rows_of_size).reshape(len(rows_of_size), len(languages)))
     names = [k for size in range(1, LONGEST + 1) for k in parts if len(k) == size]
     return LanguageModel(languages, {r["word"]: i for i, r in enumerate(rows)},
                          {k: len(rows) + i for i, k in enumerate(names)}, np.concatenate([*map(log_shares, tables)]))
