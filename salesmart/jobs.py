@@ -14,7 +14,7 @@ from salesmart.operators import audit, cleanse, profile
 from salesmart.operators.keys import KEY
 from salesmart.operators.model import date_bounds as _date_bounds
 from salesmart.plans import advanced, incremental, insights, publish, reports, view
-from salesmart.plans.warehouse import warehouse_for
+from salesmart.plans.warehouse import staging_for, warehouse_for
 from salesmart.session import scratch_path
 from salesmart.sources import csv_export, csv_lines, workbook
 from salesmart.sources.deliveries import read_order_lines, table_path
@@ -25,8 +25,8 @@ def _wh(spark: SparkSession, data_dir: str):
 
 
 def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current staging as written by the session's warehouse build."""
-    return _wh(spark, data_dir).staging
+    """Current staging, without building the tables behind it."""
+    return staging_for(spark, data_dir)
 
 
 # Staging and cleansing -------------------------------------------------------------

@@ -29,8 +29,11 @@ def _valid(df: DataFrame):
     return cond
 
 
-def clean_rows(staging: DataFrame) -> DataFrame:
-    """Rows whose seven typed columns all parse, typed; PostalCode trimmed; other text unchanged."""
+def clean_rows(staging: DataFrame, *more: str) -> DataFrame:
+    """Rows whose seven typed columns all parse, typed; PostalCode trimmed; other text unchanged.
+
+    `more` names further columns of `staging` to keep.
+    """
     t = _typed(staging)
     typed = {c for c, _ in TYPED_COLUMNS}
     cols = []
@@ -41,7 +44,7 @@ def clean_rows(staging: DataFrame) -> DataFrame:
             cols.append(stripped(c).alias(c))
         else:
             cols.append(F.col(c))
-    return t.filter(_valid(t)).select(*cols)
+    return t.filter(_valid(t)).select(*cols, *more)
 
 
 def rejected_rows(staging: DataFrame) -> DataFrame:

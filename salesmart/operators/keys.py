@@ -21,9 +21,6 @@ from salesmart.session import materialize
 _SHIFT = 33
 _POS = "_pos"
 KEY = "_key"
-# Up to this many partitions the offsets travel as a literal in the plan; beyond it they are
-# joined from a broadcast table, so task closures stay small.
-LITERAL_OFFSETS_MAX = 4096
 # Rows per range partition when the partition count follows the data size.
 ROWS_PER_RANGE_PARTITION = 2_000_000
 
@@ -51,13 +48,10 @@ class Ranked:
         pos = F.col(_POS)
         part = F.shiftright(pos, _SHIFT).cast("int")
         local = pos.bitwiseAND(F.lit((1 << _SHIFT) - 1))
-        if len(self.offsets) <= LITERAL_OFFSETS_MAX:
-            starts = F.array(*[F.lit(o) for o in self.offsets]) if self.offsets else F.array().cast("array<bigint>")
-            return self.table.withColumn(KEY, F.element_at(starts, part + 1) + local + 1)
         spark = self.table.sparkSession
         # One row per partition: its size is bounded by the partition count, not the data.
         starts = spark.createDataFrame(list(enumerate(self.offsets)), "_part int, _start bigint")
-        joined = self.table.withColumn("_part", part).join(F.broadcast(starts), "_part")
+        joined = self.table.withColumn("_part", part).join(starts, "_part")
         return joined.withColumn(KEY, F.col("_start") + local + 1).drop("_part", "_start")
 
 

@@ -17,11 +17,6 @@ from salesmart.schemas import (
     SHIP_MODE_ATTRS,
 )
 
-# Largest dimension, in members, that is shipped to every task for a map-side join (at a few
-# hundred bytes per member, about 100 MB). Dimensions that grow with the data (customers,
-# products) fall back to joining per-member aggregates with a shuffle.
-BROADCAST_MAX_MEMBERS = 500_000
-
 
 @dataclass
 class Dimension:
@@ -33,14 +28,6 @@ class Dimension:
     table: DataFrame
     members: int
 
-    @property
-    def broadcastable(self) -> bool:
-        return self.members <= BROADCAST_MAX_MEMBERS
-
-    def for_join(self) -> DataFrame:
-        """The table, hinted for a broadcast join only when its member count allows it."""
-        return F.broadcast(self.table) if self.broadcastable else self.table
-
 
 def _dimension(clean: DataFrame, name: str, key: str, attrs: list[str], partitions: int | None) -> Dimension:
     members = clean.select(*attrs).distinct()
@@ -49,35 +36,19 @@ def _dimension(clean: DataFrame, name: str, key: str, attrs: list[str], partitio
     return Dimension(name, key, attrs, table, ranked.rows)
 
 
-# Valid rows per range partition of a dimension build. A dimension has at most as many
-# members as there are valid rows, so this bounds the members per partition too.
-ROWS_PER_DIM_PARTITION = 2_000_000
-
-
-def dim_partitions(spark, valid_rows: int) -> int:
-    """Range partitions for a dimension built from `valid_rows` rows: one per 2M, at most the shuffle width."""
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(n, -(-valid_rows // ROWS_PER_DIM_PARTITION)))
-
-
-def _dim_partitions(clean: DataFrame) -> int:
-    n = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(n, 64))
-
-
 def dim_customer(clean: DataFrame, partitions: int | None = None) -> Dimension:
     """One member per distinct (CustomerID, CustomerName, Segment), keyed in that order."""
-    return _dimension(clean, "DimCustomer", "CustomerKey", CUSTOMER_ATTRS, partitions or _dim_partitions(clean))
+    return _dimension(clean, "DimCustomer", "CustomerKey", CUSTOMER_ATTRS, partitions)
 
 
 def dim_product(clean: DataFrame, partitions: int | None = None) -> Dimension:
     """One member per distinct (ProductID, ProductName, Category, SubCategory)."""
-    return _dimension(clean, "DimProduct", "ProductKey", PRODUCT_ATTRS, partitions or _dim_partitions(clean))
+    return _dimension(clean, "DimProduct", "ProductKey", PRODUCT_ATTRS, partitions)
 
 
 def dim_location(clean: DataFrame, partitions: int | None = None) -> Dimension:
     """One member per distinct (Country, City, State, PostalCode, Region)."""
-    return _dimension(clean, "DimLocation", "LocationKey", LOCATION_ATTRS, partitions or _dim_partitions(clean))
+    return _dimension(clean, "DimLocation", "LocationKey", LOCATION_ATTRS, partitions)
 
 
 def dim_ship_mode(clean: DataFrame, partitions: int | None = None) -> Dimension:
@@ -119,7 +90,7 @@ def resolve_keys(rows: DataFrame, dims: list[Dimension]) -> DataFrame:
     """Attach each dimension's key by null-safe equality on all of its natural attributes."""
     out = rows
     for dim in dims:
-        right = dim.for_join()
+        right = dim.table
         cond = None
         for a in dim.attrs:
             term = out[a].eqNullSafe(right[a])

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import mean_rounded, pct, round_div
 from salesmart.functions.shape import stack_rows
-from salesmart.operators.keys import KEY, rank_rows
+from salesmart.operators.keys import rank_rows
 from salesmart.operators.audit import METRICS
 from salesmart.schemas import METRIC, PCT
 
@@ -148,37 +148,29 @@ def _values(clean: DataFrame) -> DataFrame:
 
 
 def exact_quartiles(clean: DataFrame) -> DataFrame:
-    """Linear-interpolation quartiles at position q * (n - 1), found by global ranking."""
+    """Linear-interpolation quartiles at position q * (n - 1), found by running counts.
+
+    Rows are first counted per value, so a value that most rows have is one row of what is ranked.
+    """
     spark = clean.sparkSession
-    ranked = rank_rows(_values(clean), ["Field", "Value"], "measure_ranks")
-    counts = {r["Field"]: int(r["n"]) for r in
-              ranked.table.groupBy("Field").agg(F.count(F.lit(1)).alias("n")).collect()}
-    # Fields sort by name, so a field's first global position follows the fields before it.
-    start, acc = {}, 0
-    for f in sorted(counts):
-        start[f] = acc
-        acc += counts[f]
-    plan = []
-    for f in MEASURES:
-        n = counts.get(f, 0)
-        for q in QUARTILES:
-            if n == 0:
-                plan.append((f, q, None, None, 0.0))
-                continue
-            k = q * (n - 1)
-            lo, hi = int(k), min(int(k) + (0 if k == int(k) else 1), n - 1)
-            plan.append((f, q, start[f] + lo + 1, start[f] + hi + 1, k - int(k)))
-    positions = sorted({p for _, _, a, b, _ in plan for p in (a, b) if p is not None})
-    picked = ranked.keyed().select(F.col(KEY).alias("pos"), "Value").filter(F.col("pos").isin(positions)).collect()
-    value_at = {int(r["pos"]): r["Value"] for r in picked}
-    rows: dict[str, dict[float, float | None]] = {f: {} for f in MEASURES}
-    for f, q, a, b, frac in plan:
-        if a is None:
-            rows[f][q] = None
-            continue
-        va, vb = value_at[a], value_at[b]
-        rows[f][q] = float(va + (vb - va) * Decimal(repr(frac))) if frac else float(va)
-    data = [(f, rows[f][0.25], rows[f][0.5], rows[f][0.75]) for f in MEASURES]
+    counted = _values(clean).where("Value is not null").groupBy("Field", "Value").agg(F.count("*").alias("n"))
+    ranked = rank_rows(counted, ["Field", "Value"], "measure_values").table.withColumn("part", F.shiftright("_pos", 33))
+    # Rows per range and field: what comes before each range. One number each reaches the driver.
+    sums = ranked.groupBy("Field", "part").agg(F.sum("n").alias("n")).orderBy("part").collect()
+    before, totals = [], dict.fromkeys(MEASURES, 0)
+    for r in sums:
+        before.append((r["Field"], r["part"], totals[r["Field"]]))
+        totals[r["Field"]] += r["n"]
+    starts = spark.createDataFrame(before, "Field string, part bigint, before bigint")
+    wanted = [(m, q, int(q * (totals[m] - 1)), q * (totals[m] - 1) % 1) for m in MEASURES for q in QUARTILES if totals[m]]
+    places = spark.createDataFrame(wanted, "Field string, q double, place bigint, share double")
+    here = Window.partitionBy("Field", "part").orderBy("_pos")
+    ends = ranked.join(starts, ["Field", "part"]).withColumn("end", F.col("before") + F.sum("n").over(here))
+    at = lambda place: F.max(F.when((place >= F.col("end") - F.col("n")) & (place < F.col("end")), F.col("Value")))
+    low, high = at(F.col("place")), at(F.col("place") + (F.col("share") > 0).cast("int"))
+    found = ends.join(F.broadcast(places), "Field").groupBy("Field", "q", "share").agg(low.alias("low"), high.alias("high")).collect()
+    values = {(r["Field"], r["q"]): float(r["low"] + (r["high"] - r["low"]) * Decimal(repr(r["share"]))) for r in found}
+    data = [(m, *(values.get((m, q)) for q in QUARTILES)) for m in MEASURES]
     return spark.createDataFrame(data, "Field string, P25 double, Median double, P75 double")
 
 

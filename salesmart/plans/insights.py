@@ -11,12 +11,10 @@ from salesmart.plans.star import P, Q, S, money, per_member
 from salesmart.plans.warehouse import Warehouse
 
 
-def _distinct_attr(wh: Warehouse, dim, attr: str, alias: str, approx_rsd: float | None = None) -> DataFrame:
+def _distinct_attr(wh: Warehouse, dim, attr: str, alias: str) -> DataFrame:
     """Distinct values of a member attribute over the fact, counted from distinct keys first."""
-    keys = wh.fact.select(dim.key).distinct().join(dim.for_join(), dim.key, "inner")
-    if approx_rsd is None:
-        return keys.agg(F.count_distinct(attr).cast("bigint").alias(alias))
-    return keys.agg(F.approx_count_distinct(attr, approx_rsd).cast("bigint").alias(alias))
+    keys = wh.fact.select(dim.key).distinct().join(dim.table, dim.key, "inner")
+    return keys.agg(F.count_distinct(attr).cast("bigint").alias(alias))
 
 
 def kpi_dashboard(wh: Warehouse) -> DataFrame:
@@ -119,36 +117,18 @@ def loss_exposure(wh: Warehouse) -> DataFrame:
     return level("Product", products).unionByName(level("SubCategory", subcats)).unionByName(level("State", states))
 
 
-# Estimates below this many distinct values are replaced by an exact count.
-EXACT_BELOW = 1000
+def approx_kpi_counts(wh: Warehouse, log_nominal_entries: int = 14) -> DataFrame:
+    """Theta-sketch estimates of distinct orders, customers and products, plus exact sales.
 
-
-def approx_kpi_counts(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimates of distinct orders, customers and products, plus exact sales.
-
-    At rsd 0.01 the standard error is 1 %, so the 5 % bound is five standard errors. Small
-    cardinalities, where an estimate is cheap to replace, are counted exactly instead.
+    A sketch keeps up to 2^14 hashes. Fewer distinct values are counted exactly; beyond that the
+    standard error is below 1 %. Members are sketched once per key, not once per line.
     """
-    base = wh.fact.agg(F.approx_count_distinct("OrderID", rsd).cast("bigint").alias("Approx_Orders"),
-                       F.sum("Sales").cast("decimal(22,4)").alias("Total_Sales"))
-    customers = _distinct_attr(wh, wh.customer, "CustomerID", "Approx_Customers", rsd)
-    products = _distinct_attr(wh, wh.product, "ProductID", "Approx_Products", rsd)
-    row = base.crossJoin(customers).crossJoin(products).first()
-    out = {
-        "Approx_Orders": row["Approx_Orders"],
-        "Approx_Customers": row["Approx_Customers"],
-        "Approx_Products": row["Approx_Products"],
-    }
-    exact = {
-        "Approx_Orders": lambda: wh.fact.agg(F.count_distinct("OrderID")).first()[0],
-        "Approx_Customers": lambda: _distinct_attr(wh, wh.customer, "CustomerID", "c").first()[0],
-        "Approx_Products": lambda: _distinct_attr(wh, wh.product, "ProductID", "c").first()[0],
-    }
-    for name, est in out.items():
-        if est is not None and est < EXACT_BELOW:
-            out[name] = int(exact[name]())
-    spark = wh.fact.sparkSession
-    return spark.createDataFrame(
-        [(out["Approx_Orders"], out["Approx_Customers"], out["Approx_Products"], row["Total_Sales"])],
-        "Approx_Orders bigint, Approx_Customers bigint, Approx_Products bigint, Total_Sales decimal(22,4)")
-
+    def count(rows: DataFrame, column: str, alias: str) -> DataFrame:
+        sketch = F.theta_sketch_agg(column, log_nominal_entries)
+        return rows.agg(F.theta_sketch_estimate(sketch).cast("bigint").alias(alias))
+
+    members = lambda dim: wh.fact.select(dim.key).distinct().join(dim.table, dim.key, "inner")
+    return (count(wh.fact, "OrderID", "Approx_Orders")
+            .crossJoin(count(members(wh.customer), "CustomerID", "Approx_Customers"))
+            .crossJoin(count(members(wh.product), "ProductID", "Approx_Products"))
+            .crossJoin(wh.fact.agg(F.sum("Sales").cast("decimal(22,4)").alias("Total_Sales"))))

@@ -22,7 +22,7 @@ from salesmart.operators import audit, cleanse
 from salesmart.operators.keys import Ranked, range_partitions
 from salesmart.operators.model import Dimension
 from salesmart.plans.view import register_view
-from salesmart.plans.warehouse import Warehouse, build_warehouse, lay_out_fact
+from salesmart.plans.warehouse import Warehouse, build_from_staging, build_warehouse, lay_out_fact
 from salesmart.schemas import (
     CURRENT_STAGING,
     CUSTOMER_ATTRS,
@@ -69,7 +69,7 @@ def publish_version(wh: Warehouse, root: str) -> str:
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     base = os.path.join(root, "versions", version)
     for name, table in wh.tables().items():
-        w = table if name != "FactSales" else wh.fact.select(*FACT_COLUMNS, "OrderYear")
+        w = table if name != "FactSales" else lay_out_fact(table, range_partitions(spark, wh.sales_keys.rows))
         writer = w.write.mode("errorifexists")
         if name == "FactSales":
             writer = writer.partitionBy("OrderYear")
@@ -149,7 +149,7 @@ def full_refresh_load(order_lines: DataFrame, root: str) -> DataFrame:
     log.info("staged %d rows, %d unparseable (%s)", gate["TotalStaged"], gate["BadRows"], gate["Status"])
     rejected = cleanse.rejected_rows(staging)
     rejected.write.mode("errorifexists").parquet(os.path.join(root, "quarantine", os.path.basename(staged_path)))
-    wh = build_warehouse(staging)
+    wh = build_from_staging(staging)
     cleanse.log_rule_warnings(wh.clean)
     tables = wh.tables()
     checks = audit.constraint_checks(tables)
@@ -172,9 +172,7 @@ def full_refresh_load(order_lines: DataFrame, root: str) -> DataFrame:
                     ", ".join(f"{r['TableName']} {r['ConstraintName']}={r['Violations']}" for r in failing))
         offenders_path = os.path.join(root, "offenders", os.path.basename(staged_path))
         audit.constraint_offenders(tables).write.mode("errorifexists").parquet(offenders_path)
-        for r in spark.read.parquet(offenders_path).limit(20).collect():
-            log.warning("%s key (%s) = %s occurs %d times", r["TableName"], r["NaturalKey"], r["KeyValue"], r["Rows"])
-        log.warning("all offending keys are in %s", offenders_path)
+        log.warning("%d offending keys are in %s", spark.read.parquet(offenders_path).count(), offenders_path)
     rows = []
     sizes = {"DimCustomer": wh.customer.members, "DimProduct": wh.product.members,
              "DimLocation": wh.location.members, "DimShipMode": wh.ship_mode.members,

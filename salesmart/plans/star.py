@@ -46,16 +46,11 @@ def per_member(fact: DataFrame, dim: Dimension, measures: dict[str, Column],
     """Fact measures next to their member's attributes, ready to be summed per attribute group.
 
     `measures` maps names to row-level numbers; the result holds, per name, values whose sum
-    over any grouping of members equals the sum of the expression over the fact rows. When the
-    dimension is small enough to broadcast, fact rows are joined map-side and the caller's
-    aggregation does the partial combining (one small shuffle). Otherwise the fact is first
-    summed per member key (map-side partial aggregation), so only one row per key and task is
-    shuffled and the join sees per-member rows, never fact rows.
+    over any grouping of members equals the sum of the expression over the fact rows. The fact is
+    first summed per member key (map-side partial aggregation), so one row per key and task is
+    shuffled and the join sees per-member rows, never fact rows. Spark picks the join by size.
     """
     keys = [dim.key, *(extra_keys or [])]
-    if dim.broadcastable:
-        rows = fact.select(*keys, *[e.alias(n) for n, e in measures.items()])
-        return rows.join(F.broadcast(dim.table), dim.key, "inner")
     keyed = fact.groupBy(*keys).agg(*[F.sum(e).alias(n) for n, e in measures.items()])
     return keyed.join(dim.table, dim.key, "inner")
 

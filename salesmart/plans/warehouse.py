@@ -15,7 +15,6 @@ reports filtered on a year read only that year's files and date-range scans skip
 from __future__ import annotations
 
 import logging
-import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -32,7 +31,6 @@ from salesmart.operators.model import (
     dim_customer,
     dim_date,
     dim_location,
-    dim_partitions,
     dim_product,
     dim_ship_mode,
     resolve_keys,
@@ -98,7 +96,8 @@ def lay_out_fact(fact: DataFrame, partitions: int | None = None) -> DataFrame:
     """
     spark = fact.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
-    order = [F.col("OrderDateKey"), F.col("SalesKey")]
+    # The year comes first because a partitioned write sorts by it and keeps the order below it only then.
+    order = [F.col("OrderYear"), F.col("OrderDateKey"), F.col("SalesKey")]
     return (
         fact.withColumn("OrderYear", F.call_function("div", F.col("OrderDateKey"), F.lit(10000)).cast("int"))
         .repartitionByRange(max(1, n), *order)
@@ -108,13 +107,17 @@ def lay_out_fact(fact: DataFrame, partitions: int | None = None) -> DataFrame:
 
 def build_warehouse(order_lines: DataFrame) -> Warehouse:
     """Run the transform of the load over landed deliveries and return the built tables."""
-    staging = materialize(current_staging(order_lines), "current_staging")
+    return build_from_staging(materialize(current_staging(order_lines), "current_staging"))
+
+
+def build_from_staging(staging: DataFrame) -> Warehouse:
+    """Build the tables from a written staging table with one row per RowID."""
     spark = staging.sparkSession
     clean = clean_rows(staging)
     ranked = rank_rows(clean, ["RowID"], "clean_rows", range_partitions(spark, staging.count()))
     clean_t = ranked.table.select(*CLEAN_COLUMNS)
     # The four dimensions are independent jobs over the clean table; submit them together.
-    parts = dim_partitions(clean_t.sparkSession, ranked.rows)
+    parts = range_partitions(spark, ranked.rows)
     with ThreadPoolExecutor(max_workers=4) as pool:
         futures = [pool.submit(f, clean_t, parts) for f in (dim_customer, dim_product, dim_location, dim_ship_mode)]
         customer, product, location, ship_mode = [f.result() for f in futures]
@@ -125,16 +128,30 @@ def build_warehouse(order_lines: DataFrame) -> Warehouse:
     return Warehouse(staging, clean_t, ranked, customer, product, location, ship_mode, calendar, fact)
 
 
-_cache: dict[tuple[int, str], Warehouse] = {}
-_lock = threading.Lock()
+_staging: dict[tuple, DataFrame] = {}
+_warehouses: dict[tuple, Warehouse] = {}
+_lock = threading.RLock()
+
+
+def _delivered(lines: DataFrame, data_dir: str) -> tuple:
+    """What a build is kept under: the session, the folder, and the files delivered so far."""
+    return id(lines.sparkSession.sparkContext._jsc), data_dir, tuple(sorted(lines.inputFiles()))
+
+
+def staging_for(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current staging of `data_dir`'s deliveries, written once until files are added."""
+    lines = read_order_lines(spark, data_dir)
+    key = _delivered(lines, data_dir)
+    with _lock:
+        if key not in _staging:
+            _staging[key] = materialize(current_staging(lines), "current_staging")
+        return _staging[key]
 
 
 def warehouse_for(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse built from `data_dir`'s deliveries, built once per session."""
-    key = (id(spark.sparkContext._jsc), os.path.abspath(data_dir))
+    """The warehouse of `data_dir`'s deliveries, built once until files are added."""
+    key = _delivered(read_order_lines(spark, data_dir), data_dir)
     with _lock:
-        wh = _cache.get(key)
-        if wh is None:
-            wh = build_warehouse(read_order_lines(spark, data_dir))
-            _cache[key] = wh
-        return wh
+        if key not in _warehouses:
+            _warehouses[key] = build_from_staging(staging_for(spark, data_dir))
+        return _warehouses[key]

@@ -32,6 +32,8 @@ def build_session(app: str = "salesmart", master: str | None = None) -> SparkSes
     spark = (
         b.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Dimensions up to this size are sent to every task; larger ones meet the fact by shuffle.
+        .config("spark.sql.autoBroadcastJoinThreshold", "64m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.streaming.stateStore.providerClass",

@@ -60,8 +60,11 @@ def require_conforming(status: DataFrame) -> None:
 
 
 def _number_text(x: Column) -> Column:
-    """Decimal text of a number rounded to 4 places: no exponent, trailing zeros or point."""
-    s = x.cast("decimal(38,4)").cast("string")
+    """Decimal text of a number rounded to 4 places: no exponent, trailing zeros or point.
+
+    A number too large for that keeps its exponent, so that type validation rejects it by name.
+    """
+    s = F.coalesce(x.try_cast("decimal(38,4)").cast("string"), x.cast("string"))
     s = F.regexp_replace(s, r"(\.[0-9]*?)0+$", "$1")
     s = F.regexp_replace(s, r"\.$", "")
     return F.when(s == "-0", "0").otherwise(s)
@@ -78,11 +81,11 @@ def cell_text(kind: Column, text: Column, number: Column) -> Column:
 def workbook_ingest(cells: DataFrame, status: DataFrame | None = None, sheet: str = ORDER_SHEET) -> DataFrame:
     """Staging rows of every conforming workbook's order sheet, columns found by header name."""
     status = status if status is not None else conform_columns(cells, sheet)
-    for r in status.filter(F.col("Status") != "OK").collect():
+    for r in status.filter(F.col("Status") != "OK").toLocalIterator():
         log.error("workbook %s not ingested (%s)%s", r["file_name"], r["Status"],
                   f": missing {', '.join(r['Missing'])}" if r["Missing"] else "")
     ok = status.filter(F.col("Status") == "OK").select("file_name")
-    sheet_cells = cells.filter(F.col("sheet_name") == sheet).join(F.broadcast(ok), "file_name", "left_semi")
+    sheet_cells = cells.filter(F.col("sheet_name") == sheet).join(ok, "file_name", "left_semi")
     header = (sheet_cells.filter((F.col("row_no") == 1) & (F.col("kind") == "text")
                                  & F.col("text").isin(SOURCE_HEADERS))
               .groupBy("file_name", "text").agg(F.min("col_no").alias("col_no"))

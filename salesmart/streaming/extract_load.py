@@ -24,6 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from salesmart.functions.calendar import date_key, key_month
@@ -34,6 +35,7 @@ from salesmart.sources.deliveries import current_staging
 
 log = logging.getLogger(__name__)
 
+STAGED_ID = "StagedRowID"
 MONTHLY_SCHEMA = "OrderYear int, MonthNumber int, S decimal(38,4), P decimal(38,4), N bigint"
 
 
@@ -73,7 +75,7 @@ class CurrentFactSink:
         p = path or self.last_commit(spark)[1]
         if p is None:
             return spark.createDataFrame([], CLEAN)
-        return spark.read.parquet(os.path.join(p, "current"))
+        return spark.read.parquet(os.path.join(p, "current")).select(CLEAN.fieldNames())
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """Invalid versions with their reasons, from committed epochs only."""
@@ -93,6 +95,7 @@ class CurrentFactSink:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
+        stored = StructType([*CLEAN, StructField(STAGED_ID, StringType())])
         last_epoch, last_path = self.last_commit(spark)
         if last_epoch is not None and epoch <= last_epoch:
             log.info("epoch %d already applied", epoch)
@@ -101,15 +104,17 @@ class CurrentFactSink:
         # The batch feeds several writes: write it once so the stateful step runs once per epoch.
         batch.write.mode("errorifexists").parquet(os.path.join(path, "batch"))
         batch = spark.read.parquet(os.path.join(path, "batch"))
-        changed = batch.select("RowID").distinct()
-        before = self.current(spark, last_path)
-        fresh = clean_rows(batch)
-        after = before.join(changed, "RowID", "left_anti").unionByName(fresh)
+        # Versions replace each other by the RowID as delivered: it may be no number, or differ in spaces only.
+        batch = batch.withColumn(STAGED_ID, F.col("RowID"))
+        changed = batch.select(STAGED_ID).distinct()
+        before = spark.read.schema(stored).parquet(os.path.join(last_path, "current")) if last_path else spark.createDataFrame([], stored)
+        fresh = clean_rows(batch, STAGED_ID)
+        after = before.join(changed, STAGED_ID, "left_anti").unionByName(fresh)
         after.write.mode("errorifexists").parquet(os.path.join(path, "current"))
         rejected_rows(batch).withColumn("epoch", F.lit(epoch)).write.mode("errorifexists").parquet(
             os.path.join(path, "quarantine"))
         if self.monthly:
-            old = before.join(changed, "RowID", "left_semi")
+            old = before.join(changed, STAGED_ID, "left_semi")
             deltas = _contributions(fresh, 1).unionByName(_contributions(old, -1))
             merged = self.monthly_sums(spark, last_path).unionByName(deltas).groupBy("OrderYear", "MonthNumber").agg(
                 F.sum("S").cast("decimal(38,4)").alias("S"), F.sum("P").cast("decimal(38,4)").alias("P"),

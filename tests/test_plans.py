@@ -51,10 +51,7 @@ def test_small_dimensions_join_map_side(spark, small_dir):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-def test_large_dimensions_meet_per_member_aggregates(spark, small_dir, monkeypatch):
-    import salesmart.operators.model as model
-
-    monkeypatch.setattr(model, "BROADCAST_MAX_MEMBERS", 0)
+def test_large_dimensions_meet_per_member_aggregates(spark, small_dir):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = plan_of(jobs.category_performance(spark, small_dir), "simple")
