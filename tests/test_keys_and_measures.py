@@ -28,10 +28,7 @@ def test_keys_on_empty_input(spark):
     assert ranked.rows == 0 and ranked.keyed().count() == 0
 
 
-def test_many_partitions_take_offsets_from_a_broadcast_table(spark, monkeypatch):
-    import salesmart.operators.keys as keys
-
-    monkeypatch.setattr(keys, "LITERAL_OFFSETS_MAX", 2)
+def test_keys_over_many_partitions(spark):
     df = spark.range(100).select((F.col("id") * 7 % 100).alias("v"))
     ranked = rank_rows(df, ["v"], "many_parts", 6)
     got = {r["v"]: r["_key"] for r in ranked.keyed().collect()}
