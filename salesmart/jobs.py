@@ -16,7 +16,7 @@ from salesmart.operators.model import date_bounds as _date_bounds
 from salesmart.plans import advanced, incremental, insights, publish, reports, view
 from salesmart.plans.warehouse import staging_for, warehouse_for
 from salesmart.session import scratch_path
-from salesmart.sources import csv_export, csv_lines, workbook
+from salesmart.sources import csv_export, csv_lines, workbook, xlsx
 from salesmart.sources.deliveries import read_order_lines, table_path
 
 
@@ -307,3 +307,8 @@ def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.apply_deliveries(lines, root, batches=4, max_batches=2)
     state = incremental.apply_deliveries(lines, root, batches=4)
     return incremental.incremental_result(spark, state)
+
+
+def xlsx_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of all delivered workbook files that can be opened."""
+    return xlsx.cells_of_files(spark.read.parquet(table_path(data_dir, "workbook_files")))

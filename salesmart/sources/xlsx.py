@@ -132,3 +132,19 @@ def read_workbook_cells(spark: SparkSession, path: str, strip_prefix: str = "")
     # A task reads at most spark.sql.files.maxPartitionBytes of files, which bounds its memory.
     return files.mapInPandas(lambda it: _decode_batches(it, strip_prefix), CELLS_SCHEMA).withColumn(
         "row_no", F.col("row_no").cast("int"))
+
+
+def cells_of_files(files: DataFrame) -> DataFrame:
+    """Cells of the workbooks in `files` (file_name, content), one workbook after the other.
+
+    A file that cannot be opened, such as one cut short in transfer, gives no cells and a warning.
+    """
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, content in zip(batch["file_name"], batch["content"]):
+                try:
+                    yield from _decode_batches([pd.DataFrame({"path": [name], "content": [content]})], "")
+                except WorkbookFileError as error:
+                    print(f"workbook skipped: {error}", file=sys.stderr)
+
+    return files.select("file_name", "content").mapInPandas(decode, CELLS_SCHEMA)

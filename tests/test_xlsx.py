@@ -8,7 +8,7 @@ import zipfile
 
 import pytest
 
-from salesmart.sources.xlsx import WorkbookFileError, decode_workbook, read_workbook_cells
+from salesmart.sources.xlsx import WorkbookFileError, cells_of_files, decode_workbook, read_workbook_cells
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -69,3 +69,10 @@ def test_read_workbook_cells_on_spark(spark, scratch):
     df = read_workbook_cells(spark, os.path.join(scratch, "in"))
     assert df.count() == 21
     assert df.filter("kind = 'date'").count() == 3
+
+
+def test_workbooks_that_cannot_be_opened_give_no_cells(spark, small_dir):
+    files = spark.read.parquet(f"{small_dir}/workbook_files.parquet")
+    names = lambda rows: {r["file_name"] for r in rows.select("file_name").distinct().collect()}
+    readable = {r["file_name"] for r in files.collect() if zipfile.is_zipfile(io.BytesIO(r["content"]))}
+    assert names(cells_of_files(files)) == readable != names(files)
