@@ -9,6 +9,7 @@ of its emptiest windows are cut to fill up the others, so that a task pads one s
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,8 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = 4096)
     than a sequence are cut into full sequences and a rest. `ids` are little-endian unsigned 32-bit
     numbers. Pieces of one sequence follow each other without gaps from offset 0. `tokenizer_file` is
     read where this function is called; its tokenizer must treat white space as a word's end, because
-    texts are encoded word by word.
+    texts are encoded word by word. If its vocabulary marks word ends, it must also take the punctuation
+    after a word's letters as tokens of their own.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         spark = docs.sparkSession
@@ -41,16 +43,64 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = 4096)
         f"doc_id {key}, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary")
 
 
+class WordEncoder:
+    """Encodes many words at once.
+
+    A tokenizer spends most of its time on starting a text, so words of letters are encoded together, a
+    thousand in one text. They are told apart by the tokens that end a word, which the vocabulary marks. All
+    other words are encoded one by one, as all are for a tokenizer without such marks.
+    """
+
+    TOGETHER = 1000
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        words = tokenizer.get_vocab()
+        self.ends = np.zeros(max(words.values()) + 1, bool)
+        self.marked = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if self.marked:
+            self.ends[[i for word, i in words.items() if word.endswith(self.marked)]] = True
+
+    def encode(self, words: list[str]) -> dict[str, bytes]:
+        """The token ids of each of the words, none of which has white space."""
+        if not self.marked:
+            return self.one_by_one(words)
+        # Punctuation after letters is a token of its own and needs no encoding for every word before it.
+        stems = [word.rstrip(string.punctuation) for word in words]
+        letters = {stem for stem in stems if stem.isalpha()}
+        tails = {word[len(stem):] if stem in letters else word for word, stem in zip(words, stems)}
+        known, tail = self.together(list(letters)), self.one_by_one(list(tails))
+        return {word: known[stem] + tail[word[len(stem):]] if stem in letters else tail[word] for word, stem in zip(words, stems)}
+
+    def one_by_one(self, words: list[str]) -> dict[str, bytes]:
+        codes = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return {word: np.array(code.ids, "<u4").tobytes() for word, code in zip(words, codes)}
+
+    def together(self, words: list[str]) -> dict[str, bytes]:
+        groups = [words[i:i + self.TOGETHER] for i in range(0, len(words), self.TOGETHER)]
+        codes = self.tokenizer.encode_batch_fast([" ".join(group) for group in groups], add_special_tokens=False)
+        known = {}
+        for group, code in zip(groups, codes):
+            ids = np.array(code.ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            if len(ends) == len(group):
+                ids = ids.tobytes()
+                known.update((word, ids[start:end]) for word, start, end in zip(group, [0, *ends], ends))
+            else:  # some letter became several words, as a dotted capital I does in lower case
+                known.update(self.one_by_one(group))
+        return known
+
+
 def encoded(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator[tuple[object, bytes]]:
     """Each document's id and token ids. A word is encoded once, as long as it is remembered."""
     known: dict[bytes, bytes] = {}
+    encoder = WordEncoder(tokenizer)
     for part in text_slices(batches, 4 << 20):
         texts = [(text or "").encode().split() for text in part.column("text").to_pylist()]
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        new = list(set().union(*texts) - known.keys())
-        codes = tokenizer.encode_batch([word.decode() for word in new], add_special_tokens=False)
-        known.update((word, np.array(code.ids, "<u4").tobytes()) for word, code in zip(new, codes))
+        new = [word.decode() for word in set().union(*texts) - known.keys()]
+        known.update((word.encode(), ids) for word, ids in encoder.encode(new).items())
         for doc_id, words in zip(part.column("doc_id").to_pylist(), texts):
             yield doc_id, b"".join([known[word] for word in words])
 

@@ -18,7 +18,7 @@ from salesmart.llm.fingerprints import combined, edited_by_next, fingerprint, li
 from salesmart.llm.host_rules import host_verdicts
 from salesmart.llm.mixing import mix_sources, mixed
 from salesmart.llm.near_duplicates import near_duplicates
-from salesmart.llm.packing import pack
+from salesmart.llm.packing import WordEncoder, pack
 from salesmart.llm.repeated_passages import remove_repeated_passages
 from salesmart.llm.secret_scan import guesses, scan_secrets
 
@@ -225,3 +225,15 @@ def test_empty_tables(docs):
     assert languages.predict(docs, languages.train(none)).where("lang_pred = 'und'").count() == docs.count()
     assert quality_model.score(docs, quality_model.train(docs, docs.select("doc_id", F.lit(1).alias("quality")).where("false"))).count() == docs.count()
     assert language_model.score(docs, language_model.train(none)).where("n_known = 0").count() == docs.count()
+
+
+@pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_encoded_together_equal_words_encoded_alone(file):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file))
+    words = ["plain", "Plain", "end.", "end...", "don't", "x's", "(a)", "a).", "a\u00bb.", "***", "\u0130stanbul", "e\u0301.", "e\u0301",
+             "a1", "12.5", "\u4e2d\u6587", "<|endoftext|>", "ab<|endoftext|>", "\u00a0", "a\u00a0b", "\0", "\u1e9e!", "\u2168."]
+    words += [w + end for w in text(9, 3000).split() for end in ("", ",")]
+    found = WordEncoder(tokenizer).encode(list(set(words)))
+    for word in words:
+        ids = tokenizer.encode(word, add_special_tokens=False).ids
+        assert found[word] == b"".join(i.to_bytes(4, "little") for i in ids), word
