@@ -15,9 +15,9 @@ from salesmart.operators.keys import KEY
 from salesmart.operators.model import date_bounds as _date_bounds
 from salesmart.plans import advanced, incremental, insights, publish, reports, view
 from salesmart.plans.warehouse import staging_for, warehouse_for
-from salesmart.session import scratch_path
+from salesmart.session import materialize, scratch_path
 from salesmart.sources import csv_export, csv_lines, workbook, xlsx
-from salesmart.sources.deliveries import read_order_lines, table_path
+from salesmart.sources.deliveries import read_order_lines, staging_of_files, table_path
 
 
 def _wh(spark: SparkSession, data_dir: str):
@@ -286,6 +286,17 @@ def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.full_refresh_load(read_order_lines(spark, data_dir), scratch_path(spark, "warehouse"))
 
 
+def csv_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All exported CSV files loaded and published as one version if the audits pass; rows and violations per table."""
+    return publish.load_staging(staging_of_files(csv_staging_load(spark, data_dir)), scratch_path(spark, "warehouse"))
+
+
+def workbook_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All delivered workbook files loaded and published as one version if the audits pass; rows and violations per table."""
+    cells = materialize(xlsx_file_ingest(spark, data_dir), "workbook_cells")
+    return publish.load_staging(staging_of_files(workbook.workbook_ingest(cells)), scratch_path(spark, "warehouse"), append=True)
+
+
 def fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact stored by order year, sorted by order date, with statistics; rows per year."""
     return publish.fact_layout(_wh(spark, data_dir), scratch_path(spark, "fact_layout"))

@@ -94,24 +94,35 @@ def _published_warehouse(spark: SparkSession, root: str) -> Warehouse:
 
 
 def register_catalog(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """Point the dw.<Table> catalog tables at the current version and register the reporting view."""
+    """Show the current version under the names dw.<Table> and register the reporting view.
+
+    Each version has catalog tables of its own, and dw.<Table> is a view of the current one's. A reader of
+    one table sees one version; for several tables of the same version use `read_published`.
+    """
     version = current_version(spark, root)
+    spark.sql("CREATE DATABASE IF NOT EXISTS dw")
     out = []
     for name in TABLE_ORDER:
         location = os.path.join(root, "versions", version, name)
-        if spark.catalog.tableExists(f"dw.{name}"):
-            spark.sql(f"ALTER TABLE dw.{name} SET LOCATION '{location}'")
-        else:
+        stored = f"dw.`{name}_{version.replace('-', '_')}`"
+        if not spark.catalog.tableExists(stored):
             parts = " PARTITIONED BY (OrderYear)" if name == "FactSales" else ""
-            spark.sql(f"CREATE TABLE dw.{name} ({WAREHOUSE_SCHEMAS[name]}) USING parquet{parts} LOCATION '{location}'")
-        if name == "FactSales":
-            spark.sql(f"ALTER TABLE dw.{name} RECOVER PARTITIONS")
-        spark.catalog.refreshTable(f"dw.{name}")
+            spark.sql(f"CREATE TABLE {stored} ({WAREHOUSE_SCHEMAS[name]}) USING parquet{parts} LOCATION '{location}'")
+            if parts:
+                spark.sql(f"ALTER TABLE {stored} RECOVER PARTITIONS")
+        spark.sql(f"CREATE OR REPLACE VIEW dw.{name} AS SELECT * FROM {stored}")
         out.append((f"dw.{name}", location))
     register_view(_published_warehouse(spark, root))
     return out
 
 
+def staging_table(spark: SparkSession, location: str) -> None:
+    """Create the catalog table stg.staging at `location` unless it exists."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS stg")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CURRENT_STAGING.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS stg.staging ({columns}) USING parquet LOCATION '{location}'")
+
+
 def warehouse_bootstrap(spark: SparkSession, root: str) -> DataFrame:
     """Create the staging and warehouse namespaces and tables; safe to run again.
 
@@ -119,14 +130,10 @@ def warehouse_bootstrap(spark: SparkSession, root: str) -> DataFrame:
     gets an empty version, so every report works before the first load.
     Returns (TableName, Location).
     """
-    spark.sql("CREATE DATABASE IF NOT EXISTS stg")
-    spark.sql("CREATE DATABASE IF NOT EXISTS dw")
     if current_version(spark, root) is None:
         publish_version(build_warehouse(spark.createDataFrame([], CURRENT_STAGING)), root)
     staging_location = os.path.join(root, "staging", "bootstrap")
-    if not spark.catalog.tableExists("stg.staging"):
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CURRENT_STAGING.fields)
-        spark.sql(f"CREATE TABLE stg.staging ({columns}) USING parquet LOCATION '{staging_location}'")
+    staging_table(spark, staging_location)
     rows = [("stg.staging", staging_location)] + register_catalog(spark, root)
     return spark.createDataFrame(rows, "TableName string, Location string")
 
@@ -136,19 +143,40 @@ def _violations(df: DataFrame) -> int:
 
 
 def full_refresh_load(order_lines: DataFrame, root: str) -> DataFrame:
-    """Run the whole load and publish it as one version when the audits find no violation.
+    """Load the newest version of every delivered row; see `load_staging`.
 
     Returns (TableName, Rows, Published) for the six tables.
     """
-    spark = order_lines.sparkSession
-    staging = current_staging(order_lines)
+    return load_staging(current_staging(order_lines), root).select("TableName", "Rows", "Published")
+
+
+def load_staging(rows: DataFrame, root: str, append: bool = False) -> DataFrame:
+    """Build the warehouse from staging rows and publish it as one version if the audits find no violation.
+
+    The rows replace what the table stg.staging holds, or with `append` are added to it. Every valid row
+    becomes a fact row. A RowID that is staged twice therefore blocks the publish, and the previous version
+    stays current. Rejected rows are written to the root's quarantine folder with their reasons. Without
+    any rows the load stops with an error before it writes a warehouse table.
+
+    Returns (TableName, Rows, Violations, Published) for the six tables.
+    """
+    spark = rows.sparkSession
     staged_path = os.path.join(root, "staging", uuid.uuid4().hex[:12])
-    staging.write.mode("errorifexists").parquet(staged_path)
-    staging = spark.read.parquet(staged_path)
+    rows.write.mode("errorifexists").parquet(staged_path)
+    staging = spark.read.schema(CURRENT_STAGING).parquet(staged_path)
     gate = cleanse.staging_gate(staging).first()
     log.info("staged %d rows, %d unparseable (%s)", gate["TotalStaged"], gate["BadRows"], gate["Status"])
     rejected = cleanse.rejected_rows(staging)
-    rejected.write.mode("errorifexists").parquet(os.path.join(root, "quarantine", os.path.basename(staged_path)))
+    quarantine_path = os.path.join(root, "quarantine", os.path.basename(staged_path))
+    rejected.write.mode("errorifexists").parquet(quarantine_path)
+    log.info("rejected rows and their reasons are in %s", quarantine_path)
+    if append:
+        staging_table(spark, os.path.join(root, "staging", "appended"))
+        staging.write.insertInto("stg.staging")
+    else:
+        staging_table(spark, staged_path)
+        spark.sql(f"ALTER TABLE stg.staging SET LOCATION '{staged_path}'")
+        spark.catalog.refreshTable("stg.staging")
     wh = build_from_staging(staging)
     cleanse.log_rule_warnings(wh.clean)
     tables = wh.tables()
@@ -165,6 +193,7 @@ def full_refresh_load(order_lines: DataFrame, root: str) -> DataFrame:
              totals["Distinct_Orders"])
     if published:
         version = publish_version(wh, root)
+        register_catalog(spark, root)
         log.info("published version %s", version)
     else:
         failing = checks.filter(F.col("Violations") > 0).collect()
@@ -173,14 +202,16 @@ def full_refresh_load(order_lines: DataFrame, root: str) -> DataFrame:
         offenders_path = os.path.join(root, "offenders", os.path.basename(staged_path))
         audit.constraint_offenders(tables).write.mode("errorifexists").parquet(offenders_path)
         log.warning("%d offending keys are in %s", spark.read.parquet(offenders_path).count(), offenders_path)
-    rows = []
+    violations = {r["TableName"]: int(r["n"]) for r in checks.groupBy("TableName").agg(F.sum("Violations").alias("n")).collect()}
+    violations["FactSales"] = violations.get("FactSales", 0) + bad_orphans
+    found = []
     sizes = {"DimCustomer": wh.customer.members, "DimProduct": wh.product.members,
              "DimLocation": wh.location.members, "DimShipMode": wh.ship_mode.members,
              "DimDate": tables["DimDate"].count(), "FactSales": tables["FactSales"].count()}
     for name in TABLE_ORDER:
         log.info("%s: %d rows", name, sizes[name])
-        rows.append((name, sizes[name], published))
-    return spark.createDataFrame(rows, "TableName string, Rows bigint, Published boolean")
+        found.append((name, sizes[name], violations.get(name, 0), published))
+    return spark.createDataFrame(found, "TableName string, Rows bigint, Violations bigint, Published boolean")
 
 
 def fact_layout(wh: Warehouse, path: str, table_name: str | None = None) -> DataFrame:

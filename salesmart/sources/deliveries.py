@@ -46,3 +46,9 @@ def current_staging(order_lines: DataFrame, carry: list[str] | None = None) -> D
                 F.col("v.extracted_at").alias("extracted_at"),
                 *[F.col(f"v.{c}").alias(c) for c in extra])
     )
+
+
+def staging_of_files(rows: DataFrame) -> DataFrame:
+    """Rows read from CSV files or workbooks in the staging form. Files don't say when they were extracted."""
+    return rows.select(*EXTRACT_COLUMNS, F.col("file_name").alias("source_file"),
+                       F.lit(None).cast("timestamp_ntz").alias("extracted_at"))
