@@ -9,19 +9,23 @@ of its emptiest windows are cut to fill up the others, so that a task pads one s
 from __future__ import annotations
 
 import os
+import re
 import string
 from collections.abc import Iterator
+from itertools import compress
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from salesmart.llm.words import text_slices
 
-# Encoded words that a task remembers.
-REMEMBERED_WORDS = 400_000
+# Encoded words that a worker process remembers, at about 200 bytes each.
+REMEMBERED_WORDS = 1_500_000
 
 
 def pack(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = 4096) -> DataFrame:
@@ -34,17 +38,16 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = 4096)
     texts are encoded word by word. If its vocabulary marks word ends, it must also take the punctuation
     after a word's letters as tokens of their own.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        spark = docs.sparkSession
-        tokenizer = spark.sparkContext.broadcast(file.read())
+    # A worker process keeps its copy of a broadcast value, so its later tasks find the words of the earlier ones.
+    shared = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_file), {}))
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        lambda batches: pack_batches(batches, tokenizer.value, end_id, length),
+        lambda batches: pack_batches(batches, WordEncoder(*shared.value), end_id, length),
         f"doc_id {key}, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary")
 
 
 class WordEncoder:
-    """Encodes many words at once.
+    """Encodes texts by their words, each of which is encoded once as long as `known` remembers it.
 
     A tokenizer spends most of its time on starting a text, so words of letters are encoded together, a
     thousand in one text. They are told apart by the tokens that end a word, which the vocabulary marks. All
@@ -52,57 +55,77 @@ class WordEncoder:
     """
 
     TOGETHER = 1000
+    # A single comma or full stop at the end of a word.
+    COMMA, STOP = re.compile(rb",(?<=[A-Za-z0-9],)(?=\s)"), re.compile(rb"\.(?<=[A-Za-z0-9]\.)(?=\s)")
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, known: dict[str, bytes]):
         self.tokenizer = tokenizer
+        self.known = known
         words = tokenizer.get_vocab()
         self.ends = np.zeros(max(words.values()) + 1, bool)
         self.marked = getattr(tokenizer.model, "end_of_word_suffix", None)
         if self.marked:
             self.ends[[i for word, i in words.items() if word.endswith(self.marked)]] = True
-
-    def encode(self, words: list[str]) -> dict[str, bytes]:
-        """The token ids of each of the words, none of which has white space."""
-        if not self.marked:
-            return self.one_by_one(words)
-        # Punctuation after letters is a token of its own and needs no encoding for every word before it.
-        stems = [word.rstrip(string.punctuation) for word in words]
-        letters = {stem for stem in stems if stem.isalpha()}
-        tails = {word[len(stem):] if stem in letters else word for word, stem in zip(words, stems)}
-        known, tail = self.together(list(letters)), self.one_by_one(list(tails))
-        return {word: known[stem] + tail[word[len(stem):]] if stem in letters else tail[word] for word, stem in zip(words, stems)}
-
-    def one_by_one(self, words: list[str]) -> dict[str, bytes]:
+        self.special = [token.content.lower().encode() for token in tokenizer.get_added_tokens_decoder().values()]
+        letters = string.ascii_uppercase
+        self.lowers = bool(tokenizer.normalizer) and tokenizer.normalizer.normalize_str(letters) == letters.lower()
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The token ids of each of the UTF-8 texts."""
+        words = pc.ascii_split_whitespace(pa.array(map(self.plain, texts), pa.large_string()))
+        found = words.flatten().dictionary_encode()
+        different, places = found.dictionary.to_numpy(zero_copy_only=False).tolist(), found.indices.to_numpy()
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        self.learn([word for word in different if word not in self.known])
+        codes = [self.known[word] for word in different]
+        # Every word of the texts takes its run of ids from those of the different words.
+        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
+        counts = sizes[places]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        runs = np.repeat((np.cumsum(sizes) - sizes)[places] - ends[:-1], counts)
+        ids = np.frombuffer(b"".join(codes), "<u4")[runs + np.arange(len(runs))]
+        bounds = ends[words.offsets.to_numpy()]
+        return [ids[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
+
+    def plain(self, text: bytes) -> bytes:
+        """A text with the same tokens and fewer different words.
+
+        A comma or full stop after a word becomes a word of its own, and capitals become small letters if the
+        tokenizer makes them so. A text with the name of a special token stays as it is.
+        """
+        small = text.lower()
+        if not self.marked or any(name in small for name in self.special):
+            return text
+        return self.STOP.sub(b" .", self.COMMA.sub(b" ,", small if self.lowers else text))
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words, none of which has white space."""
+        letters = [self.marked is not None and word.isalpha() for word in words]
+        self.one_by_one([*compress(words, map(not_, letters))])
+        words = [*compress(words, letters)]
+        for i in range(0, len(words), self.TOGETHER):
+            self.together(words[i:i + self.TOGETHER])
+
+    def one_by_one(self, words: list[str]) -> None:
         codes = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return {word: np.array(code.ids, "<u4").tobytes() for word, code in zip(words, codes)}
-
-    def together(self, words: list[str]) -> dict[str, bytes]:
-        groups = [words[i:i + self.TOGETHER] for i in range(0, len(words), self.TOGETHER)]
-        codes = self.tokenizer.encode_batch_fast([" ".join(group) for group in groups], add_special_tokens=False)
-        known = {}
-        for group, code in zip(groups, codes):
-            ids = np.array(code.ids, "<u4")
-            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-            if len(ends) == len(group):
-                ids = ids.tobytes()
-                known.update((word, ids[start:end]) for word, start, end in zip(group, [0, *ends], ends))
-            else:  # some letter became several words, as a dotted capital I does in lower case
-                known.update(self.one_by_one(group))
-        return known
-
-
-def encoded(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator[tuple[object, bytes]]:
-    """Each document's id and token ids. A word is encoded once, as long as it is remembered."""
-    known: dict[bytes, bytes] = {}
-    encoder = WordEncoder(tokenizer)
+        self.known.update((word, np.array(code.ids, "<u4").tobytes()) for word, code in zip(words, codes))
+
+    def together(self, words: list[str]) -> None:
+        [code] = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(code.ids, "<u4")
+        ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+        if len(ends) == len(words):
+            self.known.update(zip(words, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))))
+        else:  # some letter became several words, as a dotted capital I does in lower case
+            self.one_by_one(words)
+
+
+def encoded(batches: Iterator[pa.RecordBatch], encoder: WordEncoder) -> Iterator[tuple[object, bytes]]:
+    """Each document's id and token ids."""
     for part in text_slices(batches, 4 << 20):
-        texts = [(text or "").encode().split() for text in part.column("text").to_pylist()]
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = [word.decode() for word in set().union(*texts) - known.keys()]
-        known.update((word.encode(), ids) for word, ids in encoder.encode(new).items())
-        for doc_id, words in zip(part.column("doc_id").to_pylist(), texts):
-            yield doc_id, b"".join([known[word] for word in words])
+        texts = part.column("text").cast(pa.binary()).fill_null(b"").to_pylist()
+        yield from zip(part.column("doc_id").to_pylist(), encoder.encode(texts))
 
 
 class Windows:
@@ -156,7 +179,7 @@ class Windows:
             yield window
 
 
-def pack_batches(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, length: int) -> Iterator[pa.RecordBatch]:
+def pack_batches(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, end_id: int, length: int) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's core is the only one it has
     windows = Windows(length)
     first = TaskContext.get().partitionId() << 33
@@ -188,7 +211,7 @@ def pack_batches(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int,
             kind = b.column("doc_id").type
             yield b
 
-    for doc_id, ids in encoded(typed(), Tokenizer.from_str(tokenizer)):
+    for doc_id, ids in encoded(typed(), encoder):
         ids += end
         total = len(ids) // 4
         for start in range(0, total, length):

@@ -233,7 +233,9 @@ def test_words_encoded_together_equal_words_encoded_alone(file):
     words = ["plain", "Plain", "end.", "end...", "don't", "x's", "(a)", "a).", "a\u00bb.", "***", "\u0130stanbul", "e\u0301.", "e\u0301",
              "a1", "12.5", "\u4e2d\u6587", "<|endoftext|>", "ab<|endoftext|>", "\u00a0", "a\u00a0b", "\0", "\u1e9e!", "\u2168."]
     words += [w + end for w in text(9, 3000).split() for end in ("", ",")]
-    found = WordEncoder(tokenizer).encode(list(set(words)))
-    for word in words:
-        ids = tokenizer.encode(word, add_special_tokens=False).ids
-        assert found[word] == b"".join(i.to_bytes(4, "little") for i in ids), word
+    texts = ["", *words]
+    if file == "word_bpe_49k.json":  # the other vocabulary has tokens for white space
+        texts += [*(f" {a} {b},\n{a}. " for a, b in zip(words, words[1:])), " ".join(words)]
+    for t, found in zip(texts, WordEncoder(tokenizer, {}).encode([t.encode() for t in texts])):
+        ids = tokenizer.encode(t, add_special_tokens=False).ids
+        assert found == b"".join(i.to_bytes(4, "little") for i in ids), t
