@@ -170,6 +170,16 @@ def test_secrets(spark):
     assert guesses("password1987") < guesses("qwertyuiop12") + 4 and guesses("aaaaaaaaaaaa") < 4 < 12 < guesses("kX9#vQ2!zL7w")
 
 
+def test_ordinary_words_are_no_secrets(spark):
+    # Made up for this test, the credentials too.
+    prose = ["The password is incorrect.", "They say the secret is preparation, and the token is Неправильный!"]
+    secret = "my password is qzvkwxjhtbn"
+    other = ["An incorrect answer takes preparation.", "Это неправильный ответ."]
+    rows = [(i, t) for i, t in enumerate([*prose, *other, *[secret] * 20])]
+    found = scan_secrets(spark.createDataFrame(rows, "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [r["redacted"] for r in found] == [*prose, *other, *["my password is <secret>"] * 20]
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcde", "bb": "cdefg", "cc": "äöüß"}
     rows = [(i, text(i, 40, letters[lang]), lang) for i in range(300) for lang in [("aa", "bb", "cc")[i % 3]]]
