@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.frequent import even_share, most_frequent
 from salesmart.llm.words import text_slices
+from salesmart.session import materialize
 
 LONGEST = 5
 # Unknown words that a task remembers.
@@ -37,15 +39,21 @@ class LanguageModel:
 def train(docs: DataFrame, sample: int = 20_000, vocabulary: int = 50_000) -> LanguageModel:
     """Learn from about `sample` rows of `docs` with a lang and a text, chosen by a hash of doc_id.
 
-    The `vocabulary` most frequent words of the sample are kept, with their frequency in each language.
+    About `vocabulary` words are kept, the most frequent ones of each language, with their frequency in all.
+    Rows and words are shared evenly among the languages, so a rare language is learned however many
+    rows the others have.
     """
     labelled = docs.where("lang is not null and text is not null")
-    share = min(1.0, sample / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 20)) < share * (1 << 20))
-    words = (chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-             .groupBy("word", "lang").agg(F.count("*").alias("n")))
-    rows = (words.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("lang", "n")).alias("by"))
-            .orderBy(F.desc("n"), "word").limit(vocabulary).collect())
+    sizes = dict(labelled.groupBy("lang").agg(F.count("*")).collect())
+    most = even_share(sizes.values(), sample)
+    shares = docs.sparkSession.createDataFrame([(lang, min(1.0, most / n)) for lang, n in sizes.items()], "lang string, share double")
+    chosen = labelled.select("doc_id", "lang", "text").join(F.broadcast(shares), "lang").where(
+        F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 40)) < F.col("share") * (1 << 40))
+    words = materialize(chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
+             .groupBy("word", "lang").agg(F.count("*").alias("n")), "words")
+    kept = most_frequent(words, vocabulary, "lang").select("word")
+    rows = sorted(words.join(kept, "word", "left_semi").groupBy("word").agg(F.collect_list(F.struct("lang", "n")).alias("by")).collect(),
+                  key=lambda row: row["word"])
     languages = sorted({lang for r in rows for lang, _ in r["by"]})
     column = {lang: i for i, lang in enumerate(languages)}
     counts = np.zeros((len(rows), len(languages)))

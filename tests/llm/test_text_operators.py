@@ -191,6 +191,13 @@ def test_languages_of_held_out_texts(spark):
     assert sum(r["lang_pred"] == r["lang"] for r in found) >= 0.97 * len(found)
 
 
+def test_a_rare_language_is_learned(spark):
+    rows = [(i, text(i, 40, "äöüß" if i % 400 == 0 else "abcde"), "cc" if i % 400 == 0 else "aa") for i in range(3200)]
+    model = languages.train(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), sample=60, vocabulary=60)
+    new = spark.createDataFrame([(1, text(5000, 40, "äöüß")), (2, text(5001, 40, "abcde"))], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in languages.predict(new, model).collect()} == {1: "cc", 2: "aa"}
+
+
 def test_quality_of_held_out_texts(spark):
     rows = [(i, text(i, 60) if i % 4 else " ".join(w.upper() + "!!" for w in text(i, 60).split()), int(i % 4 > 0)) for i in range(800)]
     docs = spark.createDataFrame([*rows, (900, None, None)], "doc_id bigint, text string, quality int")
