@@ -17,8 +17,11 @@ from salesmart.llm.blocks import block_of, text_bytes
 WHOLE, WHOLE_BITS = 6, 48
 # The second part: so many numbers with two counters of 31 bits each, and the number of phrases.
 COUNTERS, COUNTER_BITS = 32, 31
-# A phrase ends before a word with one of the first letters, so phrases stay the same wherever they stand.
-_PHRASES = r"\n+|[ \t]+(?=[a-hA-H])"
+# Letters of scripts without spaces between words: Thai to Burmese, Khmer, Chinese and Japanese.
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3040-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_WORD = rf"[^\s{_UNSPACED}]+"
+# A phrase starts at every word and has the next word of the line, too. Without spaces it starts at every letter and has four.
+_PHRASES = rf"(?=([{_UNSPACED}]{{1,4}}|{_WORD}(?:[ \t]+{_WORD})?))(?:[{_UNSPACED}]|{_WORD})"
 # Text per group of neighbouring documents.
 GROUP_BYTES = 4 << 20
 
@@ -34,7 +37,7 @@ def fingerprint(text: str) -> Column:
     whole = F.aggregate(
         F.filter(F.split(text, "\n"), lambda p: p != ""), zeros(WHOLE),
         lambda sums, p: F.transform(sums, lambda x, i: low(x + low(F.xxhash64(p, i), WHOLE_BITS), WHOLE_BITS)))
-    phrases = F.transform(F.filter(F.split(text, _PHRASES), lambda p: p != ""), lambda p: F.xxhash64(p))
+    phrases = F.transform(F.regexp_extract_all(text, F.lit(_PHRASES), F.lit(1)), lambda p: F.xxhash64(p))
     count = lambda hashes, bit: F.aggregate(
         hashes, F.lit(0).cast("bigint"),
         lambda sum_, h: sum_ + F.shiftrightunsigned(h, bit).bitwiseAND(F.lit(1 << COUNTER_BITS | 1)))

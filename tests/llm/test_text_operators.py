@@ -120,6 +120,14 @@ def test_edited_texts_and_fingerprints(docs, texts):
     assert len({tuple(p) for t, p in prints.items() if t.strip()}) == len([t for t in prints if t.strip()])
 
 
+@pytest.mark.parametrize("letters, space", [("abcdefgh", " "), ("мнопрсту", " "), ("".join(map(chr, range(0x4E00, 0x4F00))), "")])
+def test_half_edited_texts_are_half_alike_in_every_script(spark, letters, space):
+    rows = [(i, text(i, 900, letters).replace(" ", space)) for i in range(30, 38)]
+    found = edited_by_next(spark.createDataFrame(rows, "doc_id bigint, text string")).withColumn("edited_print", fingerprint("edited"))
+    near = found.agg(F.avg(likeness("text_print", "edited_print")), F.avg(likeness("text_print", "next_print"))).first()
+    assert 0.5 < near[0] < 0.9 and near[1] < 0.4
+
+
 def test_fingerprints_follow_insertions_and_deletions(spark):
     rows = spark.createDataFrame([("a b\nc d\ne", "c d", "e\na b")], "whole string, part string, other string")
     p = rows.select(*(fingerprint(c).alias(c) for c in rows.columns)).select(
