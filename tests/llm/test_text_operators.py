@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from salesmart.llm import language_model, languages, quality_model
 from salesmart.llm.components import components
 from salesmart.llm.fingerprints import combined, edited_by_next, fingerprint, likeness
@@ -65,6 +66,13 @@ def test_near_duplicate_groups(docs, texts, words, block):
         i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    a, b, c, d = (text(i, 60) for i in range(20, 24))
+    rows = [(5, a), (5, a), (None, b), (None, b), (3, c), (7, c), (7, d), (None, None)]
+    found = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert Counter(map(tuple, found)) == Counter([(5, a), (None, b), (3, c), (7, d), (None, None)])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 50), (70, 70)], "a bigint, b bigint")
     found = {r["node"]: r["component"] for r in components(links).collect()}
