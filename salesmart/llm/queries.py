@@ -7,12 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import language_model, languages, quality_model
+from salesmart.llm import language_model, languages, personal_data, quality_model
+from salesmart.llm.collocations import collocations
 from salesmart.llm.fingerprints import edited_by_next, fingerprint, likeness, text_of
 from salesmart.llm.host_rules import host_verdicts
 from salesmart.llm.mixing import mix_sources
 from salesmart.llm.near_duplicates import near_duplicates
 from salesmart.llm.packing import pack
+from salesmart.llm.personal_data import find_personal_data
+from salesmart.llm.ranked_search import search
 from salesmart.llm.repeated_passages import remove_repeated_passages
 from salesmart.llm.secret_scan import BASE_KINDS, scan_secrets
 
@@ -83,11 +86,15 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: how many of each kind, and where."""
-    found = scan_secrets(documents(spark, data_dir).select("doc_id", "text"))
+    return span_digests(scan_secrets(documents(spark, data_dir).select("doc_id", "text")), BASE_KINDS)
+
+
+def span_digests(found: DataFrame, base_kinds: tuple[str, ...]) -> DataFrame:
+    """The number of spans of each base kind, a checksum of where these are, and a list of all spans."""
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
+    base = F.filter("spans", lambda s: s["kind"].isin(*base_kinds))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    return found.select("doc_id", *map(count, base_kinds), F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +103,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out(4))
     return quality_model.score(docs.select("doc_id", "text"), quality_model.train(docs, labels)).select(
         "doc_id", held_out(4).alias("held_out"), "score", "predicted")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return search(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most strongly bound phrases of each language of the documents."""
+    return collocations(documents(spark, data_dir))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: how many spans of the main kinds, and where all of them are."""
+    return span_digests(find_personal_data(documents(spark, data_dir).select("doc_id", "text")), personal_data.BASE_KINDS)

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SPACES = [9, 10, 11, 12, 13, 32]
+_SPACES = (9, 10, 11, 12, 13, 32)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 # Texts are hashed in parts of about this many bytes, which keeps the work arrays in cache.
@@ -35,10 +35,10 @@ def cut(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, end - start)
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: pa.Array, lower: bool = False, between: Iterable[int] = _SPACES) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words start (one more entry than texts).
 
-    With `lower`, the letters A-Z count as a-z. A null text has no words.
+    With `lower`, the letters A-Z count as a-z. Words end at the ASCII characters `between`. A null text has no words.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -50,7 +50,7 @@ def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nda
     # White space becomes 0; a zero byte gets a value that UTF-8 never uses.
     values = np.arange(256, dtype=np.uint8)
     values[0] = 255
-    values[_SPACES] = 0
+    values[list(between)] = 0
     if lower:
         values[65:91] += 32
     part = (offsets[:-1] - offsets[0]) // _PART_BYTES
