@@ -25,8 +25,8 @@ LEAST_COUNT = 30
 # A phrase is part of a longer one that occurs this often for every 100 occurrences of its own.
 COVERED_PERCENT = 80
 # Words that a task counts before it passes the counts on.
-HELD_WORDS = 4_000_000
-SLICE_BYTES = 16 << 20
+HELD_WORDS = 2_000_000
+SLICE_BYTES = 8 << 20
 # Phrases with more than this share of all words have their stripes cut into sections; there are at most 5,000 of them.
 LONG_STRIPE = 1 / 5_000
 SECTION_BITS = 6
@@ -132,10 +132,13 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, SLICE_BYTES):
         found, rows = pieces(part)
         split = pc.ascii_split_whitespace(found)
-        words, langs = split.flatten(), part.column("lang").take(rows.take(pc.list_parent_indices(split)))
-        counts = pa.table({"lang": langs, "phrase": words}).group_by(["lang", "phrase"]).aggregate([([], "count_all")])
-        counts = counts.filter(pc.not_equal(counts["phrase"], ""))
-        yield from counts.select(["lang", "phrase", "count_all"]).rename_columns(["lang", "phrase", "n"]).to_batches()
+        langs = part.column("lang").dictionary_encode()
+        lang = langs.indices.take(rows.take(pc.list_parent_indices(split)))
+        counts = pa.table({"lang": lang, "phrase": split.flatten()}).group_by(["lang", "phrase"]).aggregate([([], "count_all")])
+        counts = counts.filter(pc.not_equal(counts["phrase"], "")).combine_chunks()
+        for found in counts.to_batches():
+            yield pa.RecordBatch.from_arrays(
+                [langs.dictionary.take(found["lang"]), found["phrase"], found["count_all"]], names=["lang", "phrase", "n"])
 
 
 def language_keys(langs: pa.Array) -> np.ndarray:
