@@ -25,8 +25,10 @@ LEAST_COUNT = 30
 # A phrase is part of a longer one that occurs this often for every 100 occurrences of its own.
 COVERED_PERCENT = 80
 # Words that a task counts before it passes the counts on.
-HELD_WORDS = 2_000_000
+HELD_WORDS = 1_000_000
 SLICE_BYTES = 8 << 20
+# Rows that a task passes on together.
+SENT_ROWS = 50_000
 # Phrases with more than this share of all words have their stripes cut into sections; there are at most 5,000 of them.
 LONG_STRIPE = 1 / 5_000
 SECTION_BITS = 6
@@ -66,7 +68,7 @@ def longer(docs: DataFrame, size: int, phrases: DataFrame, words: DataFrame, lea
     long = context.broadcast(np.sort(np.array(
         [r["id"] for r in phrases.where(F.col("n") > occurrences * LONG_STRIPE).select("id").collect()], np.int64).view(np.uint64)))
     stripes = docs.mapInArrow(lambda batches: count_followers(batches, size, known.value, long.value),
-                              "prefix bigint, section int, words array<bigint>, counts array<bigint>")
+                              "prefix bigint, section int, words array<bigint>, counts array<int>")
     merged = (stripes.repartition("prefix", "section")
               .select("prefix", "section", F.explode(F.arrays_zip("words", "counts")).alias("follower"))
               .groupBy("prefix", "section", F.col("follower.words").alias("word")).agg(F.sum("follower.counts").alias("n"))
@@ -182,13 +184,13 @@ def count_followers(batches: Iterator[pa.RecordBatch], size: int, known: np.ndar
         held.append((phrases[at], words[at + size]))
         waiting += len(at)
         if waiting >= HELD_WORDS:
-            yield stripes(held, long)
+            yield from stripes(held, long)
             held, waiting = [], 0
     if waiting:
-        yield stripes(held, long)
+        yield from stripes(held, long)
 
 
-def stripes(held: list[tuple[np.ndarray, np.ndarray]], long: np.ndarray) -> pa.RecordBatch:
+def stripes(held: list[tuple[np.ndarray, np.ndarray]], long: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row per phrase, or per section of a long stripe, with the words that follow and how often."""
     prefix, word = (np.concatenate(part) for part in zip(*held))
     order = np.lexsort((word, prefix))
@@ -202,6 +204,8 @@ def stripes(held: list[tuple[np.ndarray, np.ndarray]], long: np.ndarray) -> pa.R
         section[cut] = word[cut] >> np.uint64(64 - SECTION_BITS)
     starts = np.flatnonzero((np.diff(prefix, prepend=~prefix[:1]) != 0) | (np.diff(section, prepend=0) != 0))
     ends = pa.array(np.append(starts, len(prefix)).astype(np.int32))
-    return pa.RecordBatch.from_arrays(
+    found = pa.RecordBatch.from_arrays(
         [pa.array(prefix[starts].view(np.int64)), pa.array(section[starts]), pa.ListArray.from_arrays(ends, pa.array(word.view(np.int64))),
-         pa.ListArray.from_arrays(ends, pa.array(counts))], names=["prefix", "section", "words", "counts"])
+         pa.ListArray.from_arrays(ends, pa.array(counts.astype(np.int32)))], names=["prefix", "section", "words", "counts"])
+    for start in range(0, len(found), SENT_ROWS):
+        yield found.slice(start, SENT_ROWS)
