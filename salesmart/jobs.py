@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import audit, cleanse, profile
 from salesmart.operators.keys import KEY
 from salesmart.operators.model import date_bounds as _date_bounds
-from salesmart.plans import advanced, incremental, insights, publish, reports, view
+from salesmart.plans import advanced, deploy, incremental, insights, publish, quarantine, reports, view
 from salesmart.plans.warehouse import staging_for, warehouse_for
 from salesmart.session import materialize, scratch_path
 from salesmart.sources import csv_export, csv_lines, workbook, xlsx
@@ -297,6 +297,16 @@ def workbook_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.load_staging(staging_of_files(workbook.workbook_ingest(cells)), scratch_path(spark, "warehouse"), append=True)
 
 
+def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries published without the rows that break a constraint; every staged row with what bars it."""
+    return quarantine.quarantine_load(read_order_lines(spark, data_dir), scratch_path(spark, "warehouse"))
+
+
+def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An empty warehouse deployed over what was there, then loaded; rows per table after each step."""
+    return deploy.warehouse_bootstrap(read_order_lines(spark, data_dir), scratch_path(spark, "warehouse"))
+
+
 def fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact stored by order year, sorted by order date, with statistics; rows per year."""
     return publish.fact_layout(_wh(spark, data_dir), scratch_path(spark, "fact_layout"))

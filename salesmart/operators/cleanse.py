@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.parse import TYPED_COLUMNS, stripped
-from salesmart.schemas import CLEAN_COLUMNS
+from salesmart.schemas import CLEAN_COLUMNS, TEXT_LIMITS
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +55,29 @@ def rejected_rows(staging: DataFrame) -> DataFrame:
     return t.filter(~_valid(t)).select("RowID", "OrderID", reasons.alias("Reasons"))
 
 
+def barred_rows(staging: DataFrame) -> DataFrame:
+    """`staging` with Reasons, what keeps each row out of a warehouse that must pass every constraint; empty if nothing does.
+
+    Reasons are joined by commas in this order: TYPE (a typed column doesn't parse; nothing else is then looked at),
+    NULL (a text is missing), LENGTH (a text is too long), CHECK (quantity, discount or sales out of range) and
+    DUPLICATE (another valid row has the same RowID as a number, such as 7 and 007).
+    """
+    t = _typed(staging)
+    texts = [c for c in CLEAN_COLUMNS if c not in {name for name, _ in TYPED_COLUMNS}]
+    value = lambda c: stripped(c) if c == "PostalCode" else F.col(c)
+    any_of = lambda conditions: reduce(lambda a, b: a | b, conditions)
+    checks = [
+        ("NULL", any_of([F.col(c).isNull() for c in texts])),
+        ("LENGTH", any_of([F.coalesce(F.length(value(c)) > TEXT_LIMITS[c], F.lit(False)) for c in texts])),
+        ("CHECK", (F.col("_t_Quantity") < 1) | ~F.col("_t_Discount").between(0, 1) | (F.col("_t_Sales") < 0)),
+        ("DUPLICATE", F.coalesce(F.col("_same") > 1, F.lit(False))),
+    ]
+    valid = t.where(_valid(t))
+    repeated = valid.groupBy("_t_RowID").agg(F.count(F.lit(1)).alias("_same")).where(F.col("_same") > 1)
+    judged = valid.join(repeated, "_t_RowID", "left").withColumn("Reasons", F.concat_ws(",", *[F.when(cond, name) for name, cond in checks]))
+    return judged.select(*staging.columns, "Reasons").union(t.where(~_valid(t)).select(*staging.columns, F.lit("TYPE").alias("Reasons")))
+
+
 def staging_gate(staging: DataFrame) -> DataFrame:
     """One row of staged and unparseable row counts with a status; empty staging is an error."""
     t = _typed(staging)

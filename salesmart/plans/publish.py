@@ -21,12 +21,11 @@ from pyspark.sql.utils import AnalysisException
 from salesmart.operators import audit, cleanse
 from salesmart.operators.keys import Ranked, range_partitions
 from salesmart.operators.model import Dimension
-from salesmart.plans.view import register_view
-from salesmart.plans.warehouse import Warehouse, build_from_staging, build_warehouse, lay_out_fact
+from salesmart.plans.catalog import show_version, staging_table
+from salesmart.plans.warehouse import Warehouse, build_from_staging, lay_out_fact
 from salesmart.schemas import (
     CURRENT_STAGING,
     CUSTOMER_ATTRS,
-    FACT_COLUMNS,
     LOCATION_ATTRS,
     PRODUCT_ATTRS,
     SHIP_MODE_ATTRS,
@@ -65,22 +64,26 @@ def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def publish_version(wh: Warehouse, root: str) -> str:
     """Write the six tables as a new version and make it current by appending a manifest row."""
-    spark = wh.fact.sparkSession
-    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    base = os.path.join(root, "versions", version)
-    for name, table in wh.tables().items():
-        w = table if name != "FactSales" else lay_out_fact(table, range_partitions(spark, wh.sales_keys.rows))
-        writer = w.write.mode("errorifexists")
+    fact = lay_out_fact(wh.fact_table(), range_partitions(wh.fact.sparkSession, wh.sales_keys.rows))
+    return publish_tables(wh.tables() | {"FactSales": fact}, root)
+
+
+def publish_tables(tables: dict[str, DataFrame], root: str) -> str:
+    """Write tables with the published schemas as a new version and make it current."""
+    spark = tables["FactSales"].sparkSession
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    for name, table in tables.items():
+        writer = table.write.mode("errorifexists")
         if name == "FactSales":
             writer = writer.partitionBy("OrderYear")
-        writer.parquet(os.path.join(base, name))
+        writer.parquet(os.path.join(root, "versions", version, name))
     stamp = spark.range(1).select(F.lit(version).alias("version"),
                                   F.current_timestamp().alias("published_at"))
     stamp.coalesce(1).write.mode("append").parquet(_manifest_path(root))
     return version
 
 
-def _published_warehouse(spark: SparkSession, root: str) -> Warehouse:
+def published_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """The current version as a Warehouse, for reports over published tables."""
     t = read_published(spark, root)
     dims = []
@@ -93,49 +96,9 @@ def _published_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(empty, empty, keys, *dims, t["DimDate"], fact)
 
 
-def register_catalog(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """Show the current version under the names dw.<Table> and register the reporting view.
-
-    Each version has catalog tables of its own, and dw.<Table> is a view of the current one's. A reader of
-    one table sees one version; for several tables of the same version use `read_published`.
-    """
-    version = current_version(spark, root)
-    spark.sql("CREATE DATABASE IF NOT EXISTS dw")
-    out = []
-    for name in TABLE_ORDER:
-        location = os.path.join(root, "versions", version, name)
-        stored = f"dw.`{name}_{version.replace('-', '_')}`"
-        if not spark.catalog.tableExists(stored):
-            parts = " PARTITIONED BY (OrderYear)" if name == "FactSales" else ""
-            spark.sql(f"CREATE TABLE {stored} ({WAREHOUSE_SCHEMAS[name]}) USING parquet{parts} LOCATION '{location}'")
-            if parts:
-                spark.sql(f"ALTER TABLE {stored} RECOVER PARTITIONS")
-        spark.sql(f"CREATE OR REPLACE VIEW dw.{name} AS SELECT * FROM {stored}")
-        out.append((f"dw.{name}", location))
-    register_view(_published_warehouse(spark, root))
-    return out
-
-
-def staging_table(spark: SparkSession, location: str) -> None:
-    """Create the catalog table stg.staging at `location` unless it exists."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS stg")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CURRENT_STAGING.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS stg.staging ({columns}) USING parquet LOCATION '{location}'")
-
-
-def warehouse_bootstrap(spark: SparkSession, root: str) -> DataFrame:
-    """Create the staging and warehouse namespaces and tables; safe to run again.
-
-    Nothing is dropped: a root that already has a published version keeps it. A new root
-    gets an empty version, so every report works before the first load.
-    Returns (TableName, Location).
-    """
-    if current_version(spark, root) is None:
-        publish_version(build_warehouse(spark.createDataFrame([], CURRENT_STAGING)), root)
-    staging_location = os.path.join(root, "staging", "bootstrap")
-    staging_table(spark, staging_location)
-    rows = [("stg.staging", staging_location)] + register_catalog(spark, root)
-    return spark.createDataFrame(rows, "TableName string, Location string")
+def register_catalog(spark: SparkSession, root: str) -> None:
+    """Show the current version under the tables' catalog names."""
+    show_version(spark, root, current_version(spark, root))
 
 
 def _violations(df: DataFrame) -> int:
@@ -170,13 +133,10 @@ def load_staging(rows: DataFrame, root: str, append: bool = False) -> DataFrame:
     quarantine_path = os.path.join(root, "quarantine", os.path.basename(staged_path))
     rejected.write.mode("errorifexists").parquet(quarantine_path)
     log.info("rejected rows and their reasons are in %s", quarantine_path)
-    if append:
-        staging_table(spark, os.path.join(root, "staging", "appended"))
+    if append and spark.catalog.tableExists("stg.staging"):
         staging.write.insertInto("stg.staging")
     else:
         staging_table(spark, staged_path)
-        spark.sql(f"ALTER TABLE stg.staging SET LOCATION '{staged_path}'")
-        spark.catalog.refreshTable("stg.staging")
     wh = build_from_staging(staging)
     cleanse.log_rule_warnings(wh.clean)
     tables = wh.tables()

@@ -10,8 +10,6 @@ from salesmart.functions.measures import mean_rounded, money_sum, pct
 from salesmart.plans.star import P, Q, S, per_member, resum, sales_profit, top_k
 from salesmart.plans.warehouse import Warehouse
 
-VIEW_NAME = "sales_performance"
-
 
 class UnknownMemberError(ValueError):
     """A report parameter names a year, category or customer the warehouse does not know."""
@@ -47,11 +45,6 @@ def sales_performance(wh: Warehouse, year: int | None = None) -> DataFrame:
     )
 
 
-def register_view(wh: Warehouse) -> None:
-    """Register the reporting view for SQL users under its name."""
-    sales_performance(wh).createOrReplaceTempView(VIEW_NAME)
-
-
 def recent_performance(wh: Warehouse, n: int = 20) -> DataFrame:
     """The first n view rows: latest months first, biggest sub-categories first within a month."""
     if n <= 0:

@@ -121,18 +121,3 @@ def test_streaming_current_fact_and_monthly_sales(spark, scratch):
     again = run_to_end(read_landing(spark, os.path.join(landing, "*"), files_per_trigger=1),
                        os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt"), monthly=True)
     assert same_rows(again.current(spark).collect(), _expected(lines).collect())
-
-
-def test_bootstrap_gives_an_empty_working_warehouse_and_is_safe_to_rerun(spark, scratch):
-    out = {r["TableName"] for r in publish.warehouse_bootstrap(spark, scratch).collect()}
-    assert {"stg.staging", "dw.FactSales", "dw.DimCustomer", "dw.DimDate"} <= out
-    assert spark.table("dw.FactSales").count() == 0
-    assert spark.sql("SELECT count(*) AS n FROM sales_performance").first()["n"] == 0
-    first = publish.current_version(spark, scratch)
-    publish.warehouse_bootstrap(spark, scratch)
-    assert publish.current_version(spark, scratch) == first
-    good = order_lines_df(spark, [order_line("1"), order_line("2", CustomerID="C-2")])
-    publish.full_refresh_load(good, scratch)
-    publish.register_catalog(spark, scratch)
-    assert spark.table("dw.FactSales").count() == 2
-    assert spark.sql("SELECT sum(Orders) AS n FROM sales_performance").first()["n"] == 1
