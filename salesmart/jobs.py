@@ -15,7 +15,7 @@ from salesmart.operators.keys import KEY
 from salesmart.operators.model import date_bounds as _date_bounds
 from salesmart.plans import advanced, deploy, incremental, insights, publish, quarantine, reports, view
 from salesmart.plans.warehouse import staging_for, warehouse_for
-from salesmart.session import materialize, scratch_path
+from salesmart.session import scratch_path
 from salesmart.sources import csv_export, csv_lines, workbook, xlsx
 from salesmart.sources.deliveries import read_order_lines, staging_of_files, table_path
 
@@ -273,6 +273,16 @@ def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbook.workbook_ingest(_table(spark, data_dir, "sheet_cells"))
 
 
+def xlsx_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of all sheets in delivered workbook files that can be read to their end."""
+    return xlsx.whole_sheets(xlsx.decode_files(_table(spark, data_dir, "workbook_files")))
+
+
+def workbook_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivered workbook file loads, how many rows it gives, and what is wrong if it doesn't."""
+    return workbook.load_workbooks(_table(spark, data_dir, "workbook_files"))[1]
+
+
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current staging written as CSV and read back by the CSV loader."""
     staging = _staging(spark, data_dir)
@@ -288,13 +298,15 @@ def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All exported CSV files loaded and published as one version if the audits pass; rows and violations per table."""
-    return publish.load_staging(staging_of_files(csv_staging_load(spark, data_dir)), scratch_path(spark, "warehouse"))
+    lines = _table(spark, data_dir, "csv_exports")
+    csv_lines.log_load_report(lines)
+    return publish.load_staging(staging_of_files(csv_lines.csv_staging_load(lines)), scratch_path(spark, "warehouse"))
 
 
 def workbook_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered workbook files loaded and published as one version if the audits pass; rows and violations per table."""
-    cells = materialize(xlsx_file_ingest(spark, data_dir), "workbook_cells")
-    return publish.load_staging(staging_of_files(workbook.workbook_ingest(cells)), scratch_path(spark, "warehouse"), append=True)
+    rows, _ = workbook.load_workbooks(_table(spark, data_dir, "workbook_files"))
+    return publish.load_staging(staging_of_files(rows), scratch_path(spark, "warehouse"), append=True)
 
 
 def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,8 +340,3 @@ def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.apply_deliveries(lines, root, batches=4, max_batches=2)
     state = incremental.apply_deliveries(lines, root, batches=4)
     return incremental.incremental_result(spark, state)
-
-
-def xlsx_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of all delivered workbook files that can be opened."""
-    return xlsx.cells_of_files(spark.read.parquet(table_path(data_dir, "workbook_files")))

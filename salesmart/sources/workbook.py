@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.schemas import EXTRACT_COLUMNS, HEADER_TO_COLUMN, SOURCE_HEADERS
+from salesmart.session import materialize
+from salesmart.sources.xlsx import decode_files, whole_sheets
 
 log = logging.getLogger(__name__)
 
@@ -79,11 +81,14 @@ def cell_text(kind: Column, text: Column, number: Column) -> Column:
 
 
 def workbook_ingest(cells: DataFrame, status: DataFrame | None = None, sheet: str = ORDER_SHEET) -> DataFrame:
-    """Staging rows of every conforming workbook's order sheet, columns found by header name."""
+    """Staging rows of every conforming workbook's order sheet; the others are logged."""
     status = status if status is not None else conform_columns(cells, sheet)
-    for r in status.filter(F.col("Status") != "OK").toLocalIterator():
-        log.error("workbook %s not ingested (%s)%s", r["file_name"], r["Status"],
-                  f": missing {', '.join(r['Missing'])}" if r["Missing"] else "")
+    log_unloaded(status)
+    return workbook_rows(cells, status, sheet)
+
+
+def workbook_rows(cells: DataFrame, status: DataFrame, sheet: str = ORDER_SHEET) -> DataFrame:
+    """The order sheet's rows of the workbooks whose `status` is OK, columns found by header name."""
     ok = status.filter(F.col("Status") == "OK").select("file_name")
     sheet_cells = cells.filter(F.col("sheet_name") == sheet).join(ok, "file_name", "left_semi")
     header = (sheet_cells.filter((F.col("row_no") == 1) & (F.col("kind") == "text")
@@ -95,3 +100,34 @@ def workbook_ingest(cells: DataFrame, status: DataFrame | None = None, sheet: st
     aggs = [F.max(F.when(F.col("header") == h, F.col("value"))).alias(HEADER_TO_COLUMN[h]) for h in SOURCE_HEADERS]
     rows = body.groupBy("file_name", "row_no").agg(*aggs)
     return rows.select("file_name", F.col("row_no").cast("int"), *EXTRACT_COLUMNS)
+
+
+def load_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The staging rows of all workbooks in `files` (file_name, content) that can be loaded, and a report on each file.
+
+    The report has file_name, Status, Missing, StagedRows and Fault. A workbook is UNREADABLE if it can't be opened, or if its order
+    sheet can't be read to the end; Fault then says what is damaged. Otherwise Status and Missing are those of `conform_columns`.
+    Every file that doesn't load is logged by name.
+    """
+    decoded = decode_files(files)
+    cells = whole_sheets(decoded)
+    status = conform_columns(cells)
+    rows = materialize(workbook_rows(cells, status), "workbook_rows")
+    faults = decoded.where(F.col("fault").isNotNull() & (F.col("sheet_name").isNull() | (F.col("sheet_name") == ORDER_SHEET))).groupBy(
+        "file_name").agg(F.min("fault").alias("Fault"))
+    staged = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("StagedRows"))
+    broken = F.col("Fault").isNotNull()
+    report = files.select("file_name").join(status, "file_name", "left").join(faults, "file_name", "left").join(staged, "file_name", "left").select(
+        "file_name", F.when(broken, "UNREADABLE").otherwise(F.coalesce("Status", F.lit("NO SHEET"))).alias("Status"),
+        F.when(F.col("Missing").isNotNull() & ~broken, F.col("Missing")).otherwise(F.array().cast("array<string>")).alias("Missing"),
+        F.coalesce("StagedRows", F.lit(0)).cast("bigint").alias("StagedRows"), "Fault")
+    report = materialize(report, "workbook_report")
+    log_unloaded(report)
+    return rows, report
+
+
+def log_unloaded(report: DataFrame) -> None:
+    """Name every workbook that isn't loaded, and why."""
+    for r in report.where("Status != 'OK'").toLocalIterator():
+        why = f": missing {', '.join(r['Missing'])}" if r["Missing"] else f": {r['Fault']}" if "Fault" in r and r["Fault"] else ""
+        log.error("workbook %s not ingested (%s)%s", r["file_name"], r["Status"], why)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.schemas import EXTRACT_COLUMNS, HEADER_TO_COLUMN, SOURCE_HEADERS
 from salesmart.sources.csv_export import csv_roundtrip
-from salesmart.sources.csv_lines import csv_load_report, csv_staging_load
+from salesmart.sources.csv_lines import csv_load_report, csv_staging_load, read_csv_lines
 from salesmart.sources.deliveries import current_staging, read_order_lines
 from salesmart.sources.workbook import conform_columns, workbook_ingest
 
@@ -158,3 +158,24 @@ def test_csv_files_read_like_their_lines(spark, scratch):
     assert by_file["a.csv"]["Profit"] == "0.2\r" and by_file["b.csv"]["Profit"] == "0.2"
     assert by_file["a.csv"]["CustomerName"] == "Lee, Kim" and by_file["b.csv"]["ProductName"] == 'A "B" C'
     assert {r["line_no"] for r in got} == {2}
+
+
+def test_large_csv_files_are_read_in_parts(spark, scratch):
+    """Lines are numbered over the parts, whatever ends them, and only each file's first line is a header."""
+    files = {"a.csv": "".join(f"line {i},{'x' * (i % 50)}\r\n" for i in range(2000)), "b.csv": "h\n\n\nlast", "c.csv": "", "d.csv": "one\n"}
+    os.makedirs(f"{scratch}/in")
+    for name, text in files.items():
+        with open(f"{scratch}/in/{name}", "w", newline="") as fh:
+            fh.write(text)
+    sizes = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+        lines = read_csv_lines(spark, f"{scratch}/in")
+        assert spark.read.text(f"{scratch}/in").rdd.getNumPartitions() > 10
+        found = sorted((os.path.basename(r["file_name"]), r["line_no"], r["line"]) for r in lines.collect())
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)
+    assert found == [(name, i, line) for name, text in files.items() for i, line in enumerate(text.removesuffix("\n").split("\n") if text else [], 1)]

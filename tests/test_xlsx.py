@@ -8,7 +8,9 @@ import zipfile
 
 import pytest
 
-from salesmart.sources.xlsx import WorkbookFileError, cells_of_files, decode_workbook, read_workbook_cells
+from salesmart.schemas import SOURCE_HEADERS
+from salesmart.sources.workbook import load_workbooks
+from salesmart.sources.xlsx import WorkbookFileError, decode_files, decode_workbook, read_workbook_cells, whole_sheets
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -75,4 +77,54 @@ def test_workbooks_that_cannot_be_opened_give_no_cells(spark, small_dir):
     files = spark.read.parquet(f"{small_dir}/workbook_files.parquet")
     names = lambda rows: {r["file_name"] for r in rows.select("file_name").distinct().collect()}
     readable = {r["file_name"] for r in files.collect() if zipfile.is_zipfile(io.BytesIO(r["content"]))}
-    assert names(cells_of_files(files)) == readable != names(files)
+    assert names(whole_sheets(decode_files(files))) == readable != names(files)
+
+
+def damaged(data: bytes, part: str, change) -> bytes:
+    """The workbook with one part changed, or left out where `change` gives None."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(data)) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            content = change(old.read(name)) if name == part else old.read(name)
+            if content is not None:
+                new.writestr(name, content)
+    return out.getvalue()
+
+
+def order_workbook(rows: int = 2) -> bytes:
+    """A made-up workbook with all headers and some rows, and a second sheet with a text of its own."""
+    texts = [*SOURCE_HEADERS, "elsewhere"]
+    cells = "".join(f'<c r="{chr(65 + i)}1" t="s"><v>{i}</v></c>' for i in range(len(SOURCE_HEADERS)))
+    body = "".join(f'<row r="{r}"><c r="A{r}"><v>{r}</v></c><c r="C{r}" s="1"><v>42370</v></c></row>' for r in range(2, rows + 2))
+    data = damaged(_made_up_workbook(), "xl/sharedStrings.xml", lambda _: f'<sst xmlns="{MAIN}">{"".join(f"<si><t>{t}</t></si>" for t in texts)}</sst>')
+    data = damaged(data, "xl/worksheets/b.xml", lambda _: f'<worksheet xmlns="{MAIN}"><sheetData><row r="1"><c r="A1" t="s"><v>21</v></c></row></sheetData></worksheet>')
+    return damaged(data, "xl/worksheets/a.xml", lambda _: f'<worksheet xmlns="{MAIN}"><sheetData><row r="1">{cells}</row>{body}</sheetData></worksheet>')
+
+
+def test_each_workbook_is_reported_by_itself(spark, caplog):
+    good = order_workbook()
+    half = lambda content: content[:len(content) // 2]
+    wrong_byte = bytearray(good)
+    wrong_byte[good.index(b"Profit")] ^= 1  # the text's checksum no longer fits
+    files = {
+        "good": (good, "OK", 2), "long": (order_workbook(30_000), "OK", 30_000),
+        "cut": (good[:len(good) // 2], "UNREADABLE", 0), "empty": (b"", "UNREADABLE", 0),
+        "sheet": (damaged(good, "xl/worksheets/a.xml", half), "UNREADABLE", 0),
+        "no part": (damaged(good, "xl/worksheets/a.xml", lambda _: None), "UNREADABLE", 0),
+        "number": (damaged(good, "xl/worksheets/a.xml", lambda c: c.replace(b"<v>42370</v>", b"<v>4237O</v>")), "UNREADABLE", 0),
+        "texts": (damaged(good, "xl/sharedStrings.xml", half), "UNREADABLE", 0),
+        "checksum": (bytes(wrong_byte), "UNREADABLE", 0),
+        "formats": (damaged(good, "xl/styles.xml", half), "UNREADABLE", 0),
+        "other sheet": (damaged(good, "xl/worksheets/b.xml", half), "OK", 2),
+        "other text": (damaged(good, "xl/sharedStrings.xml", lambda c: c[:c.index(b"elsewhere")]), "OK", 2),
+        "header": (damaged(good, "xl/sharedStrings.xml", lambda c: c.replace(b"Profit", b"profit")), "MISSING", 0),
+        "no sheet": (damaged(good, "xl/workbook.xml", lambda c: c.replace(b"Region_Orders", b"Orders")), "NO SHEET", 0),
+    }
+    rows, report = load_workbooks(spark.createDataFrame([(name, data) for name, (data, _, _) in files.items()], "file_name string, content binary"))
+    found = {r["file_name"]: r for r in report.collect()}
+    assert {name: (r["Status"], r["StagedRows"]) for name, r in found.items()} == {name: (status, n) for name, (_, status, n) in files.items()}
+    assert {name for name, r in found.items() if r["Fault"]} == {name for name, r in found.items() if r["Status"] == "UNREADABLE"}
+    assert found["header"]["Missing"] == ["Profit"] and not any(r["Missing"] for name, r in found.items() if name != "header")
+    assert {(r["RowID"], r["OrderDate"]) for r in rows.where("file_name = 'good'").collect()} == {("2", "2016-01-01"), ("3", "2016-01-01")}
+    named = {r.args[0] for r in caplog.records if "not ingested" in r.msg}
+    assert named == {name for name, r in found.items() if r["Status"] != "OK"}
