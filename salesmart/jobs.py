@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import audit, cleanse, profile
 from salesmart.operators.keys import KEY
 from salesmart.operators.model import date_bounds as _date_bounds
-from salesmart.plans import advanced, deploy, incremental, insights, publish, quarantine, reports, view
+from salesmart.plans import advanced, deploy, incremental, insights, patterns, publish, quarantine, reports, restatements, view
 from salesmart.plans.warehouse import staging_for, warehouse_for
 from salesmart.session import scratch_path
 from salesmart.sources import csv_export, csv_lines, workbook, xlsx
@@ -246,6 +246,15 @@ seasonality = _report(insights.seasonality)
 loss_exposure = _report(insights.loss_exposure)
 approx_kpi_counts = _report(insights.approx_kpi_counts)
 
+bought_together = _report(patterns.bought_together)
+discount_effect = _report(patterns.discount_effect)
+customer_retention = _report(patterns.customer_retention)
+
+
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's deliveries changed the sales and profit of every order month."""
+    return restatements.sales_restatements(read_order_lines(spark, data_dir))
+
 
 # Sources ---------------------------------------------------------------------------
 

@@ -50,7 +50,7 @@ def _num(c: str, typ: str) -> str:
 _T_ROWID = f"CASE WHEN regexp_full_match({_trim('RowID')}, '[0-9]+') THEN TRY_CAST({_trim('RowID')} AS BIGINT) END"
 _T_QTY = f"CASE WHEN regexp_full_match({_trim('Quantity')}, '[+-]?[0-9]+') THEN TRY_CAST({_trim('Quantity')} AS INTEGER) END"
 
-_NULLS_FIRST = lambda cols: ", ".join(f"{c} ASC NULLS FIRST" for c in cols)
+_NULLS_FIRST = lambda cols: ", ".join(f"{c} ASC NULLS FIRST" for c in cols)
 
 CUSTOMER = ["CustomerID", "CustomerName", "Segment"]
 PRODUCT = ["ProductID", "ProductName", "Category", "SubCategory"]
@@ -446,6 +446,52 @@ FROM body GROUP BY file_name, row_no"""
 # A CSV round trip gives back current staging, with empty text read back as null.
 CSV_EXPORT_ROUNDTRIP_SQL = q("SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in _COLUMN_OF.values()) + " FROM staging")
 
+_TEXTS = ["OrderID", "ShipMode", *CUSTOMER, *LOCATION, *PRODUCT]
+_LENGTHS = {"OrderID": 20, "CustomerID": 20, "CustomerName": 100, "ProductName": 300, "PostalCode": 10, "Country": 60, "City": 60, "State": 60}
+_VALID = " AND ".join(f"t_{c} IS NOT NULL" for c in ["RowID", "OrderDate", "ShipDate", "Sales", "Quantity", "Discount", "Profit"])
+_VALUE_OF = {c: _trim(c) if c == "PostalCode" else c for c in _TEXTS}
+QUARANTINE_LOAD_SQL = q(f"""
+SELECT RowID, Reasons, CASE WHEN Reasons = '' THEN CustomerName END AS CustomerName,
+       CASE WHEN Reasons = '' THEN Segment END AS Segment, CASE WHEN Reasons = '' THEN Country END AS Country
+FROM (
+  SELECT RowID, Reasons,
+         first_value(CustomerName) OVER customer AS CustomerName, first_value(Segment) OVER customer AS Segment, first_value(Country) OVER place AS Country
+  FROM (
+    SELECT *, CASE WHEN NOT ({_VALID}) THEN 'TYPE' ELSE concat_ws(',',
+        CASE WHEN {" OR ".join(f"{c} IS NULL" for c in _TEXTS)} THEN 'NULL' END,
+        CASE WHEN {" OR ".join(f"coalesce(length({v}), 0) > {_LENGTHS.get(c, 30)}" for c, v in _VALUE_OF.items())} THEN 'LENGTH' END,
+        CASE WHEN t_Quantity < 1 OR t_Discount < 0 OR t_Discount > 1 OR t_Sales < 0 THEN 'CHECK' END,
+        CASE WHEN count(*) FILTER ({_VALID}) OVER (PARTITION BY t_RowID) > 1 THEN 'DUPLICATE' END) END AS Reasons
+    FROM typed)
+  WINDOW customer AS (PARTITION BY Reasons = '', CustomerID ORDER BY extracted_at DESC, CustomerName DESC, Segment DESC),
+         place AS (PARTITION BY Reasons = '', City, State, {_trim('PostalCode')}, Region ORDER BY extracted_at DESC, Country DESC))""")
+
+BOUGHT_TOGETHER_SQL = q(f"""
+SELECT A, B, n, NA, NB, {round_div("n * total", "NA * NB", 4, "DECIMAL(24,4)")} AS Lift
+FROM (
+  SELECT a.ProductID AS A, b.ProductID AS B, count(DISTINCT a.OrderID) AS n,
+         (SELECT count(DISTINCT OrderID) FROM lines l WHERE l.ProductID = a.ProductID) AS NA,
+         (SELECT count(DISTINCT OrderID) FROM lines l WHERE l.ProductID = b.ProductID) AS NB,
+         (SELECT count(DISTINCT OrderID) FROM lines l WHERE l.ProductID IS NOT NULL) AS total
+  FROM lines a JOIN lines b ON a.OrderID = b.OrderID AND a.ProductID < b.ProductID
+  GROUP BY a.ProductID, b.ProductID)""")
+
+DISCOUNT_EFFECT_SQL = q("""
+SELECT Category, SubCategory, count(DISTINCT ProductKey), count(*), round(sum((d - md) * (m - mm)) / sum((d - md) * (d - md)), 6)
+FROM (
+  SELECT *, avg(d) OVER w AS md, avg(m) OVER w AS mm, min(Discount) OVER w < max(Discount) OVER w AS varies
+  FROM (SELECT *, CAST(Discount AS DOUBLE) AS d, CAST(Profit AS DOUBLE) / CAST(Sales AS DOUBLE) AS m FROM lines WHERE Sales > 0)
+  WINDOW w AS (PARTITION BY ProductKey))
+WHERE varies GROUP BY Category, SubCategory""")
+
+CUSTOMER_RETENTION_SQL = q(f"""
+, bought AS (SELECT CustomerID, year(OrderDate) * 4 + quarter(OrderDate) - 1 AS t, Sales FROM lines WHERE CustomerID IS NOT NULL),
+firsts AS (SELECT CustomerID, min(t) AS cohort FROM bought GROUP BY CustomerID),
+sizes AS (SELECT cohort, count(*) AS everyone FROM firsts GROUP BY cohort)
+SELECT CAST(cohort // 4 AS SMALLINT), CAST(cohort % 4 + 1 AS TINYINT), t - cohort, n, {pct("n", "everyone")}, S
+FROM (SELECT cohort, t, count(DISTINCT CustomerID) AS n, sum(Sales) AS S FROM bought JOIN firsts USING (CustomerID) GROUP BY cohort, t)
+JOIN sizes USING (cohort)""")
+
 QUERIES: dict[str, str] = {
     name[:-4].lower(): value for name, value in dict(globals()).items()
     if name.endswith("_SQL") and isinstance(value, str)

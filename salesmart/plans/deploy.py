@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans import advanced, insights, reports, view
+from salesmart.plans import advanced, insights, patterns, reports, view
 from salesmart.plans.catalog import create_objects, show_version, staging_table
 from salesmart.plans.publish import publish_tables, published_warehouse
 from salesmart.plans.quarantine import quarantine_load
@@ -30,6 +30,7 @@ REPORTS = (
     view.sales_performance, view.recent_performance, view.category_for_year, view.top_n_products, view.category_year_sales,
     insights.kpi_dashboard, insights.sales_share, insights.customer_concentration, insights.period_growth, insights.seasonality,
     insights.loss_exposure, insights.approx_kpi_counts,
+    patterns.bought_together, patterns.discount_effect, patterns.customer_retention,
 )
 # These must refuse a year or a customer that the warehouse doesn't know.
 GUARDED = (view.year_summary, view.customer_summary)

@@ -1,16 +1,16 @@
 """Incremental loads: apply deliveries as upserts on RowID, resumable after any interruption.
 
-State is the current version of every source row seen so far (current-staging form, kept
-even while invalid, so an older version arriving later cannot resurrect a row). Merging a
-batch of deliveries into the state is the same rule as building current staging: per RowID,
-the version with the greatest extracted_at wins. That rule is associative and ignores input
-order, so applying deliveries one by one, in batches, or all at once gives the same state,
-and replaying an applied delivery changes nothing.
+The stored fact has one row per source row seen so far: its keys and measures, and when its version was extracted. A
+newer version replaces it; one that fails validation leaves a row without a fact, so that an older version arriving
+later cannot bring it back. The rule ignores input order, so applying deliveries one by one, in batches, or
+all at once gives the same fact, and replaying an applied delivery changes nothing.
 
 Layout under the load's root:
 
-    state/<seq>-<id>/rows            the state after commit <seq> (one full version)
-    state/<seq>-<id>/<Dimension>     dimension tables after commit <seq>
+    state/<seq>-<id>/fact            the buckets of the fact that commit <seq> changed
+    state/<seq>-<id>/<Dimension>     dimensions to which it added members, and the calendar
+    state/<seq>-<id>/buckets, tables where all current buckets and dimensions are
+    state/<seq>-<id>/audits          violations among the rows it changed
     commits/                         one file per commit: (seq, source_file, state_path)
 
 A batch becomes visible only when its commit file is appended, after its state is written.
@@ -25,16 +25,20 @@ import math
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from salesmart.operators.audit import duplicate_keys
+from salesmart.functions.calendar import date_key, key_date
+from salesmart.operators.audit import constraint_checks, orphan_keys
 from salesmart.operators.cleanse import clean_rows
 from salesmart.operators.keys import KEY, rank_rows
-from salesmart.schemas import CUSTOMER_ATTRS, LOCATION_ATTRS, PRODUCT_ATTRS, SHIP_MODE_ATTRS
+from salesmart.operators.model import Dimension, date_bounds, dim_date, resolve_keys
+from salesmart.plans.buckets import BUCKET_ROWS, LEAST_BUCKETS, BucketTable
+from salesmart.schemas import CLEAN_COLUMNS, CUSTOMER_ATTRS, FACT_COLUMNS, LOCATION_ATTRS, PRODUCT_ATTRS, SHIP_MODE_ATTRS, WAREHOUSE_SCHEMAS
+from salesmart.session import materialize
 from salesmart.sources.deliveries import current_staging
 
 log = logging.getLogger(__name__)
@@ -47,16 +51,22 @@ DIMENSIONS = [
 ]
 
 
+# Rows replace each other by the RowID as delivered: it may be no number, or differ in spaces only.
+STAGED_ID = "StagedRowID"
+STORED = f"{STAGED_ID} string, extracted_at timestamp_ntz, " + WAREHOUSE_SCHEMAS["FactSales"].replace(", OrderYear int", "")
+
+
 @dataclass
 class LoadState:
-    seq: int
-    path: str | None
+    """The newest commit, the stored fact, and the folders of the dimensions and the calendar."""
 
-    def rows(self, spark: SparkSession) -> DataFrame | None:
-        return spark.read.parquet(os.path.join(self.path, "rows")) if self.path else None
+    seq: int = 0
+    fact: BucketTable = field(default_factory=lambda: BucketTable(STORED, STAGED_ID))
+    tables: dict[str, str] = field(default_factory=dict)
 
-    def dimension(self, spark: SparkSession, name: str) -> DataFrame | None:
-        return spark.read.parquet(os.path.join(self.path, name)) if self.path else None
+    def dimension(self, spark: SparkSession, name: str) -> DataFrame:
+        schema = WAREHOUSE_SCHEMAS[name]
+        return spark.read.schema(schema).parquet(self.tables[name]) if name in self.tables else spark.createDataFrame([], schema)
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
@@ -66,43 +76,40 @@ def _commits(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def last_commit(spark: SparkSession, root: str) -> LoadState:
-    """The newest committed state, or an empty state before the first commit."""
+def last_commit(spark: SparkSession, root: str, buckets: int = LEAST_BUCKETS) -> LoadState:
+    """The newest committed state, or an empty state with so many buckets before the first commit."""
+    state = LoadState(fact=BucketTable(STORED, STAGED_ID, buckets))
     c = _commits(spark, root)
-    if c is None:
-        return LoadState(0, None)
-    row = c.agg(F.max_by("state_path", "seq").alias("p"), F.max("seq").alias("s")).first()
-    if row["s"] is None:
-        return LoadState(0, None)
-    return LoadState(int(row["s"]), row["p"])
+    row = c.agg(F.max_by("state_path", "seq").alias("p"), F.max("seq").alias("s")).first() if c is not None else None
+    if row is None or row["s"] is None:
+        return state
+    tables = spark.read.parquet(os.path.join(row["p"], "tables")).collect()
+    return LoadState(int(row["s"]), state.fact.load(spark, os.path.join(row["p"], "buckets")), {r["name"]: r["folder"] for r in tables})
 
 
-def merge_newest(state: DataFrame | None, batch: DataFrame, seq: int) -> DataFrame:
-    """Per RowID, the newest version among the state and the batch's deliveries.
+def newer_versions(state: LoadState, delivered: DataFrame) -> DataFrame:
+    """The newest delivered version of each row, where it is newer than the stored one.
 
-    Rows carry `applied_in`, the commit whose deliveries supplied their version, so the rows
-    a batch changed are found without comparing the new state with the old one.
+    Only the buckets with delivered rows are read.
     """
-    tagged = batch.withColumn("applied_in", F.lit(seq))
-    both = tagged if state is None else state.unionByName(tagged)
-    return current_staging(both, carry=["applied_in"])
+    newest = materialize(current_staging(delivered).withColumn(STAGED_ID, F.col("RowID")), "delivered")
+    stored = state.fact.read(delivered.sparkSession, state.fact.touched(newest)).select(STAGED_ID, F.col("extracted_at").alias("had"))
+    return materialize(newest.join(stored, STAGED_ID, "left").where("had IS NULL OR had < extracted_at").drop("had"), "newer")
 
 
-def _grow_dimension(existing: DataFrame | None, clean: DataFrame, key: str, attrs: list[str], name: str) -> DataFrame:
-    """Existing members keep their keys; members new in `clean` get the next keys in attribute order."""
+def new_members(existing: DataFrame, clean: DataFrame, key: str, attrs: list[str], name: str) -> DataFrame | None:
+    """`existing` and the members new in `clean`, which get the next keys in attribute order; None if there are none."""
     members = clean.select(*attrs).distinct()
-    if existing is None:
-        new, base = members, 0
-    else:
-        cond = None
-        for a in attrs:
-            t = members[a].eqNullSafe(existing[a])
-            cond = t if cond is None else cond & t
-        new = members.join(existing, cond, "left_anti")
-        base = existing.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
-    ranked = rank_rows(new, attrs, f"new_{name}")
-    added = ranked.keyed().select((F.col(KEY) + F.lit(int(base))).cast("int").alias(key), *attrs)
-    return added if existing is None else existing.unionByName(added)
+    cond = None
+    for a in attrs:
+        t = members[a].eqNullSafe(existing[a])
+        cond = t if cond is None else cond & t
+    added = members.join(existing, cond, "left_anti")
+    if added.isEmpty():
+        return None
+    ranked = rank_rows(added, attrs, f"new_{name}")
+    base = existing.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+    return existing.unionByName(ranked.keyed().select((F.col(KEY) + F.lit(int(base))).cast("int").alias(key), *attrs))
 
 
 def pending_batches(order_lines: DataFrame, applied: DataFrame | None, per_batch: int | None,
@@ -122,71 +129,86 @@ def pending_batches(order_lines: DataFrame, applied: DataFrame | None, per_batch
 
 
 def apply_deliveries(order_lines: DataFrame, root: str, per_batch: int | None = None, batches: int = 8,
-                     max_batches: int | None = None) -> LoadState:
+                     max_batches: int | None = None, buckets: int | None = None) -> LoadState:
     """Apply every pending delivery in order, committing after each batch; returns the last state.
 
-    `max_batches` stops the run after that many commits; the next run resumes where it stopped.
+    `max_batches` stops the run after that many commits; the next run resumes where it stopped. `buckets` holds from the
+    first commit on; without it, there are enough for ten times the rows that are there then.
     """
     spark = order_lines.sparkSession
-    state = last_commit(spark, root)
+    state = last_commit(spark, root, buckets or LEAST_BUCKETS)
+    if not state.seq and not buckets:
+        state.fact = replace(state.fact, buckets=max(LEAST_BUCKETS, 10 * order_lines.count() // BUCKET_ROWS))
     numbered, n = pending_batches(order_lines, _commits(spark, root), per_batch, batches)
-    done = 0
-    for b in range(n):
-        if max_batches is not None and done >= max_batches:
-            break
+    for b in range(n if max_batches is None else min(n, max_batches)):
         files = numbered.filter(F.col("batch") == b).select("source_file")
-        delivered = order_lines.join(F.broadcast(files), "source_file", "left_semi")
-        seq = state.seq + 1
-        rows = merge_newest(state.rows(spark), delivered, seq)
-        path = os.path.join(root, "state", f"{seq:06d}-{uuid.uuid4().hex[:8]}")
-        rows.write.mode("errorifexists").parquet(os.path.join(path, "rows"))
-        written = spark.read.parquet(os.path.join(path, "rows"))
-        # Only versions this batch supplied can bring new members or unmatched attributes.
-        clean = clean_rows(written.filter(F.col("applied_in") == seq))
-
-        def grow(spec, prior=state, clean=clean, path=path):
-            name, key, attrs = spec
-            dim = _grow_dimension(prior.dimension(spark, name), clean, key, attrs, name)
-            dim.write.mode("errorifexists").parquet(os.path.join(path, name))
-
-        # The four dimensions are independent: grow them as concurrent jobs.
-        with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
-            list(pool.map(grow, DIMENSIONS))
-        _audit(spark, path, clean)
-        commit = files.select(F.lit(seq).alias("seq"), "source_file", F.lit(path).alias("state_path"))
+        path = os.path.join(root, "state", f"{state.seq + 1:06d}-{uuid.uuid4().hex[:8]}")
+        state = apply_batch(state, order_lines.join(files, "source_file", "left_semi"), path)
+        commit = files.select(F.lit(state.seq).alias("seq"), "source_file", F.lit(path).alias("state_path"))
         commit.coalesce(1).write.mode("append").parquet(os.path.join(root, "commits"))
-        state = LoadState(seq, path)
-        done += 1
     return state
 
 
-def _audit(spark: SparkSession, path: str, clean: DataFrame) -> None:
-    """Key and orphan audits of every dimension after a batch, as one job, logged.
-
-    Earlier rows were audited when they arrived and dimensions only grow, so checking the
-    rows this batch supplied covers the whole state.
+def apply_batch(state: LoadState, delivered: DataFrame, path: str) -> LoadState:
+    """Write what the delivered rows change to `path`, and return the state after it."""
+    spark = delivered.sparkSession
+    newer = newer_versions(state, delivered)
+    clean = clean_rows(newer, STAGED_ID, "extracted_at")
+    tables = dict(state.tables)
+
+    def grow(spec):
+        name, key, attrs = spec
+        grown = new_members(state.dimension(spark, name), clean, key, attrs, name)
+        if grown is not None:
+            tables[name] = os.path.join(path, name)
+            grown.write.mode("errorifexists").parquet(tables[name])
+
+    # The four dimensions are independent: grow them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        list(pool.map(grow, DIMENSIONS))
+    days = state.dimension(spark, "DimDate").select(F.col("FullDate").alias("OrderDate"), F.col("FullDate").alias("ShipDate"))
+    tables["DimDate"] = os.path.join(path, "DimDate")
+    dim_date(date_bounds(days.union(clean.select("OrderDate", "ShipDate")))).coalesce(1).write.mode("errorifexists").parquet(tables["DimDate"])
+    after = LoadState(state.seq + 1, state.fact, tables)
+
+    # A row's key in the fact is its source's own number, which no later delivery changes.
+    keyed = clean.select(
+        STAGED_ID, F.col("RowID").alias("SalesKey"), F.col("RowID").alias("SourceRowID"), "OrderID", date_key(F.col("OrderDate")).alias("OrderDateKey"),
+        date_key(F.col("ShipDate")).alias("ShipDateKey"), *[a for _, _, attrs in DIMENSIONS for a in attrs], "Quantity", "Sales", "Discount", "Profit")
+    dims = [Dimension(name, key, attrs, after.dimension(spark, name), 0) for name, key, attrs in DIMENSIONS]
+    facts = resolve_keys(keyed, dims).select(STAGED_ID, *FACT_COLUMNS)
+    fresh = materialize(newer.select(STAGED_ID, "extracted_at").join(facts, STAGED_ID, "left"), "fresh")
+    touched = state.fact.touched(fresh)
+    kept = state.fact.read(spark, touched).join(fresh.select(STAGED_ID), STAGED_ID, "left_anti")
+    after.fact = state.fact.rewrite(kept.unionByName(fresh), touched, os.path.join(path, "fact"))
+    _audit(after, fresh.where("SalesKey IS NOT NULL"), path)
+    after.fact.save(spark, os.path.join(path, "buckets"))
+    spark.createDataFrame(list(tables.items()), "name string, folder string").coalesce(1).write.parquet(os.path.join(path, "tables"))
+    return after
+
+
+def _audit(state: LoadState, fact: DataFrame, path: str) -> None:
+    """Constraint and orphan audits of the fact rows and dimensions that a batch changed, logged and written.
+
+    Violations never block: the fact must equal that of a full load, whatever was delivered.
     """
-    parts = []
-    for name, key, attrs in DIMENSIONS:
-        dim = spark.read.parquet(os.path.join(path, name))
-        dup = duplicate_keys(dim, [key]).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(dup.select(F.lit(f"{name} duplicated {key}").alias("audit"), "n"))
-        cond = None
-        for a in attrs:
-            t = clean[a].eqNullSafe(dim[a])
-            cond = t if cond is None else cond & t
-        orphans = clean.select(*attrs).distinct().join(dim, cond, "left_anti").agg(F.count(F.lit(1)).alias("n"))
-        parts.append(orphans.select(F.lit(f"{name} members without a key").alias("audit"), "n"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    for r in out.filter(F.col("n") > 0).collect():
-        log.warning("%s: %d after %s", r["audit"], r["n"], path)
+    spark = fact.sparkSession
+    dims = {name: state.dimension(spark, name) for name in [*(name for name, _, _ in DIMENSIONS), "DimDate"]}
+    changed = {name: dim for name, dim in dims.items() if state.tables[name] == os.path.join(path, name)}
+    checks = constraint_checks(changed | {"FactSales": fact.select(*FACT_COLUMNS)})
+    orphans = orphan_keys(fact, {key: dims[name] for name, key, _ in DIMENSIONS}, dims["DimDate"])
+    found = checks.union(orphans.select(F.lit("FactSales"), "Check_", "Violations")).where("Violations > 0")
+    found.coalesce(1).write.mode("errorifexists").parquet(os.path.join(path, "audits"))
+    for r in spark.read.schema(checks.schema).parquet(os.path.join(path, "audits")).collect():
+        log.warning("%s, %s: %d after %s", r["TableName"], r["ConstraintName"], r["Violations"], path)
 
 
 def incremental_result(spark: SparkSession, state: LoadState) -> DataFrame:
-    """The valid current rows of a state, typed as clean rows."""
-    rows = state.rows(spark)
-    if rows is None:
+    """The fact of a state with its members' attributes, in the form of clean rows."""
+    if not state.seq:
         raise FileNotFoundError("no delivery has been applied yet")
-    return clean_rows(rows)
+    rows = state.fact.read(spark).where("SalesKey IS NOT NULL")
+    for name, key, _ in DIMENSIONS:
+        rows = rows.join(state.dimension(spark, name), key)
+    return rows.withColumns({"RowID": F.col("SourceRowID"), "OrderDate": key_date(F.col("OrderDateKey")),
+                             "ShipDate": key_date(F.col("ShipDateKey"))}).select(*CLEAN_COLUMNS)

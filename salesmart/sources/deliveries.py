@@ -25,26 +25,22 @@ def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*EXTRACT_COLUMNS, *LANDING_COLUMNS)
 
 
-def current_staging(order_lines: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def current_staging(order_lines: DataFrame, per: list[str] | None = None) -> DataFrame:
     """The newest delivered version of every source row.
 
     One row per distinct RowID text: the delivery with the greatest extracted_at. Rows equal
     in RowID and extracted_at are copies, so the choice among them does not matter; the
     remaining columns only make it deterministic. The aggregate combines copies map-side
     before the shuffle on RowID, so a row id delivered many times costs one shuffled row per
-    input partition. `carry` names extra columns kept with the chosen version (they break
-    ties only among copies).
+    input partition. `per` names further columns, for each value of which there is a newest version.
     """
-    extra = list(carry or [])
-    others = [c for c in EXTRACT_COLUMNS if c != "RowID"] + ["source_file"] + extra
+    per = per or []
+    others = [c for c in EXTRACT_COLUMNS if c != "RowID"] + ["source_file"]
     newest = F.max(F.struct(F.col("extracted_at"), *[F.col(c) for c in others])).alias("v")
     return (
-        order_lines.groupBy("RowID")
+        order_lines.groupBy("RowID", *per)
         .agg(newest)
-        .select("RowID", *[F.col(f"v.{c}").alias(c) for c in others if c not in ["source_file", *extra]],
-                F.col("v.source_file").alias("source_file"),
-                F.col("v.extracted_at").alias("extracted_at"),
-                *[F.col(f"v.{c}").alias(c) for c in extra])
+        .select("RowID", *[F.col(f"v.{c}").alias(c) for c in [*others, "extracted_at"]], *per)
     )
 
 

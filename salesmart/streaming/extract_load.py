@@ -10,7 +10,8 @@ emits the rows whose newest version may have changed, and a `foreachBatch` sink
 * optionally monthly sales: the old version's contribution is withdrawn and the new one's
   added, so corrections and very late lines update their month.
 
-Every epoch writes a new version folder and then appends one commit row. A replayed epoch
+The fact lies in buckets, of which an epoch rewrites only those with changed rows. Every epoch
+writes a new version folder and then appends one commit row. A replayed epoch
 (after a restart, Spark re-delivers the last uncommitted one) finds its commit and does
 nothing, and the streaming checkpoint makes the state store resume where it stopped.
 """
@@ -29,6 +30,7 @@ from pyspark.sql.utils import AnalysisException
 
 from salesmart.functions.calendar import date_key, key_month
 from salesmart.operators.cleanse import clean_rows, rejected_rows
+from salesmart.plans.buckets import BucketTable
 from salesmart.plans.reports import monthly_rows
 from salesmart.schemas import CLEAN, CURRENT_STAGING
 from salesmart.sources.deliveries import current_staging
@@ -36,6 +38,10 @@ from salesmart.sources.deliveries import current_staging
 log = logging.getLogger(__name__)
 
 STAGED_ID = "StagedRowID"
+STORED = StructType([*CLEAN, StructField(STAGED_ID, StringType())])
+# Choose as many as the fact is expected to have times ten million rows.
+BUCKETS = 16
+QUARANTINE = "RowID string, OrderID string, Reasons string, epoch int, path string"
 MONTHLY_SCHEMA = "OrderYear int, MonthNumber int, S decimal(38,4), P decimal(38,4), N bigint"
 
 
@@ -50,9 +56,10 @@ def read_landing(spark: SparkSession, path: str, files_per_trigger: int | None =
 class CurrentFactSink:
     """foreachBatch sink keeping the current fact (and optionally monthly sales) under `root`."""
 
-    def __init__(self, root: str, monthly: bool = False) -> None:
+    def __init__(self, root: str, monthly: bool = False, buckets: int = BUCKETS) -> None:
         self.root = root
         self.monthly = monthly
+        self.buckets = buckets
 
     # Commit log ---------------------------------------------------------------------
 
@@ -70,20 +77,21 @@ class CurrentFactSink:
         row = c.agg(F.max("epoch").alias("e"), F.max_by("path", "epoch").alias("p")).first()
         return row["e"], row["p"]
 
+    def stored(self, spark: SparkSession, path: str | None) -> BucketTable:
+        """Where the fact's rows are after the commit with the version folder `path`."""
+        table = BucketTable(STORED, STAGED_ID, self.buckets)
+        return table.load(spark, os.path.join(path, "buckets")) if path else table
+
     def current(self, spark: SparkSession, path: str | None = None) -> DataFrame:
         """The current fact rows in clean-rows form (empty before the first commit)."""
-        p = path or self.last_commit(spark)[1]
-        if p is None:
-            return spark.createDataFrame([], CLEAN)
-        return spark.read.parquet(os.path.join(p, "current")).select(CLEAN.fieldNames())
+        return self.stored(spark, path or self.last_commit(spark)[1]).read(spark).select(CLEAN.fieldNames())
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """Invalid versions with their reasons, from committed epochs only."""
         c = self._commits(spark)
-        paths = [] if c is None else [r["path"] for r in c.select("path").collect()]
-        if not paths:
-            return spark.createDataFrame([], "RowID string, OrderID string, Reasons string, epoch int")
-        return spark.read.parquet(*[os.path.join(p, "quarantine") for p in paths])
+        if c is None:
+            return spark.createDataFrame([], QUARANTINE).drop("path")
+        return spark.read.schema(QUARANTINE).parquet(os.path.join(self.root, "quarantine")).join(c.select("path"), "path", "left_semi").drop("path")
 
     def monthly_sums(self, spark: SparkSession, path: str | None = None) -> DataFrame:
         p = path or self.last_commit(spark)[1]
@@ -95,7 +103,6 @@ class CurrentFactSink:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        stored = StructType([*CLEAN, StructField(STAGED_ID, StringType())])
         last_epoch, last_path = self.last_commit(spark)
         if last_epoch is not None and epoch <= last_epoch:
             log.info("epoch %d already applied", epoch)
@@ -106,13 +113,15 @@ class CurrentFactSink:
         batch = spark.read.parquet(os.path.join(path, "batch"))
         # Versions replace each other by the RowID as delivered: it may be no number, or differ in spaces only.
         batch = batch.withColumn(STAGED_ID, F.col("RowID"))
+        stored = self.stored(spark, last_path)
+        touched = stored.touched(batch)
+        before = stored.read(spark, touched)
         changed = batch.select(STAGED_ID).distinct()
-        before = spark.read.schema(stored).parquet(os.path.join(last_path, "current")) if last_path else spark.createDataFrame([], stored)
         fresh = clean_rows(batch, STAGED_ID)
         after = before.join(changed, STAGED_ID, "left_anti").unionByName(fresh)
-        after.write.mode("errorifexists").parquet(os.path.join(path, "current"))
-        rejected_rows(batch).withColumn("epoch", F.lit(epoch)).write.mode("errorifexists").parquet(
-            os.path.join(path, "quarantine"))
+        stored.rewrite(after, touched, os.path.join(path, "current")).save(spark, os.path.join(path, "buckets"))
+        rejected_rows(batch).select("*", F.lit(epoch).alias("epoch"), F.lit(path).alias("path")).write.mode("append").parquet(
+            os.path.join(self.root, "quarantine"))
         if self.monthly:
             old = before.join(changed, STAGED_ID, "left_semi")
             deltas = _contributions(fresh, 1).unionByName(_contributions(old, -1))
@@ -142,9 +151,9 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
 
 
 def start_load(lines: DataFrame, root: str, checkpoint: str, monthly: bool = False,
-               query_name: str | None = None) -> tuple[StreamingQuery, CurrentFactSink]:
+               query_name: str | None = None, buckets: int = BUCKETS) -> tuple[StreamingQuery, CurrentFactSink]:
     """Start the continuous load of a stream of order lines; returns the query and its sink."""
-    sink = CurrentFactSink(root, monthly=monthly)
+    sink = CurrentFactSink(root, monthly, buckets)
     newest = current_staging(lines)
     w = newest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     if query_name:

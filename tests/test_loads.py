@@ -98,6 +98,26 @@ def test_full_refresh_publishes_atomically(spark, scratch):
     assert publish.read_published(spark, scratch)["FactSales"].count() == 2
 
 
+def test_a_correction_rewrites_one_bucket_and_the_fact_keeps_its_keys(spark, scratch):
+    """Of 40 rows in 8 buckets. The later batches correct a row, repeat it, and bring one with a new product."""
+    first = order_lines_df(spark, [order_line(str(i), source_file="d1") for i in range(40)])
+    before = incremental.apply_deliveries(first, scratch, buckets=8)
+    assert len(before.fact.folders) == 8
+    correction = order_lines_df(spark, [order_line("7", "2015-04-01 06:00:00", source_file="d2", Sales="99")])
+    after = incremental.apply_deliveries(correction, scratch)
+    changed = {b for b, folder in after.fact.folders.items() if before.fact.folders[b] != folder}
+    assert len(changed) == 1 and after.fact.buckets == 8
+    assert {name for name in after.tables if after.tables[name] != before.tables[name]} == {"DimDate"}
+    assert [str(r["Sales"]) for r in after.fact.read(spark).where("SourceRowID = 7").collect()] == ["99.0000"]
+    again = incremental.apply_deliveries(order_lines_df(spark, [order_line("7", "2015-04-01 06:00:00", source_file="d3", Sales="99")]), scratch)
+    assert again.fact.folders == after.fact.folders and again.seq == 3
+    lines = [order_line("50", "2015-05-01 06:00:00", source_file="d4", ProductID="P-9", Quantity="0")]
+    last = incremental.apply_deliveries(order_lines_df(spark, lines), scratch)
+    assert {r["ProductKey"] for r in last.fact.read(spark).where("SourceRowID != 50").collect()} == {1}
+    audits = spark.read.parquet(os.path.dirname(last.tables["DimProduct"]) + "/audits").collect()
+    assert [tuple(r) for r in audits] == [("FactSales", "CHECK Quantity > 0", 1)]
+
+
 def _land(spark, lines, landing):
     for i, f in enumerate(["d1", "d2", "d3", "d4"]):
         lines.filter(F.col("source_file") == f).coalesce(1).write.parquet(os.path.join(landing, f"s{i}"))
