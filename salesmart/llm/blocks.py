@@ -21,5 +21,9 @@ def block_of(docs: DataFrame, blocks: int) -> Column:
     if not bounds:
         return F.lit(0)
     bounds = sorted(set(bounds))
-    above = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound < F.col("doc_id")))
-    return F.when(F.col("doc_id").isNull(), len(bounds)).otherwise(above)
+    # Find how many bounds are below the id by halving steps, so that many blocks take hardly longer than few.
+    limits = F.array(*map(F.lit, bounds))
+    steps = [1 << i for i in reversed(range(len(bounds).bit_length()))]
+    below = F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda n, step: F.when(
+        F.get(limits, n + step - 1) < F.col("doc_id"), n + step).otherwise(n))
+    return F.when(F.col("doc_id").isNull(), len(bounds)).otherwise(below)

@@ -36,7 +36,7 @@ def fingerprint(text: str) -> Column:
     zeros = lambda n: F.array_repeat(F.lit(0).cast("bigint"), n)
     whole = F.aggregate(
         F.filter(F.split(text, "\n"), lambda p: p != ""), zeros(WHOLE),
-        lambda sums, p: F.transform(sums, lambda x, i: low(x + low(F.xxhash64(p, i), WHOLE_BITS), WHOLE_BITS)))
+        lambda sums, p: F.transform(sums, lambda x, i: low(x + low(F.xxhash64(i, p), WHOLE_BITS), WHOLE_BITS)))
     phrases = F.transform(F.regexp_extract_all(text, F.lit(_PHRASES), F.lit(1)), lambda p: F.xxhash64(p))
     count = lambda hashes, bit: F.aggregate(
         hashes, F.lit(0).cast("bigint"),

@@ -121,21 +121,32 @@ def file_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def close_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links that join all signatures of a key which are close to each other; rows come in order of the key."""
-    kept = None
+    """Links that join all signatures of a key which are close to each other; rows come in order of the key.
+
+    All signatures of a key with more than COMPARED are linked, as the exact comparison follows anyway.
+    """
+    kept, long = None, False
     for batch in batches:
         table = pa.Table.from_batches([batch]) if kept is None else pa.concat_tables([kept, pa.Table.from_batches([batch])])
         keys = table["key"].to_numpy()
+        if long:
+            # These rows still belong to the long key whose first row was kept.
+            end = int(np.argmax(keys != keys[0])) if keys[-1] != keys[0] else len(keys)
+            yield star(table["id"], np.zeros(end, np.int64), np.arange(end))
+            if end == len(keys):
+                kept = table.slice(0, 1)
+                continue
+            table, keys, long = table.slice(end), keys[end:], False
         last = len(keys) - int(np.argmax(keys[::-1] != keys[-1])) if keys[0] != keys[-1] else 0
         if last:
             yield from links_of(table.slice(0, last))
         elif len(table) > COMPARED:
-            # The key goes on: link what has come to its first row, and keep that row for the others.
+            # The key may go on: link what has come to its first row, and keep that row for the others.
             yield star(table["id"], np.zeros(len(table), np.int64), np.arange(len(table)))
-            kept = table.slice(0, 1)
+            kept, long = table.slice(0, 1), True
             continue
         kept = table.slice(last)
-    if kept is not None:
+    if kept is not None and not long:
         yield from links_of(kept)
 
 

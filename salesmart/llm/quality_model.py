@@ -21,6 +21,7 @@ from salesmart.llm.words import text_slices
 
 DICTIONARY_BYTES = 112 << 10
 LEVEL = 3
+CHUNK_CHARS = 2_000
 
 
 @dataclass
@@ -30,19 +31,22 @@ class QualityModel:
     weights: np.ndarray
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 8000, sample_chars: int = 20_000) -> QualityModel:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 8000, chunks: int = 20_000) -> QualityModel:
     """Learn from at most `sample` rows of `labels` (doc_id, quality 0 or 1), chosen by a hash of doc_id.
 
-    Half of them, up to `sample_chars` characters of each, make the dictionaries; the whole texts of the
-    others set the weights. Without texts of both kinds the model scores everything alike.
+    Half of them make the dictionaries: their whole texts are cut into chunks, of which a hash chooses at most
+    `chunks`. The whole texts of the others set the weights. Without texts of both kinds the model scores everything alike.
     """
     order = F.xxhash64("doc_id", F.lit(7))
     chosen = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality", (order % 2 == 0).alias("fits")
                                                                            ).orderBy(order).limit(sample)
     # The sample has a fixed number of rows, so it can go to every worker.
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    made = texts.where("not fits").select("quality", F.substring("text", 1, sample_chars).alias("text"), "doc_id").collect()
-    good, bad = (dictionary([r["text"].encode() for r in sorted(made, key=lambda r: r["doc_id"]) if r["quality"] == q]) for q in (1, 0))
+    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(CHUNK_CHARS))
+    cut = texts.where("not fits").select("quality", "doc_id", "text", F.explode(starts).alias("start")).select(
+        "quality", F.substring("text", F.col("start"), F.lit(CHUNK_CHARS)).alias("text"), F.xxhash64("doc_id", "start").alias("place"))
+    made = cut.orderBy("place", "text").limit(chunks).collect()
+    good, bad = (dictionary([r["text"].encode() for r in made if r["quality"] == q]) for q in (1, 0))
     rows = texts.where("fits").select("quality", "text").mapInArrow(
         lambda batches: measured(batches, good, bad), "quality int, gain double, ratio double").collect()
     known = np.array([tuple(r) for r in rows], float).reshape(-1, 3)
@@ -63,7 +67,7 @@ def score(docs: DataFrame, model: QualityModel, at_least: float = 0.7) -> DataFr
 def dictionary(texts: list[bytes]) -> bytes:
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
-    except (zstandard.ZstdError, ValueError):  # too few texts to choose from: take them as they are
+    except (zstandard.ZstdError, ValueError):  # too few chunks to choose from: take them as they are
         return b"".join(texts)[-DICTIONARY_BYTES:]
 
 

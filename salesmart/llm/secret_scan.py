@@ -49,8 +49,10 @@ _RANK = {word: rank for rank, word in enumerate(_COMMON, 1)}
 # Letters of any script with their marks: no white space, ASCII signs or digits, or common punctuation.
 _WORD = re.compile(r"[^\s\x00-@\[-`{-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\u2000-\u206f\u3000-\u303f\uff00-\uff20]{3,}")
 _PLAIN = str.maketrans("@4831!05$7", "aabeiiosst")
-_DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
-_REPEAT = re.compile(r"(.{1,8}?)\1+")
+# Years, months and days in both orders.
+_DATES = tuple(map(re.compile, (
+    r"(?:19|20)\d\d", r"(?:19|20)\d\d[-/.]?(?:0[1-9]|1[0-2])", r"(?:19|20)\d\d[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01])",
+    r"(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")))
 _ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 _PLACE = {key: (row, column) for row, keys in enumerate(_ROWS) for column, key in enumerate(keys)}
 
@@ -153,27 +155,36 @@ def guesses(value: str, ranks: dict[str, int] = _RANK) -> float:
     plain = lower(value)
     letters = plain.translate(_PLAIN)
     best = [0.0] + [math.inf] * len(value)
-    dates = {m.start(): m.end() for m in _DATE.finditer(value)}
-    repeats = {m.start(): (m.end(), len(m[1])) for m in _REPEAT.finditer(value)}
+    # How far value goes on as a copy of itself, so many characters later.
+    copied = {size: copy_lengths(value, size) for size in range(1, 9)}
     for i, character in enumerate(value):
         options = [(i + 1, math.log10(10 if character.isdigit() else 26 if character.isalpha() else 33))]
-        if i in dates:
-            options.append((dates[i], math.log10(365 * 100)))
-        if i in repeats:
-            end, size = repeats[i]
-            options.append((end, size * math.log10(60) + math.log10((end - i) / size)))
+        options += [(m.end(), math.log10(365 * 100)) for pattern in _DATES if (m := pattern.match(value, i))]
+        for size, lengths in copied.items():
+            times = lengths[i] // size + 1
+            # Ending a repeat early only helps a part that reaches beyond it.
+            for n in range(max(2, times - LONGEST_WORD // size), times + 1):
+                options.append((i + n * size, size * math.log10(60) + math.log10(n)))
         for end in range(i + 3, min(len(value), i + LONGEST_WORD) + 1):
             if rank := ranks.get(letters[i:end]):
                 changed = letters[i:end] != value[i:end]
                 options.append((end, math.log10(rank + 1) + 0.6 * changed))
-        if (end := walk_end(plain, i)) - i >= 4:
-            options.append((end, math.log10(47 * (end - i) * 8)))
+        options += [(end, math.log10(47 * (end - i) * 8)) for end in range(i + 4, walk_end(plain, i) + 1)]
         for end, cost in options:
             # Every part but a single character also costs the guess of where it begins.
             best[end] = min(best[end], best[i] + cost + (0.3 if end > i + 1 else 0))
     return best[-1]
 
 
+def copy_lengths(value: str, size: int) -> list[int]:
+    """For each place, how many characters from there on equal those `size` later."""
+    lengths = [0] * (len(value) + 1)
+    for i in range(len(value) - size - 1, -1, -1):
+        if value[i] == value[i + size]:
+            lengths[i] = lengths[i + 1] + 1
+    return lengths
+
+
 def walk_end(keys: str, start: int) -> int:
     """Where a walk over neighbouring keys ends."""
     end = start + 1
