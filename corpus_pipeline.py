@@ -2,13 +2,19 @@
 
 `run(spark, data_dir)` applies the stages to the folder's `documents`. Every stage's result is written
 to the shared checkpoint storage, and the next stage reads it from there.
+
+Documents have doc_id, text and source; a stage carries all other columns along, whatever their names. Null and empty
+texts pass every stage: they are no near-duplicates of each other, have no secrets, and are first left out by the mix, which takes
+words. Repeated rows are near-duplicates. An empty table gives an empty table.
 """
 
 from __future__ import annotations
 
+import functools
 import os
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import quality_model
@@ -20,14 +26,41 @@ from salesmart.session import materialize
 
 # Below this probability of being good, a document is dropped. A doubtful one stays.
 LEAST_QUALITY = 0.3
+# The columns that stages read.
+READ = ("doc_id", "text", "source")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def carrying_others(stage: Stage) -> Stage:
+    """The stage with all columns that it doesn't read in a single one, so that none has a name that the stage itself uses."""
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        read = [c for c in READ if c in docs.columns]
+        others = [c for c in docs.columns if c not in READ]
+        packed = docs.select(*read, F.struct(*[F.col(f"`{c}`") for c in others]).alias("carried")) if others else docs
+        found = stage(spark, packed, data_dir)
+        return found.select(*[F.col(c) if c in READ else F.col("carried")[c].alias(c) for c in docs.columns])
+    return run_stage
 
 
+def counting_characters(stage: Stage) -> Stage:
+    """The stage with n_chars brought in line with the texts that it changes, if documents have that column."""
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        found = stage(spark, docs, data_dir)
+        return found.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else found
+    return run_stage
+
+
+@carrying_others
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model doesn't reject; it learns from the folder's `labels`."""
     model = quality_model.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return quality_model.score(docs, model).where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
 
 
+@carrying_others
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each group of near-duplicates, the one with the smallest doc_id.
 
@@ -40,24 +73,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return rows.join(groups.join(first, "row", "left_anti"), "row", "left_anti").select(*docs.columns)
 
 
+@counting_characters
+@carrying_others
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with <secret> in place of passwords, tokens and keys."""
-    return with_text(scan_secrets(docs), F.col("redacted")).select(*docs.columns)
+    return scan_secrets(docs).withColumn("text", F.col("redacted")).select(*docs.columns)
 
 
+@counting_characters
+@carrying_others
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    found = mixed(mix_sources(docs))
-    return with_text(found, F.col("text")).select(*docs.columns)
+    return mixed(mix_sources(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of all documents with their token ids and their place in sequences of 4096 tokens."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
-
-
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
+    return pack(docs.select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
 
 
 STAGES = [
