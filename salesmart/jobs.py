@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import audit, cleanse, profile
 from salesmart.operators.keys import KEY
 from salesmart.operators.model import date_bounds as _date_bounds
-from salesmart.plans import advanced, deploy, incremental, insights, patterns, publish, quarantine, reports, restatements, view
+from salesmart.plans import advanced, deploy, incremental, insights, patterns, planning, publish, quarantine, reports, restatements, view
 from salesmart.plans.warehouse import staging_for, warehouse_for
 from salesmart.session import scratch_path
 from salesmart.sources import csv_export, csv_lines, workbook, xlsx
@@ -250,6 +250,16 @@ bought_together = _report(patterns.bought_together)
 discount_effect = _report(patterns.discount_effect)
 customer_retention = _report(patterns.customer_retention)
 
+growth_drivers = _report(planning.growth_drivers)
+price_outliers = _report(planning.price_outliers)
+sales_forecast = _report(planning.sales_forecast)
+silent_customers = _report(planning.silent_customers)
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subtotals at every level of year, category, segment, state and ship mode, stored for dashboards."""
+    return planning.sales_cube(_wh(spark, data_dir), scratch_path(spark, "sales_cube"))
+
 
 def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's deliveries changed the sales and profit of every order month."""

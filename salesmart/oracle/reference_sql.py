@@ -492,6 +492,42 @@ SELECT CAST(cohort // 4 AS SMALLINT), CAST(cohort % 4 + 1 AS TINYINT), t - cohor
 FROM (SELECT cohort, t, count(DISTINCT CustomerID) AS n, sum(Sales) AS S FROM bought JOIN firsts USING (CustomerID) GROUP BY cohort, t)
 JOIN sizes USING (cohort)""")
 
+GROWTH_DRIVERS_SQL = q(f"""
+, years AS (SELECT YearNumber AS y, lag(YearNumber) OVER (ORDER BY YearNumber) AS prior FROM (SELECT DISTINCT YearNumber FROM lines)),
+members AS (
+  SELECT y, prior, ProductKey, Category, SubCategory,
+         coalesce(sum(Quantity) FILTER (YearNumber = y), 0) AS q1, coalesce(sum(Quantity) FILTER (YearNumber = prior), 0) AS q0,
+         coalesce(sum(Sales) FILTER (YearNumber = y), 0) AS s1, coalesce(sum(Sales) FILTER (YearNumber = prior), 0) AS s0
+  FROM lines JOIN years ON YearNumber IN (y, prior) WHERE prior IS NOT NULL GROUP BY ALL),
+effects AS (SELECT *, CASE WHEN q1 > 0 AND q0 > 0 THEN {round_div("(q1 - q0) * s0", "q0", 4, "DECIMAL(28,4)")} END AS volume FROM members)
+SELECT y, Category, SubCategory, prior, sum(s1 - s0), coalesce(sum(volume), 0), coalesce(sum(s1 - s0 - volume), 0),
+       coalesce(sum(s1 - s0) FILTER (volume IS NULL), 0)
+FROM effects GROUP BY y, prior, Category, SubCategory""")
+
+PRICE_OUTLIERS_SQL = q(f"""
+, priced AS (
+  SELECT *, {round_div("Sales", "Quantity * (1 - Discount)", 4, "DECIMAL(22,4)")} AS price
+  FROM lines WHERE Quantity > 0 AND Sales > 0 AND Discount >= 0 AND Discount < 1),
+placed AS (SELECT ProductKey, price, row_number() OVER (PARTITION BY ProductKey ORDER BY price) AS place, count(*) OVER (PARTITION BY ProductKey) AS n FROM priced),
+usual AS (SELECT ProductKey, {round_div("min(price) + max(price)", "2", 4, "DECIMAL(22,4)")} AS median
+          FROM placed WHERE place IN ((n + 1) // 2, (n + 2) // 2) GROUP BY ProductKey)
+SELECT RowID, OrderID, ProductID, ProductName, Quantity, Sales, Discount, price, median
+FROM priced JOIN usual USING (ProductKey) WHERE price > median * 2 OR price * 2 < median""")
+
+SALES_CUBE_SQL = q("""
+SELECT concat_ws(',', CASE WHEN grouping(YearNumber) = 0 THEN 'YearNumber' END, CASE WHEN grouping(Category) = 0 THEN 'Category' END,
+                 CASE WHEN grouping(Segment) = 0 THEN 'Segment' END, CASE WHEN grouping(State) = 0 THEN 'State' END,
+                 CASE WHEN grouping(ShipMode) = 0 THEN 'ShipMode' END),
+       YearNumber, Category, Segment, State, ShipMode, count(DISTINCT OrderID), count(DISTINCT CustomerID), sum(Quantity), sum(Sales), sum(Profit)
+FROM lines GROUP BY CUBE (YearNumber, Category, Segment, State, ShipMode)""")
+
+SILENT_CUSTOMERS_SQL = q("""
+, days AS (SELECT DISTINCT CustomerID, OrderDate FROM lines WHERE CustomerID IS NOT NULL),
+gaps AS (SELECT *, OrderDate - lag(OrderDate) OVER (PARTITION BY CustomerID ORDER BY OrderDate) AS gap FROM days),
+waits AS (SELECT CustomerID, max(OrderDate) AS latest, max(gap) AS longest, count(*) AS n FROM gaps GROUP BY CustomerID)
+SELECT CustomerID, latest, (SELECT max(OrderDate) FROM lines) - latest AS silent, longest, n, sum(Sales), sum(Profit)
+FROM waits JOIN lines USING (CustomerID) GROUP BY ALL HAVING silent > longest""")
+
 QUERIES: dict[str, str] = {
     name[:-4].lower(): value for name, value in dict(globals()).items()
     if name.endswith("_SQL") and isinstance(value, str)
