@@ -68,7 +68,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 def index(docs: DataFrame) -> DataFrame:
     """One row per block of documents that have terms, in the order of their ids."""
     schema = StructType.fromDDL(f"ids array<{docs.schema['doc_id'].dataType.simpleString()}>, {_POSTINGS}")
-    return materialize(docs.select("doc_id", "text").mapInArrow(index_batches, schema), "search-index")
+    return materialize(docs.select("doc_id", "text").mapInArrow(index_batches, schema), "search-index", rows_at_once=1)
 
 
 def index_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,9 @@ import math
 import random
 import re
 from collections import Counter
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from salesmart.llm import ranked_search
@@ -153,3 +155,13 @@ def test_personal_data_of_odd_rows(spark):
         (1, None, []), (2, "", []), (None, "<email>", [("email", 0, 15)]), (4, " é <email>", [("email", len(long) - 15, len(long))]),
         (4, "no data", []), (4, "no data", [])]
     assert set(BASE_KINDS) == set(PLAIN)
+
+
+def test_search_index_is_read_block_by_block(spark, monkeypatch):
+    """A task with many blocks never holds more than one of them in its reader."""
+    monkeypatch.setattr(ranked_search, "BLOCK_BYTES", 2_000)
+    docs = spark.createDataFrame([(i, prose(i, 100)) for i in range(40)], "doc_id long, text string").coalesce(1)
+    blocks = ranked_search.index(docs)
+    files = [pq.ParquetFile(unquote(urlparse(path).path)).metadata for path in blocks.inputFiles()]
+    assert blocks.count() > 5
+    assert all(file.row_group(i).num_rows == 1 for file in files for i in range(file.num_row_groups))
