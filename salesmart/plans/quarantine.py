@@ -35,7 +35,7 @@ def quarantine_load(order_lines: DataFrame, root: str) -> DataFrame:
     Returns one row per staged row: RowID, Reasons (see `barred_rows`; empty if the row is loaded), and CustomerName,
     Segment and Country as loaded. Without any row to load, the load stops with an error.
     """
-    judged = materialize(barred_rows(current_staging(order_lines)), "judged")
+    judged = materialize(barred_rows(materialize(current_staging(order_lines), "current_staging")), "judged")
     path = os.path.join(root, "barred", uuid.uuid4().hex[:12])
     judged.where("Reasons != ''").write.mode("errorifexists").parquet(path)
     log.info("barred rows and their reasons are in %s", path)
@@ -53,7 +53,11 @@ def described(rows: DataFrame, key: list[str], description: list[str]) -> DataFr
     """`rows` with one `description` for all rows of a `key`: that of the newest row, and the greatest of equally new ones.
 
     Descriptions are combined before they are shuffled, so a customer with very many rows costs one row per task.
+    Only keys with different descriptions meet the rows again; they are written first, so that Spark knows how few they are.
     """
-    newest = rows.groupBy(*key).agg(F.max(F.struct("extracted_at", *description)).alias("_newest")).select(
-        *key, *[F.col(f"_newest.{c}").alias(c) for c in description])
-    return rows.drop(*description).join(newest, key).select(*rows.columns)
+    own = F.struct(*description)
+    settled = materialize(rows.groupBy(*key).agg(
+        F.max(F.struct("extracted_at", *description)).alias("_newest"), F.min(own).alias("_least"), F.max(own).alias("_most"))
+        .where("_least != _most").select(*key, "_newest"), "settled")
+    one = {c: F.when(F.col("_newest").isNull(), F.col(c)).otherwise(F.col(f"_newest.{c}")) for c in description}
+    return rows.join(settled, key, "left").withColumns(one).select(*rows.columns)
