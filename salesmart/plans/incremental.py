@@ -33,7 +33,7 @@ from pyspark.sql.utils import AnalysisException
 
 from salesmart.functions.calendar import date_key, key_date
 from salesmart.operators.audit import constraint_checks, orphan_keys
-from salesmart.operators.cleanse import clean_rows
+from salesmart.operators.cleanse import clean_rows, rejected_rows
 from salesmart.operators.keys import KEY, rank_rows
 from salesmart.operators.model import Dimension, date_bounds, dim_date, resolve_keys
 from salesmart.plans.buckets import BUCKET_ROWS, LEAST_BUCKETS, BucketTable
@@ -87,14 +87,17 @@ def last_commit(spark: SparkSession, root: str, buckets: int = LEAST_BUCKETS) ->
     return LoadState(int(row["s"]), state.fact.load(spark, os.path.join(row["p"], "buckets")), {r["name"]: r["folder"] for r in tables})
 
 
-def newer_versions(state: LoadState, delivered: DataFrame) -> DataFrame:
-    """The newest delivered version of each row, where it is newer than the stored one.
+def newer_versions(state: LoadState, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The newest delivered version of each row, where it is newer than the stored one, and the ids of stored rows that this replaces.
 
-    Only the buckets with delivered rows are read.
+    Only the buckets with delivered rows are read, and only ids and times are compared. Rows that are delivered again are
+    written down first, so that Spark knows how few they are before it takes them out of the others.
     """
     newest = materialize(current_staging(delivered).withColumn(STAGED_ID, F.col("RowID")), "delivered")
     stored = state.fact.read(delivered.sparkSession, state.fact.touched(newest)).select(STAGED_ID, F.col("extracted_at").alias("had"))
-    return materialize(newest.join(stored, STAGED_ID, "left").where("had IS NULL OR had < extracted_at").drop("had"), "newer")
+    newer = F.col("had").isNull() | F.coalesce(F.col("had") < F.col("extracted_at"), F.lit(False))
+    again = materialize(newest.select(STAGED_ID, "extracted_at").join(stored, STAGED_ID).select(STAGED_ID, newer.alias("newer")), "again")
+    return newest.join(again.where("NOT newer"), STAGED_ID, "left_anti"), again.where("newer").select(STAGED_ID)
 
 
 def new_members(existing: DataFrame, clean: DataFrame, key: str, attrs: list[str], name: str) -> DataFrame | None:
@@ -125,7 +128,7 @@ def pending_batches(order_lines: DataFrame, applied: DataFrame | None, per_batch
     size = per_batch or max(1, math.ceil(total / max(1, batches)))
     numbered = ranked.keyed().select(
         "source_file", F.call_function("div", F.col(KEY) - 1, F.lit(size)).cast("int").alias("batch"))
-    return numbered, math.ceil(total / size)
+    return materialize(numbered, "batches"), math.ceil(total / size)
 
 
 def apply_deliveries(order_lines: DataFrame, root: str, per_batch: int | None = None, batches: int = 8,
@@ -152,8 +155,8 @@ def apply_deliveries(order_lines: DataFrame, root: str, per_batch: int | None =
 def apply_batch(state: LoadState, delivered: DataFrame, path: str) -> LoadState:
     """Write what the delivered rows change to `path`, and return the state after it."""
     spark = delivered.sparkSession
-    newer = newer_versions(state, delivered)
-    clean = clean_rows(newer, STAGED_ID, "extracted_at")
+    newer, replaced = newer_versions(state, delivered)
+    clean = materialize(clean_rows(newer, STAGED_ID, "extracted_at"), "clean_rows")
     tables = dict(state.tables)
 
     def grow(spec):
@@ -173,13 +176,14 @@ def apply_batch(state: LoadState, delivered: DataFrame, path: str) -> LoadState:
 
     # A row's key in the fact is its source's own number, which no later delivery changes.
     keyed = clean.select(
-        STAGED_ID, F.col("RowID").alias("SalesKey"), F.col("RowID").alias("SourceRowID"), "OrderID", date_key(F.col("OrderDate")).alias("OrderDateKey"),
+        STAGED_ID, "extracted_at", F.col("RowID").alias("SalesKey"), F.col("RowID").alias("SourceRowID"), "OrderID", date_key(F.col("OrderDate")).alias("OrderDateKey"),
         date_key(F.col("ShipDate")).alias("ShipDateKey"), *[a for _, _, attrs in DIMENSIONS for a in attrs], "Quantity", "Sales", "Discount", "Profit")
-    dims = [Dimension(name, key, attrs, after.dimension(spark, name), 0) for name, key, attrs in DIMENSIONS]
-    facts = resolve_keys(keyed, dims).select(STAGED_ID, *FACT_COLUMNS)
-    fresh = materialize(newer.select(STAGED_ID, "extracted_at").join(facts, STAGED_ID, "left"), "fresh")
+    dims = [Dimension(name, key, attrs, after.dimension(spark, name), 0) for name, key, attrs in reversed(DIMENSIONS)]
+    facts = resolve_keys(keyed, dims).select(STAGED_ID, "extracted_at", *FACT_COLUMNS)
+    invalid = rejected_rows(newer, STAGED_ID, "extracted_at").select(STAGED_ID, "extracted_at")
+    fresh = materialize(facts.unionByName(invalid, allowMissingColumns=True), "fresh")
     touched = state.fact.touched(fresh)
-    kept = state.fact.read(spark, touched).join(fresh.select(STAGED_ID), STAGED_ID, "left_anti")
+    kept = state.fact.read(spark, touched).join(replaced, STAGED_ID, "left_anti")
     after.fact = state.fact.rewrite(kept.unionByName(fresh), touched, os.path.join(path, "fact"))
     _audit(after, fresh.where("SalesKey IS NOT NULL"), path)
     after.fact.save(spark, os.path.join(path, "buckets"))
