@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.parse import TYPED_COLUMNS
 from salesmart.operators.cleanse import clean_rows
 from salesmart.schemas import MONEY_SUM
 from salesmart.sources.deliveries import current_staging
@@ -16,8 +17,9 @@ def sales_restatements(order_lines: DataFrame) -> DataFrame:
     Of a row's versions, only the last of each month is ever reported. It counts from its own month on, until a
     later month brings another one, even one that fails validation. So no month's state is built in full.
     """
+    lines = order_lines.select(*[c for c, _ in TYPED_COLUMNS], "extracted_at")
     month = F.year("extracted_at") * 12 + F.month("extracted_at") - 1
-    last = current_staging(order_lines.withColumn("Delivered", month), per=["Delivered"])
+    last = current_staging(lines.withColumn("Delivered", month), per=["Delivered"])
     replaced = F.lead("Delivered").over(Window.partitionBy("RowID").orderBy("Delivered"))
     valid = clean_rows(last.withColumn("Replaced", replaced), "Delivered", "Replaced")
     effects = F.array(F.struct(F.col("Delivered").alias("at"), F.lit(1).alias("sign")), F.struct(F.col("Replaced").alias("at"), F.lit(-1).alias("sign")))
