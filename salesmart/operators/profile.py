@@ -30,7 +30,9 @@ def profile_structure(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("Rows"),
         sum(F.count_if(F.col(c).isNull()) for c in cols).alias("MissingCells"),
     )
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("dr"))
+    # Whole rows are compared by a digest of their cells, which is all that is shuffled.
+    cells = F.to_json(F.array(*[F.col(c).cast("string") for c in cols]))
+    distinct_rows = df.select(F.unhex(F.md5(cells)).alias("row")).distinct().agg(F.count(F.lit(1)).alias("dr"))
     distinct_ids = df.select("RowID").distinct().agg(F.count(F.lit(1)).alias("di"))
     return base.crossJoin(distinct_rows).crossJoin(distinct_ids).select(
         F.col("Rows").cast("bigint"),
