@@ -1,13 +1,14 @@
 """Profiles of the landed deliveries, current staging and the valid rows.
 
-Per-column profiles unpivot the columns into (Column, Value) rows and aggregate once, so
-adding a column adds rows rather than another pass. Exact quantiles are found by ranking
+Frequencies unpivot the columns into (Column, Value) rows and aggregate once. Columns with any
+number of values are counted one by one, so that a task holds the values of one column only. Exact quantiles are found by ranking
 the values with the distributed numbering of `keys`, never by gathering a column in one task.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,11 +53,10 @@ def _cells(df: DataFrame, cols: list[str]) -> DataFrame:
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: Spark type name, null cells and distinct non-null values."""
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    counted = _cells(df, df.columns).groupBy("Column", "Value").agg(F.count(F.lit(1)).alias("n"))
-    per_col = counted.groupBy("Column").agg(
-        F.coalesce(F.sum(F.when(F.col("Value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("Nulls"),
-        F.count("Value").cast("bigint").alias("Distinct"),
-    )
+    counted = [df.groupBy(F.col(c).cast("string").alias("Value")).agg(F.count(F.lit(1)).alias("n")).agg(
+        F.lit(c).alias("Column"), F.sum(F.when(F.col("Value").isNull(), F.col("n"))).alias("Nulls"), F.count("Value").alias("Distinct"))
+        for c in df.columns]
+    per_col = reduce(DataFrame.unionAll, counted)
     type_rows = df.sparkSession.createDataFrame(
         [(c, types[c], i) for i, c in enumerate(df.columns)], "Column string, Type string, ord int")
     return F.broadcast(type_rows).join(per_col, "Column", "left").select(
