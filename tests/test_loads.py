@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.cleanse import clean_rows
 from salesmart.plans import incremental, publish
 from salesmart.sources.deliveries import current_staging
+from salesmart.streaming import extract_load
 from salesmart.streaming.extract_load import read_landing, run_to_end, streaming_monthly_result, updated_months
 from salesmart.plans.reports import monthly_rows
 from tests.helpers import order_line, order_lines_df, same_rows
@@ -141,3 +142,15 @@ def test_streaming_current_fact_and_monthly_sales(spark, scratch):
     again = run_to_end(read_landing(spark, os.path.join(landing, "*"), files_per_trigger=1),
                        os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt"), monthly=True)
     assert same_rows(again.current(spark).collect(), _expected(lines).collect())
+
+
+def test_a_micro_batch_stores_only_its_own_rows_until_parts_are_merged(spark, scratch, monkeypatch):
+    monkeypatch.setattr(extract_load, "MOST_PARTS", 2)
+    sink = extract_load.CurrentFactSink(os.path.join(scratch, "sink"))
+    lines, stored = _deliveries(spark), []
+    for epoch, name in enumerate(["d1", "d2", "d3", "d4"]):
+        sink(lines.where(F.col("source_file") == name), epoch)
+        parts = sink.parts(spark, sink.last_commit(spark)[1])
+        stored.append([spark.read.parquet(os.path.join(p, "rows")).count() for p in parts])
+    assert stored == [[3], [3, 1], [3, 1], [3, 1]]
+    assert same_rows(sink.current(spark).collect(), _expected(lines).collect())
