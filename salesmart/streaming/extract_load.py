@@ -27,7 +27,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from pyspark.sql.utils import AnalysisException
 
 from salesmart.functions.calendar import date_key, key_month
-from salesmart.operators.cleanse import clean_rows, rejected_rows
+from salesmart.operators.cleanse import judged_rows
 from salesmart.operators.marks import marks, split
 from salesmart.plans.reports import monthly_rows
 from salesmart.schemas import CLEAN, CURRENT_STAGING
@@ -127,8 +127,7 @@ class CurrentFactSink:
         newest = current_staging(batch).withColumn(STAGED_ID, F.col("RowID"))
         again = materialize(self._delivered_before(spark, parts, newest), "again")
         fresh = newest.join(again.where("NOT newer"), STAGED_ID, "left_anti")
-        invalid = rejected_rows(fresh, *VERSION).drop("RowID")
-        clean_rows(fresh, *VERSION).unionByName(invalid, allowMissingColumns=True).write.mode("errorifexists").parquet(os.path.join(path, "rows"))
+        judged_rows(fresh, *VERSION).write.mode("errorifexists").parquet(os.path.join(path, "rows"))
         again.where("newer").select(VERSION).write.mode("errorifexists").parquet(os.path.join(path, "replaced"))
         spark.createDataFrame([(p,) for p in [*parts, path]], "folder string").coalesce(1).write.mode("errorifexists").parquet(os.path.join(path, "parts"))
         written = spark.read.schema(STORED).parquet(os.path.join(path, "rows"))

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from salesmart.operators.cleanse import EmptyStagingError, clean_rows, rejected_rows, rule_warnings, staging_gate
+from salesmart.operators.cleanse import EmptyStagingError, clean_rows, judged_rows, rejected_rows, rule_warnings, staging_gate
 from tests.helpers import order_line, order_lines_df
 
 
@@ -102,3 +102,12 @@ def test_gate_and_rule_warnings(spark):
     assert warnings == {"Non-positive Quantity": 1, "Discount outside [0,1]": 1}
     with pytest.raises(EmptyStagingError):
         staging_gate(df.limit(0))
+
+
+def test_valid_and_rejected_rows_are_judged_in_one_pass(spark):
+    df = order_lines_df(spark, [order_line("1", PostalCode=" 123 "), order_line("2", Sales="n/a", ShipDate="TBD"), order_line("3", OrderDate="2/30/2015")])
+    judged = judged_rows(df, "source_file")
+    assert str(judged._jdf.queryExecution().optimizedPlan()).count("LogicalRDD") == 1
+    assert judged.where("RowID IS NOT NULL").drop("Reasons").collect() == clean_rows(df, "source_file").collect()
+    bad = judged.where("Reasons IS NOT NULL")
+    assert bad.select("OrderID", "Reasons").collect() == rejected_rows(df).select("OrderID", "Reasons").collect() and bad.where("Sales IS NOT NULL").count() == 0
