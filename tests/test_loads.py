@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators.cleanse import clean_rows
-from salesmart.plans import incremental, publish
+from salesmart.plans import buckets, incremental, publish
 from salesmart.sources.deliveries import current_staging
 from salesmart.streaming import extract_load
 from salesmart.streaming.extract_load import read_landing, run_to_end, streaming_monthly_result, updated_months
@@ -154,3 +154,16 @@ def test_a_micro_batch_stores_only_its_own_rows_until_parts_are_merged(spark, sc
         stored.append([spark.read.parquet(os.path.join(p, "rows")).count() for p in parts])
     assert stored == [[3], [3, 1], [3, 1], [3, 1]]
     assert same_rows(sink.current(spark).collect(), _expected(lines).collect())
+
+
+def test_a_commit_of_the_incremental_load_writes_no_stored_rows_until_parts_are_merged(spark, scratch, monkeypatch):
+    monkeypatch.setattr(buckets, "MOST_PARTS", 3)
+    written = []
+    for day in range(1, 6):
+        # Made-up corrections of the row 7.
+        lines = [order_line(str(i), f"2015-04-0{day} 06:00:00", source_file=f"d{day}", Sales=str(day)) for i in (range(40) if day == 1 else [7])]
+        state = incremental.apply_deliveries(order_lines_df(spark, lines), scratch, buckets=1)
+        written.append([state.fact.added(spark, part).count() for part in state.fact.folders[0]])
+        assert state.fact.read(spark).count() == 40
+        assert [float(r["Sales"]) for r in state.fact.read(spark).where("SourceRowID = 7").collect()] == [day]
+    assert written == [[40], [40, 1], [40, 1, 1], [40, 1], [40, 1, 1]]
