@@ -9,6 +9,7 @@ import pytest
 
 from salesmart.operators.keys import rank_rows
 from salesmart.operators.profile import profile_columns, profile_structure
+from salesmart.plans.planning import price_outliers
 from salesmart.plans.quarantine import CUSTOMER, described
 from salesmart.plans.restatements import sales_restatements
 from salesmart.plans.warehouse import warehouse_for
@@ -44,6 +45,10 @@ def test_only_rows_delivered_again_are_compared(spark):
     assert staged.count() == 300 and [r["Sales"] for r in staged.where("RowID = 7").collect()] == ["99"]
 
 
+def test_lines_meet_their_usual_price_unshuffled(spark, small_dir):
+    assert "hashpartitioning" not in plan(price_outliers(warehouse_for(spark, small_dir)))
+
+
 @pytest.mark.parametrize("profile", [profile_structure, profile_columns])
 def test_profiles_shuffle_one_value_at_a_time(spark, small_dir, profile):
     keys = re.findall(r"hashpartitioning\((.*?)\)", plan(profile(read_order_lines(spark, small_dir))))
