@@ -140,9 +140,10 @@ def load_staging(rows: DataFrame, root: str, append: bool = False) -> DataFrame:
     wh = build_from_staging(staging)
     cleanse.log_rule_warnings(wh.clean)
     tables = wh.tables()
-    checks = audit.constraint_checks(tables)
+    # A few rows per table. Each run of these checks shuffles the fact's keys.
+    checks = audit.constraint_checks(tables).collect()
     orphans = audit.orphan_keys(wh.fact, {d.key: d.table for d in wh.dimensions}, wh.calendar)
-    bad_constraints, bad_orphans = _violations(checks), _violations(orphans)
+    bad_constraints, bad_orphans = sum(r["Violations"] for r in checks), _violations(orphans)
     published = bad_constraints == 0 and bad_orphans == 0
     reconciliation = audit.row_reconciliation(wh.clean, wh.fact).first()
     if reconciliation["Status"] != "PASS":
@@ -156,21 +157,21 @@ def load_staging(rows: DataFrame, root: str, append: bool = False) -> DataFrame:
         register_catalog(spark, root)
         log.info("published version %s", version)
     else:
-        failing = checks.filter(F.col("Violations") > 0).collect()
+        failing = [r for r in checks if r["Violations"] > 0]
         log.warning("publish blocked: %d constraint and %d orphan violations: %s", bad_constraints, bad_orphans,
                     ", ".join(f"{r['TableName']} {r['ConstraintName']}={r['Violations']}" for r in failing))
         offenders_path = os.path.join(root, "offenders", os.path.basename(staged_path))
         audit.constraint_offenders(tables).write.mode("errorifexists").parquet(offenders_path)
         log.warning("%d offending keys are in %s", spark.read.parquet(offenders_path).count(), offenders_path)
-    violations = {r["TableName"]: int(r["n"]) for r in checks.groupBy("TableName").agg(F.sum("Violations").alias("n")).collect()}
-    violations["FactSales"] = violations.get("FactSales", 0) + bad_orphans
+    violations = {name: sum(r["Violations"] for r in checks if r["TableName"] == name) for name in TABLE_ORDER}
+    violations["FactSales"] += bad_orphans
     found = []
     sizes = {"DimCustomer": wh.customer.members, "DimProduct": wh.product.members,
              "DimLocation": wh.location.members, "DimShipMode": wh.ship_mode.members,
              "DimDate": tables["DimDate"].count(), "FactSales": tables["FactSales"].count()}
     for name in TABLE_ORDER:
         log.info("%s: %d rows", name, sizes[name])
-        found.append((name, sizes[name], violations.get(name, 0), published))
+        found.append((name, sizes[name], violations[name], published))
     return spark.createDataFrame(found, "TableName string, Rows bigint, Violations bigint, Published boolean")
 
 
