@@ -123,10 +123,23 @@ def load_staging(rows: DataFrame, root: str, append: bool = False) -> DataFrame:
 
     Returns (TableName, Rows, Violations, Published) for the six tables.
     """
-    spark = rows.sparkSession
-    staged_path = os.path.join(root, "staging", uuid.uuid4().hex[:12])
-    rows.write.mode("errorifexists").parquet(staged_path)
-    staging = spark.read.schema(CURRENT_STAGING).parquet(staged_path)
+    return load_staged(rows.sparkSession, stage(rows, root), root, append)
+
+
+def stage(rows: DataFrame, root: str) -> str:
+    """Write staging rows to a new folder under `root`, and return its path."""
+    path = os.path.join(root, "staging", uuid.uuid4().hex[:12])
+    rows.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def staged_rows(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(CURRENT_STAGING).parquet(path)
+
+
+def load_staged(spark: SparkSession, staged_path: str, root: str, append: bool = False) -> DataFrame:
+    """`load_staging` for rows that `stage` has written."""
+    staging = staged_rows(spark, staged_path)
     gate = cleanse.staging_gate(staging).first()
     log.info("staged %d rows, %d unparseable (%s)", gate["TotalStaged"], gate["BadRows"], gate["Status"])
     rejected = cleanse.rejected_rows(staging)

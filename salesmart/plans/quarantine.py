@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.parse import stripped
 from salesmart.operators.cleanse import barred_rows
-from salesmart.plans.publish import load_staging
+from salesmart.plans.publish import load_staged, stage, staged_rows
 from salesmart.session import materialize
 from salesmart.sources.deliveries import current_staging
 
@@ -35,18 +35,19 @@ def quarantine_load(order_lines: DataFrame, root: str) -> DataFrame:
     Returns one row per staged row: RowID, Reasons (see `barred_rows`; empty if the row is loaded), and CustomerName,
     Segment and Country as loaded. Without any row to load, the load stops with an error.
     """
-    judged = materialize(barred_rows(materialize(current_staging(order_lines), "current_staging")), "judged")
+    spark = order_lines.sparkSession
+    judged = materialize(barred_rows(current_staging(order_lines)), "judged")
     path = os.path.join(root, "barred", uuid.uuid4().hex[:12])
     judged.where("Reasons != ''").write.mode("errorifexists").parquet(path)
     log.info("barred rows and their reasons are in %s", path)
     loaded = judged.where("Reasons = ''").drop("Reasons").withColumn("PostalCode", stripped("PostalCode"))
-    loaded = materialize(described(described(loaded, *CUSTOMER), *PLACE), "described")
-    tables = load_staging(loaded, root)
+    staged = stage(described(described(loaded, *CUSTOMER), *PLACE), root)
+    tables = load_staged(spark, staged, root)
     if not tables.first()["Published"]:
         raise BlockedLoadError(f"the rows that no constraint bars still break one: {tables.where('Violations > 0').collect()}")
     names = ["CustomerName", "Segment", "Country"]
     barred = judged.where("Reasons != ''").select("RowID", "Reasons", *[F.lit(None).cast("string").alias(c) for c in names])
-    return loaded.select("RowID", F.lit("").alias("Reasons"), *names).union(barred)
+    return staged_rows(spark, staged).select("RowID", F.lit("").alias("Reasons"), *names).union(barred)
 
 
 def described(rows: DataFrame, key: list[str], description: list[str]) -> DataFrame:

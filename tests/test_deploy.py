@@ -47,6 +47,12 @@ def test_quarantine_load(spark, scratch, dirty):
     assert table_rows(spark) == {"DimCustomer": 2, "DimProduct": 1, "DimLocation": 3, "DimShipMode": 1, "DimDate": 4, "FactSales": 5}
 
 
+def test_whole_rows_are_written_as_judged_and_as_staged_only(spark, scratch, dirty):
+    found = quarantine_load(dirty, scratch)
+    staged = set(spark.table("stg.staging").inputFiles())
+    assert staged and staged <= set(found.inputFiles())
+
+
 def test_bootstrap_replaces_what_was_there(spark, scratch, dirty, small_dir):
     lines = read_order_lines(spark, small_dir)
     first = warehouse_bootstrap(dirty, os.path.join(scratch, "a")).collect()
